@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelens.functions.text import bin_label
@@ -34,16 +34,17 @@ def histogram(
         .groupBy("bin")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    spark = df.sparkSession
-    bins = spark.range(n_bins).select(F.col("id").cast("int").alias("bin"))
+    bins = histogram_bins(df.sparkSession, start, end, width)
+    return bins.join(F.broadcast(counts), "bin", "left").select(
+        "bin_start", "bin_end", "label", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")
+    )
+
+
+def histogram_bins(spark: SparkSession, start: int = 0, end: int = 16501, width: int = 100) -> DataFrame:
+    """The bins of edges ``range(start, end, width)``: ``bin, bin_start, bin_end, label``."""
+    n_bins = max(len(range(start, end, width)) - 1, 0)
     lo = (F.lit(start) + F.col("bin") * F.lit(width)).cast("int")
     hi = (lo + F.lit(width)).cast("int")
-    return (
-        bins.join(F.broadcast(counts), "bin", "left")
-        .select(
-            lo.alias("bin_start"),
-            hi.alias("bin_end"),
-            bin_label(lo, hi).alias("label"),
-            F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
-        )
+    return spark.range(n_bins).select(F.col("id").cast("int").alias("bin")).select(
+        "bin", lo.alias("bin_start"), hi.alias("bin_end"), bin_label(lo, hi).alias("label")
     )

@@ -7,11 +7,17 @@ or folder each) and returns the result DataFrame, ready to collect or write.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scorelens.operators.bands import assign_bands
 from scorelens.plans import catalogue, exports, quality, ratings, recommend, regions
-from scorelens.sources.tables import load_table
+from scorelens import streaming
+from scorelens.schemas import TABLES
+from scorelens.session import checkpoint_root
+from scorelens.sources.tables import load_table, stream_table, table_path
+from scorelens.streaming import StreamRun
 
 # Rating used by the one-rating recommendation when none is given.
 DEFAULT_RATING = 13000
@@ -283,3 +289,56 @@ def approx_distinct_players_per_region(spark: SparkSession, tables_dir: str) ->
 
 def approx_play_count_median_per_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regions.approx_play_count_median_per_region(Tables(spark, tables_dir).regions)
+
+
+# Streams: each reads its table as a file stream, processes everything
+# available, and returns the current result.  Progress and output go to a new
+# folder under the session's shared checkpoint folder.
+
+
+def _run_folder(spark: SparkSession, name: str) -> StreamRun:
+    return StreamRun(f"{checkpoint_root(spark)}/scorelens-streams/{name}-{uuid.uuid4().hex}")
+
+
+def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return stream_table(spark, table_path(tables_dir, name), TABLES[name])
+
+
+def stream_play_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    job = streaming.play_totals_stream(spark, _stream(spark, tables_dir, "regions"), _run_folder(spark, "play_totals"))
+    return job.result()
+
+
+def stream_players_by_common_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    regions_stream = _stream(spark, tables_dir, "regions")
+    job = streaming.players_by_region_stream(spark, regions_stream, _run_folder(spark, "common_region"), "common")
+    return job.result()
+
+
+def stream_players_by_first_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    regions_stream = _stream(spark, tables_dir, "regions")
+    job = streaming.players_by_region_stream(spark, regions_stream, _run_folder(spark, "first_region"), "first")
+    return job.result()
+
+
+def stream_region_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    regions_stream = _stream(spark, tables_dir, "regions")
+    return streaming.region_mismatch_stream(spark, regions_stream, _run_folder(spark, "region_mismatch")).result()
+
+
+def stream_rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    players_stream = _stream(spark, tables_dir, "players")
+    return streaming.rating_histogram_stream(spark, players_stream, _run_folder(spark, "rating_histogram")).result()
+
+
+def stream_chart_pass_stats_by_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    scores = _stream(spark, tables_dir, "b50")
+    return streaming.chart_pass_stats_stream(spark, scores, t.players, _run_folder(spark, "chart_pass_stats")).result()
+
+
+def stream_popular_ranking_by_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    scores = _stream(spark, tables_dir, "b50")
+    job = streaming.popular_ranking_stream(spark, scores, t.players, t.musics, _run_folder(spark, "popular_ranking"))
+    return job.result()

@@ -1,0 +1,57 @@
+"""Epoch changelog: an idempotent, replay-safe sink for ``foreachBatch``."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from scorelens.operators.pick import pick_row
+
+EPOCH = "epoch"
+
+
+class EpochChangelog:
+    """Rows written per micro-batch under ``<path>/epoch=<batch id>``.
+
+    Writing a batch overwrites only its own epoch folder, so when Spark
+    replays a batch after a failure (its commit was not recorded) the replay
+    replaces the earlier partial or complete output instead of adding to it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def write(self, batch: DataFrame, epoch_id: int) -> None:
+        batch.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/{EPOCH}={epoch_id}")
+
+    def rows(self) -> DataFrame:
+        """Every changelog row with its ``epoch``; empty before the first batch."""
+        full = T.StructType(self.schema.fields + [T.StructField(EPOCH, T.LongType(), False)])
+        try:
+            df = self.spark.read.schema(full).parquet(self.path)
+        except Exception as err:
+            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                raise
+            return self.spark.createDataFrame([], full)
+        return df
+
+    def latest(self, key: list[str]) -> DataFrame:
+        """The latest row per ``key`` (largest epoch), without the ``epoch`` column."""
+        values = [c for c in self.schema.fieldNames() if c not in key]
+        return pick_row(self.rows(), key, [(EPOCH, True, False)], values)
+
+    def latest_epoch_rows(self, group: list[str], before: int | None = None) -> DataFrame:
+        """All rows of each ``group`` from the latest epoch that wrote that group.
+
+        ``before`` limits the view to earlier epochs, as a batch that is about
+        to (re)write its own epoch must not read it.
+        """
+        rows = self.rows()
+        if before is not None:
+            rows = rows.where(F.col(EPOCH) < before)
+        last = rows.groupBy(*[F.col(g).alias(f"_g_{g}") for g in group]).agg(F.max(EPOCH).alias("_last"))
+        cond = [F.col(g).eqNullSafe(F.col(f"_g_{g}")) for g in group] + [F.col(EPOCH) == F.col("_last")]
+        return rows.join(last, cond).select(*self.schema.fieldNames())
