@@ -1,28 +1,18 @@
-"""Joins against lookup-sized tables."""
+"""Joins against lookup-sized tables (catalogue, rating lookup, readings)."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest side, in rows, that is shipped whole to every task.
-BROADCAST_MAX_ROWS = 500_000
 
+def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join ``large`` with a side that is expected to be small.
 
-def join_small(
-    large: DataFrame,
-    small: DataFrame,
-    on,
-    how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Join ``large`` with a side expected to be small (catalogue, lookup table).
-
-    The small side's size is checked with a row count first.  Within
-    ``max_rows`` it is broadcast, so the large side is not shuffled; beyond it
-    the join is left to the planner, which falls back to a shuffle join that
-    adaptive execution can still re-plan and de-skew.
+    No broadcast is forced.  The planner broadcasts ``small`` when its
+    estimated size is under ``spark.sql.autoBroadcastJoinThreshold``, and
+    adaptive execution re-checks the measured size at run time
+    (``spark.sql.adaptive.autoBroadcastJoinThreshold``).  A side that turns
+    out large falls back to a shuffle join, which adaptive execution can still
+    split when a key is skewed.  No extra job is run to measure the side.
     """
-    if small.count() <= max_rows:
-        small = F.broadcast(small)
     return large.join(small, on, how)

@@ -146,32 +146,54 @@ def ranking_by_band(
     )
 
 
-def with_entry_fields(
-    ranked: DataFrame,
-    rating_table: DataFrame,
-    readings: DataFrame,
-    musics: DataFrame,
-    cover_base: str = DEFAULT_COVER_BASE,
+def required_achievement(
+    rating_table: DataFrame, musics: DataFrame, first: int = FIRST_BAND, last: int = LAST_BAND
 ) -> DataFrame:
-    """Add the ten display fields of an entry to ranked rows from :func:`rank_charts`.
+    """Per band in ``first..last`` and catalogue chart constant: the achievement the lookup names.
 
-    ``nessacary`` is the achievement the lookup table names for the band
-    target at the chart's constant (first qualifying row in file order);
-    ``hint`` is ``initial / category / type``.  A UTAGE or unknown level
-    keeps its row with a null colour; a missing lookup row or difficulty
-    gives a null field instead of failing.
+    Among lookup rows with the band's target and a constant at most the
+    chart's, the first in file order (smallest ``row_no``) counts, not the
+    smallest achievement.  The grid is generated per constant with a bounded
+    ``sequence`` of bands, so it depends on the catalogue and the band range
+    only, never on the scores.  Returns ``band, difficulty, achievement``.
     """
+    difficulties = musics.where(F.col("difficulty").isNotNull()).select("difficulty").distinct()
+    grid = difficulties.select(
+        "difficulty", F.explode(F.sequence(F.lit(first), F.lit(last), F.lit(100))).alias("band")
+    ).withColumn("target_rating", band_target(band_ceiling(F.col("band"))))
     needed = first_match(
-        ranked,
+        grid,
         rating_table,
         equal=[("target_rating", "target_rating")],
         at_most=("difficulty", "difficulty"),
         order_col="row_no",
         value_col="achievement",
-        out_col="_needed",
+        out_col="achievement",
     )
+    return grid.join(needed, ["target_rating", "difficulty"], "left").select("band", "difficulty", "achievement")
+
+
+def with_entry_fields(
+    ranked: DataFrame,
+    rating_table: DataFrame,
+    readings: DataFrame,
+    musics: DataFrame,
+    first: int = FIRST_BAND,
+    last: int = LAST_BAND,
+    cover_base: str = DEFAULT_COVER_BASE,
+) -> DataFrame:
+    """Add the ten display fields of an entry to ranked rows of bands ``first..last``.
+
+    ``nessacary`` is the achievement the lookup table names for the band
+    target at the chart's constant; ``hint`` is ``initial / category / type``.
+    A UTAGE or unknown level keeps its row with a null colour; a missing
+    lookup row or difficulty gives a null field instead of failing.
+    """
+    needed = required_achievement(rating_table, musics, first, last).withColumnRenamed("achievement", "_needed")
     initials = title_initials(musics.select(F.col("name").alias("music_title")), readings)
-    rows = ranked.join(needed, ["target_rating", "difficulty"], "left")
+    # The lookup has one row per band and distinct decimal(3,1) constant: at
+    # most 1999 constants times the band count, whatever the data volume.
+    rows = ranked.join(F.broadcast(needed), ["band", "difficulty"], "left")
     rows = join_small(rows, initials, "music_title", "left")
     label = level_name(F.col("level"))
     return rows.select(
@@ -189,7 +211,6 @@ def with_entry_fields(
         search_hint(F.col("initial"), difficulty_category(F.col("difficulty")), chart_type(F.col("music_id"))).alias(
             "hint"
         ),
-        F.col("level").alias("level_number"),
     )
 
 
@@ -201,8 +222,8 @@ def recommendations_by_band(
     readings: DataFrame,
     kind: str = POPULAR,
     k: int = LIST_LENGTH,
-    first: int | None = FIRST_BAND,
-    last: int | None = LAST_BAND,
+    first: int = FIRST_BAND,
+    last: int = LAST_BAND,
     cover_base: str = DEFAULT_COVER_BASE,
     stats: DataFrame | None = None,
 ) -> DataFrame:
@@ -214,7 +235,7 @@ def recommendations_by_band(
     if stats is None:
         stats = chart_pass_stats(b50, players, first, last)
     ranked = rank_charts(stats, chart_catalogue(musics), kind, k)
-    rows = with_entry_fields(ranked, rating_table, readings, musics, cover_base)
+    rows = with_entry_fields(ranked, rating_table, readings, musics, first, last, cover_base)
     return rows.select("band", "rank", *ENTRY_FIELDS)
 
 
@@ -313,26 +334,9 @@ def recommend_lists_overlap(players: DataFrame, b50: DataFrame, musics: DataFram
 def required_achievement_by_band(
     rating_table: DataFrame, musics: DataFrame, first: int = FIRST_BAND, last: int = LAST_BAND
 ) -> DataFrame:
-    """Per band and catalogue chart constant, the achievement text needed for the band target.
-
-    The band-by-constant grid is generated per constant with a bounded
-    ``sequence`` (155 bands), then looked up with :func:`first_match`.
-    """
-    difficulties = musics.where(F.col("difficulty").isNotNull()).select("difficulty").distinct()
-    grid = difficulties.select("difficulty", F.explode(F.sequence(F.lit(first), F.lit(last), F.lit(100))).alias("band"))
-    grid = grid.withColumn("target_rating", band_target(band_ceiling(F.col("band"))))
-    needed = first_match(
-        grid,
-        rating_table,
-        equal=[("target_rating", "target_rating")],
-        at_most=("difficulty", "difficulty"),
-        order_col="row_no",
-        value_col="achievement",
-        out_col="achievement",
-    )
-    return grid.join(needed, ["target_rating", "difficulty"], "left").select(
-        "band", "difficulty", achievement_text(F.col("achievement")).alias("nessacary")
-    )
+    """Per band and catalogue chart constant, the achievement text needed for the band target."""
+    needed = required_achievement(rating_table, musics, first, last)
+    return needed.select("band", "difficulty", achievement_text(F.col("achievement")).alias("nessacary"))
 
 
 def band_population(players: DataFrame, b50: DataFrame, first: int = FIRST_BAND, last: int = LAST_BAND) -> DataFrame:

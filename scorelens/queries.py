@@ -29,11 +29,15 @@ class Tables:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
+        self._loaded: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return load_table(self.spark, self.tables_dir, name)
+        # One read per table: listing files and reading footers happens once.
+        if name not in self._loaded:
+            self._loaded[name] = load_table(self.spark, self.tables_dir, name)
+        return self._loaded[name]
 
 
 # Catalogue
