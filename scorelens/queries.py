@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from scorelens.operators.bands import assign_bands
-from scorelens.plans import catalogue, exports, quality, ratings, recommend, regions
+from scorelens.plans import catalogue, exports, model, quality, ratings, recommend, regions
 from scorelens import streaming
 from scorelens.schemas import TABLES
 from scorelens.session import checkpoint_root
@@ -192,6 +192,11 @@ def recommend_lists_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommend.recommend_lists_overlap(t.players, t.b50, t.musics)
 
 
+def pass_probability_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return model.pass_probability_model(t.players, t.b50, t.musics)
+
+
 # Ratings and play counts
 
 
