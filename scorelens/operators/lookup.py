@@ -16,17 +16,19 @@ def first_match(
     order_col: str,
     value_col: str,
     out_col: str,
+    carry: list[str] | None = None,
 ) -> DataFrame:
     """For each distinct row of ``keys``, the value of the first qualifying lookup row.
 
     A lookup row qualifies when each ``(key column, lookup column)`` pair of
     ``equal`` matches and ``lookup[at_most[1]] <= keys[at_most[0]]``.  "First"
     is the smallest ``order_col`` (file order), not the smallest value.  Keys
-    with no qualifying row get a null ``out_col``.  The lookup table is small
+    with no qualifying row get a null ``out_col``.  ``carry`` names further
+    key columns that are kept in the result without taking part in the match.  The lookup table is small
     and bounded, so the equality part is a broadcast hash join and the ``<=``
     a residual condition; no nested-loop join is planned.
     """
-    key_cols = [k for k, _ in equal] + [at_most[0]]
+    key_cols = list(carry or []) + [k for k, _ in equal] + [at_most[0]]
     distinct_keys = keys.select(*key_cols).where(F.col(at_most[0]).isNotNull()).distinct()
     lk = lookup.select(
         *[F.col(c).alias(f"_lk_{c}") for _, c in equal],

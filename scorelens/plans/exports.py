@@ -31,9 +31,12 @@ def recommendation_documents(
     Each document is bounded by 155 bands times 150 entries, whatever the
     number of scores, so it is assembled in a single final aggregate.
     """
+    # One statistics subplan feeds both rankings, so its shuffle stage is
+    # computed once and reused by the second document.
+    stats = recommend.chart_pass_stats(b50, players)
     docs = []
     for kind, name in DOCUMENTS.items():
-        lists = recommend.recommendation_lists(players, b50, musics, rating_table, readings, kind)
+        lists = recommend.recommendation_lists(players, b50, musics, rating_table, readings, kind, stats=stats)
         docs.append(band_document(lists).select(F.lit(name).alias("document"), F.col("value").alias("json")))
     return docs[0].unionByName(docs[1])
 
@@ -50,7 +53,7 @@ def export_all(
     """Run every export into ``out_dir``: documents, chart rows, map rows and the mismatch table."""
     out = out_dir.rstrip("/")
     # The quality report runs first and only counts.
-    publish_rows(quality.score_rows_quality(b50, players, musics), f"{out}/score_rows_quality")
+    publish_rows(quality.score_rows_quality(b50, players, musics), f"{out}/score_rows_quality", single_file=True)
     # Both documents rank the same per-band chart statistics; they are bounded
     # by bands times catalogue charts, so they are kept for the second list.
     stats = recommend.chart_pass_stats(b50, players).persist()
@@ -61,8 +64,12 @@ def export_all(
     finally:
         stats.unpersist()
     publish_rows(ratings.play_count_vs_rating(regions_df, players), f"{out}/play_count_vs_rating")
-    publish_rows(ratings.rating_histogram_below_10000(players), f"{out}/rating_histogram_below_10000", order_by=["bin_start"])
-    publish_rows(ratings.rating_histogram_from_10000(players), f"{out}/rating_histogram_from_10000", order_by=["bin_start"])
-    publish_rows(regions.players_by_common_region(regions_df), f"{out}/players_by_common_region", order_by=regions.map_order())
-    publish_rows(regions.players_by_first_region(regions_df), f"{out}/players_by_first_region", order_by=regions.map_order())
+    # Bins and region names are bounded by construction: one file each.
+    for name, rows, order in [
+        ("rating_histogram_below_10000", ratings.rating_histogram_below_10000(players), ["bin_start"]),
+        ("rating_histogram_from_10000", ratings.rating_histogram_from_10000(players), ["bin_start"]),
+        ("players_by_common_region", regions.players_by_common_region(regions_df), regions.map_order()),
+        ("players_by_first_region", regions.players_by_first_region(regions_df), regions.map_order()),
+    ]:
+        publish_rows(rows, f"{out}/{name}", order_by=order, single_file=True)
     publish_rows(regions.region_mismatch(regions_df), f"{out}/region_mismatch", order_by=["user_id"])

@@ -25,6 +25,7 @@ from scorelens.functions.bands import band_ceiling
 from scorelens.operators.bands import assign_bands
 from scorelens.plans.catalogue import chart_catalogue
 from scorelens.plans.recommend import CHART_KEY, PASS_ACHIEVEMENT, chart_pass_stats
+from scorelens.session import cut_lineage
 
 FEATURES = ["player_rating", "difficulty", "target_rating", "rating_over_target", "difficulty_sq"]
 # One player in this many is held out from training, chosen by id hash.
@@ -94,11 +95,10 @@ def pass_probability_model(players: DataFrame, b50: DataFrame, musics: DataFrame
     Returns ``band, rank, music_id, level, difficulty, predicted_pass,
     pass_rate, total_player``.
     """
-    table = pass_training_table(b50, players, musics).persist()
-    try:
-        model = fit_pass_model(table.where(~F.col("held_out")))
-    finally:
-        table.unpersist()
+    # Training passes over the table many times; a checkpoint in the shared
+    # folder keeps an executor loss from recomputing the score aggregate.
+    table = cut_lineage(pass_training_table(b50, players, musics))
+    model = fit_pass_model(table.where(~F.col("held_out")))
     stats = chart_pass_stats(b50, players).join(_chart_constants(musics), CHART_KEY)
     middle = ((F.col("band") + band_ceiling(F.col("band"))) / F.lit(2.0)).alias("player_rating")
     points = _with_features(stats.select("*", middle))

@@ -169,8 +169,9 @@ def required_achievement(
         order_col="row_no",
         value_col="achievement",
         out_col="achievement",
+        carry=["band"],
     )
-    return grid.join(needed, ["target_rating", "difficulty"], "left").select("band", "difficulty", "achievement")
+    return needed.select("band", "difficulty", "achievement")
 
 
 def with_entry_fields(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that keep plans adaptive: AQE re-plans joins from runtime sizes,
 # coalesces small shuffle partitions and splits skewed ones.
@@ -47,3 +47,15 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
         )
     return root.rstrip("/")
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and return it without its lineage.
+
+    For inputs read many times (iterative training): a lost executor then
+    re-reads the checkpoint instead of recomputing the whole plan.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{checkpoint_root(df.sparkSession)}/lineage")
+    return df.checkpoint(eager=True)

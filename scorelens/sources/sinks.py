@@ -5,26 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Above this many rows a published table is written in parallel part files
-# instead of one file.
-SINGLE_FILE_ROWS = 1_000_000
-
-
 def publish_rows(
     df: DataFrame,
     path: str,
     fmt: str = "csv",
     order_by: list | None = None,
-    single_file_rows: int = SINGLE_FILE_ROWS,
+    single_file: bool = False,
 ) -> None:
     """Publish the rows behind a chart, map or printed table.
 
-    ``order_by`` fixes the row order of the written files.  Small results
-    (at most ``single_file_rows``, checked with a count) are written as one
-    file; larger ones keep their partitions so no single task writes them all.
+    ``order_by`` fixes the row order of the written files (part files follow
+    the order).  ``single_file`` writes one file and is meant for results
+    bounded by construction, such as histogram bins or region names; results
+    that grow with the data keep their partitions so no single task writes
+    them all.
     """
     out = df.orderBy(*order_by) if order_by else df
-    if df.count() <= single_file_rows:
+    if single_file:
         out = out.coalesce(1)
     writer = out.write.mode("overwrite")
     if fmt == "csv":

@@ -35,7 +35,7 @@ def test_read_table_binds_by_name_and_ignores_extra_columns(spark, scratch):
 def test_publish_rows_round_trip(spark, scratch):
     df = spark.createDataFrame([("上海市", 2), ("未知", 2), ("北京市", 5), (None, 1)], "region_id string, len bigint")
     out = os.path.join(scratch, "map")
-    publish_rows(df, out, "csv", order_by=["len"])
+    publish_rows(df, out, "csv", order_by=["len"], single_file=True)
     files = [f for f in os.listdir(out) if f.endswith(".csv")]
     assert len(files) == 1
     back = spark.read.option("header", True).schema("region_id string, len bigint").csv(out)
