@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorelens.operators.joins import join_small
+from scorelens.plans.regions import HLL_LG_K
 
 # Level numbers in use: EASY to UTAGE.
 VALID_LEVELS = (0, 5)
@@ -96,10 +97,14 @@ def chart_score_counts(b50: DataFrame, pass_achievement: int = 970000) -> DataFr
     )
 
 
-def approx_chart_player_counts(b50: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct players per chart key."""
+def approx_chart_player_counts(b50: DataFrame, lg_config_k: int = HLL_LG_K) -> DataFrame:
+    """Sketch estimate of distinct players per chart key.
+
+    A sketch (not HyperLogLog++ linear counting) keeps small groups exact,
+    where a collision would be a large relative error.
+    """
     keyed = b50.where(F.col("music_id").isNotNull() & F.col("level").isNotNull())
     return keyed.groupBy("music_id", "level").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("players_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).cast("double").alias("players_estimate")
     )
 

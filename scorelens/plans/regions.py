@@ -28,6 +28,9 @@ COMMON_ORDER = [("play_count", True, True), ("region_id", False, True), ("create
 FIRST_ORDER = [("created", False, True), ("region_id", False, True), ("play_count", True, True)]
 # Players kept per region on a leaderboard.
 LEADERBOARD_LENGTH = 10
+# HyperLogLog sketches with 2^14 buckets: about 0.8% relative standard error
+# and exact coupon lists for small groups, 16 KB per group at most.
+HLL_LG_K = 14
 
 
 def region_picks(regions: DataFrame) -> DataFrame:
@@ -192,10 +195,10 @@ def common_region_rating_histogram(
     return joined.groupBy("region_name", bin_start.alias("bin_start")).agg(F.count(F.lit(1)).alias("players"))
 
 
-def approx_distinct_players_per_region(regions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct players per region id, relative error about ``rsd``."""
+def approx_distinct_players_per_region(regions: DataFrame, lg_config_k: int = HLL_LG_K) -> DataFrame:
+    """Sketch estimate of distinct players per region id (see :data:`HLL_LG_K`)."""
     return regions.where(F.col("region_id").isNotNull()).groupBy("region_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("players_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).cast("double").alias("players_estimate")
     )
 
 
