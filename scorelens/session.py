@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 # Settings that keep plans adaptive: AQE re-plans joins from runtime sizes,
 # coalesces small shuffle partitions and splits skewed ones.
 ADAPTIVE_SETTINGS = {
+    # Batch jobs need no web UI; pass extra={"spark.ui.enabled": "true"} to get one.
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
