@@ -9,6 +9,14 @@ from pyspark.sql import types as T
 from scorelens.operators.pick import pick_row
 
 EPOCH = "epoch"
+# Folder of snapshot markers; a leading underscore hides it from the
+# partition discovery of the changelog itself.
+SNAPSHOTS = "_snapshots"
+
+
+def _missing(err: Exception) -> bool:
+    text = str(err)
+    return "PATH_NOT_FOUND" in text or "does not exist" in text
 
 
 class EpochChangelog:
@@ -17,25 +25,86 @@ class EpochChangelog:
     Writing a batch overwrites only its own epoch folder, so when Spark
     replays a batch after a failure (its commit was not recorded) the replay
     replaces the earlier partial or complete output instead of adding to it.
+
+    The current state is the latest row per ``key`` (or, with ``whole_groups``,
+    all rows of each group from the latest epoch that wrote the group).  Every
+    ``snapshot_every`` batches the batch writes the whole current state
+    instead of its changes and leaves a marker; readers then start from the
+    newest snapshot, so reading the state does not grow with the number of
+    batches.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        key: list[str] | None = None,
+        whole_groups: bool = False,
+        snapshot_every: int | None = 20,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.key = key
+        self.whole_groups = whole_groups
+        self.snapshot_every = snapshot_every if key else None
+
+    def _is_snapshot(self, epoch_id: int) -> bool:
+        return bool(self.snapshot_every) and epoch_id > 0 and epoch_id % self.snapshot_every == 0
 
     def write(self, batch: DataFrame, epoch_id: int) -> None:
-        batch.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/{EPOCH}={epoch_id}")
+        out = batch.select(*self.schema.fieldNames())
+        if self._is_snapshot(epoch_id):
+            out = self._merged(out, epoch_id)
+        out.write.mode("overwrite").parquet(f"{self.path}/{EPOCH}={epoch_id}")
+        if self._is_snapshot(epoch_id):
+            marker = self.spark.range(1).select(F.lit(epoch_id).cast("long").alias("snapshot"))
+            marker.write.mode("overwrite").parquet(f"{self.path}/{SNAPSHOTS}/{EPOCH}={epoch_id}")
+
+    def _merged(self, batch: DataFrame, epoch_id: int) -> DataFrame:
+        """The state after ``batch``: earlier state overridden by the batch's rows."""
+        earlier = self.rows(before=epoch_id)
+        fresh = batch.withColumn(EPOCH, F.lit(epoch_id).cast("long"))
+        return self._resolve(earlier.unionByName(fresh))
 
-    def rows(self) -> DataFrame:
-        """Every changelog row with its ``epoch``; empty before the first batch."""
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        if self.whole_groups:
+            last = rows.groupBy(*[F.col(g).alias(f"_g_{g}") for g in self.key]).agg(F.max(EPOCH).alias("_last"))
+            cond = [F.col(g).eqNullSafe(F.col(f"_g_{g}")) for g in self.key] + [F.col(EPOCH) == F.col("_last")]
+            return rows.join(last, cond).select(*self.schema.fieldNames())
+        values = [c for c in self.schema.fieldNames() if c not in self.key]
+        return pick_row(rows, self.key, [(EPOCH, True, False)], values)
+
+    def _newest_snapshot(self, before: int | None) -> int | None:
+        try:
+            markers = self.spark.read.parquet(f"{self.path}/{SNAPSHOTS}")
+        except Exception as err:
+            if not _missing(err):
+                raise
+            return None
+        if before is not None:
+            markers = markers.where(F.col("snapshot") < before)
+        return markers.agg(F.max("snapshot")).first()[0]
+
+    def rows(self, before: int | None = None) -> DataFrame:
+        """Changelog rows with their ``epoch`` from the newest snapshot on; empty before the first batch.
+
+        ``before`` limits the rows to earlier epochs, as a batch that is about
+        to (re)write its own epoch must not read it.
+        """
         full = T.StructType(self.schema.fields + [T.StructField(EPOCH, T.LongType(), False)])
         try:
             df = self.spark.read.schema(full).parquet(self.path)
         except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            if not _missing(err):
                 raise
             return self.spark.createDataFrame([], full)
+        start = self._newest_snapshot(before)
+        if start is not None:
+            df = df.where(F.col(EPOCH) >= start)
+        if before is not None:
+            df = df.where(F.col(EPOCH) < before)
         return df
 
     def latest(self, key: list[str]) -> DataFrame:
@@ -44,14 +113,8 @@ class EpochChangelog:
         return pick_row(self.rows(), key, [(EPOCH, True, False)], values)
 
     def latest_epoch_rows(self, group: list[str], before: int | None = None) -> DataFrame:
-        """All rows of each ``group`` from the latest epoch that wrote that group.
-
-        ``before`` limits the view to earlier epochs, as a batch that is about
-        to (re)write its own epoch must not read it.
-        """
-        rows = self.rows()
-        if before is not None:
-            rows = rows.where(F.col(EPOCH) < before)
+        """All rows of each ``group`` from the latest epoch that wrote that group."""
+        rows = self.rows(before)
         last = rows.groupBy(*[F.col(g).alias(f"_g_{g}") for g in group]).agg(F.max(EPOCH).alias("_last"))
         cond = [F.col(g).eqNullSafe(F.col(f"_g_{g}")) for g in group] + [F.col(EPOCH) == F.col("_last")]
         return rows.join(last, cond).select(*self.schema.fieldNames())

@@ -41,12 +41,15 @@ class StreamRun:
     ``folder`` must be shared by all executors (under ``spark.checkpoint.dir``
     on a cluster).  ``available_now`` processes what is there and stops;
     otherwise the query keeps running with ``interval`` between batches.
+    Every ``snapshot_every`` batches the output holds the whole current state,
+    so reading the result starts from there.
     """
 
     folder: str
     max_files_per_trigger: int | None = None
     available_now: bool = True
     interval: str = "30 seconds"
+    snapshot_every: int | None = 20
 
     @property
     def checkpoint(self) -> str:
@@ -83,7 +86,9 @@ class StreamJob:
 
 def play_totals_stream(spark: SparkSession, regions: DataFrame, run: StreamRun) -> StreamJob:
     """Running total plays per player (nulls skipped, all-null gives 0)."""
-    log = EpochChangelog(spark, run.output, _schema(("user_id", T.LongType()), ("play_count", T.LongType())))
+    log = EpochChangelog(
+        spark, run.output, _schema(("user_id", T.LongType()), ("play_count", T.LongType())), ["user_id"], snapshot_every=run.snapshot_every
+    )
     totals = regions.groupBy("user_id").agg(F.coalesce(F.sum("play_count"), F.lit(0)).cast("bigint").alias("play_count"))
     query = _start(totals, run, "update", log.write)
     return StreamJob(query, lambda: log.latest(["user_id"]))
@@ -94,6 +99,8 @@ def _picks_log(spark: SparkSession, run: StreamRun) -> EpochChangelog:
         spark,
         run.output,
         _schema(("user_id", T.LongType()), ("first_id", T.IntegerType()), ("common_id", T.IntegerType())),
+        ["user_id"],
+        snapshot_every=run.snapshot_every,
     )
 
 
@@ -149,7 +156,9 @@ def rating_histogram_stream(
 ) -> StreamJob:
     """Players per 100-wide rating bin, kept current; every bin shown."""
     n_bins = max(len(range(start, end, width)) - 1, 0)
-    log = EpochChangelog(spark, run.output, _schema(("bin_start", T.IntegerType()), ("count", T.LongType())))
+    log = EpochChangelog(
+        spark, run.output, _schema(("bin_start", T.IntegerType()), ("count", T.LongType())), ["bin_start"], snapshot_every=run.snapshot_every
+    )
     index = F.floor((F.col("player_rating") - F.lit(start)) / F.lit(width)).cast("int")
     counts = (
         players.select(index.alias("bin"))
@@ -210,6 +219,8 @@ def chart_pass_stats_stream(
             ("total_player", T.LongType()),
             ("passed_players", T.LongType()),
         ),
+        ["band", *CHART_KEY],
+        snapshot_every=run.snapshot_every,
     )
     query = _start(_band_counts(b50, players, pass_achievement), run, "update", log.write)
     return StreamJob(query, lambda: _partly_passed(log.latest(["band", *CHART_KEY])))
@@ -245,7 +256,7 @@ def popular_ranking_stream(
     from the published one; a band whose list empties gets a marker row
     without a rank.
     """
-    log = EpochChangelog(spark, run.output, RANKING_SCHEMA)
+    log = EpochChangelog(spark, run.output, RANKING_SCHEMA, ["band"], whole_groups=True, snapshot_every=run.snapshot_every)
     listings = chart_catalogue(musics).persist()
 
     def publish(batch: DataFrame, epoch_id: int) -> None:

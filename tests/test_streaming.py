@@ -49,12 +49,15 @@ def _run_twice(spark, scratch, table, source_df, start_job):
     """Run a job over half the files, forget its last commit, then run over all files."""
     parts = _split(spark, source_df, f"{scratch}/parts")
     inbox = f"{scratch}/inbox"
-    run = streaming.StreamRun(f"{scratch}/run", max_files_per_trigger=1)
+    # Snapshots every two batches, so the final view starts from a snapshot.
+    run = streaming.StreamRun(f"{scratch}/run", max_files_per_trigger=1, snapshot_every=2)
     _feed(parts, inbox, 2)
     start_job(stream_table(spark, inbox, TABLES[table], max_files_per_trigger=1), run)
     _drop_last_commit(run)
     _feed(parts, inbox, PARTS)
-    return start_job(stream_table(spark, inbox, TABLES[table], max_files_per_trigger=1), run)
+    job = start_job(stream_table(spark, inbox, TABLES[table], max_files_per_trigger=1), run)
+    assert os.path.isdir(f"{run.output}/_snapshots"), "no snapshot was written"
+    return job
 
 
 @pytest.fixture()
