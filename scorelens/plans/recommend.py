@@ -287,14 +287,14 @@ def recommendation_lists(
 
 
 def recommend_for_each_player(
-    players: DataFrame, b50: DataFrame, musics: DataFrame, k: int = LIST_LENGTH
+    players: DataFrame, b50: DataFrame, musics: DataFrame, k: int = LIST_LENGTH, kind: str = POPULAR
 ) -> DataFrame:
-    """Each player's popular list: the list of the band the player's own rating floors to.
+    """Each player's list (popular or easiest): the list of the band the player's own rating floors to.
 
-    Lists are computed once per occupied band (bounded by the rating range
-    times ``k`` rows) and broadcast to the player table.
+    Lists are computed once per occupied band (at most ``k`` rows each) and
+    joined to the player table; the planner broadcasts them while small.
     """
-    ranked = ranking_by_band(players, b50, musics, POPULAR, k, first=None, last=None)
+    ranked = ranking_by_band(players, b50, musics, kind, k, first=None, last=None)
     lists = ranked.select("band", "rank", "music_id", "level", "music_title", "passed_players")
     owners = players.where(F.col("player_rating").isNotNull()).select(
         "user_id", band_floor(F.col("player_rating")).alias("band")
@@ -389,3 +389,29 @@ def rating_lookup_text(rating_table: DataFrame) -> DataFrame:
         "achievement",
         achievement_text(F.col("achievement")).alias("achievement_text"),
     )
+
+
+def pass_rate_by_constant(players: DataFrame, b50: DataFrame, musics: DataFrame) -> DataFrame:
+    """Per band and chart constant: score rows and passing rows over all catalogued charts of that constant.
+
+    Shows how the chance to reach a band's target falls as charts get harder,
+    for checking that recommendations are pitched at the right constants.
+    Every chart with scores counts, including those all or none pass.  A chart
+    key listed with two constants counts under each.
+    """
+    scores = b50.where(F.col("music_id").isNotNull() & F.col("level").isNotNull())
+    rated = scores.join(
+        players.where(F.col("player_rating").isNotNull()).select("user_id", "player_rating"), "user_id"
+    )
+    banded = assign_bands(rated, "player_rating")
+    passes = (F.col("achievement") >= PASS_ACHIEVEMENT) & (F.col("dx_rating") >= F.col("target_rating"))
+    per_chart = banded.groupBy("band", *CHART_KEY).agg(
+        F.count(F.lit(1)).alias("score_rows"), F.count_if(passes).alias("passed_rows")
+    )
+    constants = chart_catalogue(musics).where(F.col("difficulty").isNotNull()).select(*CHART_KEY, "difficulty").distinct()
+    per_constant = join_small(per_chart, constants, CHART_KEY).groupBy("band", "difficulty").agg(
+        F.count(F.lit(1)).alias("charts"),
+        F.sum("score_rows").cast("bigint").alias("score_rows"),
+        F.sum("passed_rows").cast("bigint").alias("passed_rows"),
+    )
+    return per_constant.withColumn("pass_rate", F.col("passed_rows") / F.col("score_rows"))

@@ -212,3 +212,16 @@ def approx_play_count_median_per_region(regions: DataFrame, accuracy: int = 1000
 def play_totals_per_player(regions: DataFrame) -> DataFrame:
     """Total plays of each player over all their play-history rows (all-null gives 0)."""
     return sum_by_key(regions.select("user_id", "play_count"), "user_id", ["play_count"])
+
+
+def first_plays_by_month(regions: DataFrame) -> DataFrame:
+    """Players whose first play (their first-played row) falls in each month, per full region name.
+
+    Shows when each region gained its players; a null ``created`` wins the
+    first-played pick and then gives a null month.
+    """
+    first = first_played_region_per_player(regions)
+    return first.groupBy(
+        region_full_name(F.col("region_id")).alias("region_name"),
+        F.date_trunc("month", F.col("created")).cast("date").alias("month"),
+    ).agg(F.count(F.lit(1)).alias("players"))

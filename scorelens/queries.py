@@ -182,6 +182,16 @@ def recommend_for_each_player(spark: SparkSession, tables_dir: str) -> DataFrame
     return recommend.recommend_for_each_player(t.players, t.b50, t.musics)
 
 
+def recommend_easiest_for_each_player(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return recommend.recommend_for_each_player(t.players, t.b50, t.musics, kind=recommend.EASIEST)
+
+
+def pass_rate_by_constant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return recommend.pass_rate_by_constant(t.players, t.b50, t.musics)
+
+
 def recommend_level_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return recommend.recommend_level_mix(t.players, t.b50, t.musics)
@@ -292,6 +302,10 @@ def common_region_rating_histogram(spark: SparkSession, tables_dir: str) -> Data
     return regions.common_region_rating_histogram(t.regions, t.players)
 
 
+def first_plays_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return regions.first_plays_by_month(Tables(spark, tables_dir).regions)
+
+
 def approx_distinct_players_per_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regions.approx_distinct_players_per_region(Tables(spark, tables_dir).regions)
 
