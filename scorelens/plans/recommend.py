@@ -174,6 +174,17 @@ def required_achievement(
     return needed.select("band", "difficulty", "achievement")
 
 
+def listings_with_initials(musics: DataFrame, readings: DataFrame) -> DataFrame:
+    """Catalogue listings with the index character of their title, for search hints.
+
+    The initial is attached to the small catalogue before ranking, so it
+    travels with the broadcast listings instead of costing a join of the
+    ranked rows.
+    """
+    initials = title_initials(musics.select(F.col("name").alias("music_title")), readings)
+    return join_small(chart_catalogue(musics), initials, "music_title", "left")
+
+
 def with_entry_fields(
     ranked: DataFrame,
     rating_table: DataFrame,
@@ -185,17 +196,16 @@ def with_entry_fields(
 ) -> DataFrame:
     """Add the ten display fields of an entry to ranked rows of bands ``first..last``.
 
+    ``ranked`` comes from :func:`rank_charts` over :func:`listings_with_initials`.
     ``nessacary`` is the achievement the lookup table names for the band
     target at the chart's constant; ``hint`` is ``initial / category / type``.
     A UTAGE or unknown level keeps its row with a null colour; a missing
     lookup row or difficulty gives a null field instead of failing.
     """
     needed = required_achievement(rating_table, musics, first, last).withColumnRenamed("achievement", "_needed")
-    initials = title_initials(musics.select(F.col("name").alias("music_title")), readings)
     # The lookup has one row per band and distinct decimal(3,1) constant: at
     # most 1999 constants times the band count, whatever the data volume.
     rows = ranked.join(F.broadcast(needed), ["band", "difficulty"], "left")
-    rows = join_small(rows, initials, "music_title", "left")
     label = level_name(F.col("level"))
     return rows.select(
         "band",
@@ -235,7 +245,7 @@ def recommendations_by_band(
     """
     if stats is None:
         stats = chart_pass_stats(b50, players, first, last)
-    ranked = rank_charts(stats, chart_catalogue(musics), kind, k)
+    ranked = rank_charts(stats, listings_with_initials(musics, readings), kind, k)
     rows = with_entry_fields(ranked, rating_table, readings, musics, first, last, cover_base)
     return rows.select("band", "rank", *ENTRY_FIELDS)
 
