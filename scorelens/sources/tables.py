@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,13 +61,20 @@ def stream_table(
     file; a single file is read through its folder with a name filter, since a
     file stream source watches folders.
     """
-    source_schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(source_schema)
+    batch = spark.read.parquet(path)
+    reader = spark.readStream.schema(batch.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
-        folder, name = os.path.split(path)
+    if _is_single_file(batch, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
         stream = reader.option("pathGlobFilter", name).parquet(folder)
     else:
         stream = reader.parquet(path)
     return bind_columns(stream, schema)
+
+
+def _is_single_file(batch: DataFrame, path: str) -> bool:
+    """Whether ``path`` names one file rather than a folder, on any file system."""
+    files = batch.inputFiles()
+    bare = path.rstrip("/").split("://", 1)[-1].lstrip("/")
+    return len(files) == 1 and files[0].rstrip("/").endswith(bare)
