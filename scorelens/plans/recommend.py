@@ -15,7 +15,7 @@ whose number is bounded by the catalogue, not by the number of players.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorelens.functions.bands import FIRST_BAND, LAST_BAND, band_ceiling, band_floor, band_target
@@ -401,13 +401,12 @@ def rating_lookup_text(rating_table: DataFrame) -> DataFrame:
     )
 
 
-def pass_rate_by_constant(players: DataFrame, b50: DataFrame, musics: DataFrame) -> DataFrame:
-    """Per band and chart constant: score rows and passing rows over all catalogued charts of that constant.
+def chart_band_counts(b50: DataFrame, players: DataFrame) -> DataFrame:
+    """Per standard band and chart: every score row and the rows reaching the band target.
 
-    Shows how the chance to reach a band's target falls as charts get harder,
-    for checking that recommendations are pitched at the right constants.
-    Every chart with scores counts, including those all or none pass.  A chart
-    key listed with two constants counts under each.
+    Unlike :func:`chart_pass_stats` no chart is left out, so charts that all or
+    none of a band pass count too.  Returns ``band, music_id, level,
+    score_rows, passed_rows``.
     """
     scores = b50.where(F.col("music_id").isNotNull() & F.col("level").isNotNull())
     rated = scores.join(
@@ -415,13 +414,144 @@ def pass_rate_by_constant(players: DataFrame, b50: DataFrame, musics: DataFrame)
     )
     banded = assign_bands(rated, "player_rating")
     passes = (F.col("achievement") >= PASS_ACHIEVEMENT) & (F.col("dx_rating") >= F.col("target_rating"))
-    per_chart = banded.groupBy("band", *CHART_KEY).agg(
+    return banded.groupBy("band", *CHART_KEY).agg(
         F.count(F.lit(1)).alias("score_rows"), F.count_if(passes).alias("passed_rows")
     )
-    constants = chart_catalogue(musics).where(F.col("difficulty").isNotNull()).select(*CHART_KEY, "difficulty").distinct()
-    per_constant = join_small(per_chart, constants, CHART_KEY).groupBy("band", "difficulty").agg(
+
+
+def chart_constants(musics: DataFrame) -> DataFrame:
+    """Distinct (chart key, constant) pairs of the catalogue with a known constant."""
+    return chart_catalogue(musics).where(F.col("difficulty").isNotNull()).select(*CHART_KEY, "difficulty").distinct()
+
+
+def pass_rate_by_constant(players: DataFrame, b50: DataFrame, musics: DataFrame) -> DataFrame:
+    """Per band and chart constant: score rows and passing rows over all catalogued charts of that constant.
+
+    Shows how the chance to reach a band's target falls as charts get harder,
+    for checking that recommendations are pitched at the right constants.
+    Every chart with scores counts, including those all or none pass.  A chart
+    key listed with two constants counts under each.
+    """
+    per_chart = chart_band_counts(b50, players)
+    per_constant = join_small(per_chart, chart_constants(musics), CHART_KEY).groupBy("band", "difficulty").agg(
         F.count(F.lit(1)).alias("charts"),
         F.sum("score_rows").cast("bigint").alias("score_rows"),
         F.sum("passed_rows").cast("bigint").alias("passed_rows"),
     )
     return per_constant.withColumn("pass_rate", F.col("passed_rows") / F.col("score_rows"))
+
+
+# A chart needs this many score rows in a band before its pass rate is compared.
+OUTLIER_MIN_ROWS = 10
+# Charts at least this many peer standard deviations from their peers are flagged.
+OUTLIER_Z = 2.0
+# Peer deviations below this count as peers that agree: rates lie in [0, 1], and
+# the sum-of-squares form leaves up to about 1e-8 of rounding in a zero deviation.
+MIN_PEER_STD = 1e-6
+
+
+def chart_constant_outliers(
+    players: DataFrame,
+    b50: DataFrame,
+    musics: DataFrame,
+    min_rows: int = OUTLIER_MIN_ROWS,
+    threshold: float = OUTLIER_Z,
+) -> DataFrame:
+    """Charts whose pass rate in a band sits far from that of other charts with the same constant.
+
+    A chart much easier or harder than its constant says makes recommendations
+    by constant misleading, so these are the constants to review.  Per standard
+    band and chart every score row counts (charts all or none pass included);
+    charts with fewer than ``min_rows`` rows in the band are too noisy and are
+    left out.  Each chart is compared with its peers, the other charts of the
+    same band and constant: leaving the chart out keeps an outlier from
+    widening its own yardstick.  Peer mean and population deviation follow from
+    the group's count, sum and sum of squares of rates, one unordered window
+    over rows already aggregated per chart (bounded by bands times catalogue
+    charts).  A chart key listed with two constants is compared under each.
+
+    Returns charts with at least two peers, a peer deviation above rounding
+    noise and ``|z_score| >= threshold``: ``band, music_id, level,
+    difficulty, score_rows, passed_rows, pass_rate, peer_charts,
+    peer_mean_rate, peer_std_rate, z_score``.
+    """
+    per_chart = chart_band_counts(b50, players).where(F.col("score_rows") >= min_rows)
+    rated = join_small(per_chart, chart_constants(musics), CHART_KEY).withColumn(
+        "pass_rate", F.col("passed_rows") / F.col("score_rows")
+    )
+    group = Window.partitionBy("band", "difficulty")
+    rate = F.col("pass_rate")
+    peers = F.count(F.lit(1)).over(group) - F.lit(1)
+    peer_sum = F.sum(rate).over(group) - rate
+    peer_sq = F.sum(rate * rate).over(group) - rate * rate
+    with_peers = rated.select(
+        "band", *CHART_KEY, "difficulty", "score_rows", "passed_rows", "pass_rate",
+        peers.alias("peer_charts"), peer_sum.alias("_ps"), peer_sq.alias("_pq"),
+    ).where(F.col("peer_charts") >= 2)
+    mean = F.col("_ps") / F.col("peer_charts")
+    var = F.greatest(F.col("_pq") / F.col("peer_charts") - mean * mean, F.lit(0.0))
+    scored = with_peers.withColumn("peer_mean_rate", mean).withColumn("peer_std_rate", F.sqrt(var))
+    scored = scored.where(F.col("peer_std_rate") > MIN_PEER_STD).withColumn(
+        "z_score", (rate - F.col("peer_mean_rate")) / F.col("peer_std_rate")
+    )
+    return scored.where(F.abs(F.col("z_score")) >= threshold).select(
+        "band",
+        *CHART_KEY,
+        "difficulty",
+        "score_rows",
+        "passed_rows",
+        "pass_rate",
+        F.col("peer_charts").cast("bigint").alias("peer_charts"),
+        "peer_mean_rate",
+        "peer_std_rate",
+        "z_score",
+    )
+
+
+def player_progress_targets(
+    players: DataFrame, b50: DataFrame, musics: DataFrame, k: int = LIST_LENGTH, kind: str = POPULAR
+) -> DataFrame:
+    """Per player: the charts of their own band's list, how many they already pass, how many remain.
+
+    The band is the one the player's rating floors to, its list the one
+    :func:`recommend_for_each_player` gives (distinct chart keys, so a chart
+    listed under two titles counts once).  A chart is passed when one of the
+    player's rows reaches 97% and the band target.  The player's best
+    qualifying score rating per chart is aggregated before meeting the player
+    table, so a busy account is combined on the map side; the passed charts
+    then meet the lists, which hold at most ``k`` keys per band.  Players with
+    a null rating are left out; a band without a list gives zeros.  Returns
+    ``user_id, band, list_charts, passed_charts, remaining_charts``.
+    """
+    ranked = ranking_by_band(players, b50, musics, kind, k, first=None, last=None)
+    list_keys = ranked.select("band", *CHART_KEY).distinct()
+    list_sizes = list_keys.groupBy("band").agg(F.count(F.lit(1)).alias("list_charts"))
+    owners = players.where(F.col("player_rating").isNotNull()).select(
+        "user_id", band_floor(F.col("player_rating")).alias("band")
+    )
+    best = (
+        b50.where(
+            (F.col("achievement") >= PASS_ACHIEVEMENT)
+            & F.col("dx_rating").isNotNull()
+            & F.col("music_id").isNotNull()
+            & F.col("level").isNotNull()
+        )
+        .groupBy("user_id", *CHART_KEY)
+        .agg(F.max("dx_rating").alias("_best"))
+    )
+    passed = best.join(owners, "user_id").where(F.col("_best") >= band_target(band_ceiling(F.col("band"))))
+    hits = (
+        join_small(passed.select("user_id", "band", *CHART_KEY), list_keys, ["band", *CHART_KEY])
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("passed_charts"))
+    )
+    rows = join_small(owners, list_sizes, "band", "left").join(hits, "user_id", "left")
+    list_charts = F.coalesce(F.col("list_charts"), F.lit(0)).cast("bigint")
+    passed_charts = F.coalesce(F.col("passed_charts"), F.lit(0)).cast("bigint")
+    return rows.select(
+        "user_id",
+        "band",
+        list_charts.alias("list_charts"),
+        passed_charts.alias("passed_charts"),
+        (list_charts - passed_charts).alias("remaining_charts"),
+    )

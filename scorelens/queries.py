@@ -220,6 +220,18 @@ def pass_rate_by_constant(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommend.pass_rate_by_constant(t.players, t.b50, t.musics)
 
 
+def chart_constant_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charts whose band pass rate sits far from other charts of the same constant."""
+    t = Tables(spark, tables_dir)
+    return recommend.chart_constant_outliers(t.players, t.b50, t.musics)
+
+
+def player_progress_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per player, how many charts of their band's list they pass and how many remain."""
+    t = Tables(spark, tables_dir)
+    return recommend.player_progress_targets(t.players, t.b50, t.musics)
+
+
 def recommend_level_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per band, how the popular list splits over level labels."""
     t = Tables(spark, tables_dir)
