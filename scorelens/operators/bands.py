@@ -44,7 +44,15 @@ def assign_bands(
     rating = F.col(rating_col)
     floor = band_floor(rating)
     candidates = F.array(*[floor - F.lit(i * BAND_STEP) for i in range(steps)])
-    out = df.where(rating.isNotNull()).withColumn("band", F.explode(candidates))
+    # Ratings outside [first, ceiling of last) are in no band of the sweep (band
+    # ceilings never fall as bands rise).  Filtering them before the explode lets
+    # Catalyst push the range down to the table the rating comes from.
+    present = rating.isNotNull()
+    if first is not None:
+        present = present & (rating >= F.lit(first))
+    if last is not None:
+        present = present & (rating < band_ceiling(F.lit(last)))
+    out = df.where(present).withColumn("band", F.explode(candidates))
     out = out.withColumn("max_rating", band_ceiling(F.col("band")))
     keep = F.col(rating_col) < F.col("max_rating")
     if first is not None:
