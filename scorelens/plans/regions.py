@@ -28,6 +28,8 @@ COMMON_ORDER = [("play_count", True, True), ("region_id", False, True), ("create
 FIRST_ORDER = [("created", False, True), ("region_id", False, True), ("play_count", True, True)]
 # Players kept per region on a leaderboard.
 LEADERBOARD_LENGTH = 10
+# Charts kept per region on its popular-chart list.
+REGION_CHARTS_LENGTH = 20
 # HyperLogLog sketches with 2^14 buckets: about 0.8% relative standard error
 # and exact coupon lists for small groups, 16 KB per group at most.
 HLL_LG_K = 14
@@ -225,3 +227,32 @@ def first_plays_by_month(regions: DataFrame) -> DataFrame:
         region_full_name(F.col("region_id")).alias("region_name"),
         F.date_trunc("month", F.col("created")).cast("date").alias("month"),
     ).agg(F.count(F.lit(1)).alias("players"))
+
+
+def region_chart_popularity(regions: DataFrame, b50: DataFrame, k: int = REGION_CHARTS_LENGTH) -> DataFrame:
+    """Per full region name, the ``k`` charts held by most of the region's players among their best scores.
+
+    A player belongs to the region of their most-played row (players whose
+    row has a null region id are left out; ids naming no region share the
+    unknown name) and counts once per chart however often a row repeats.
+    Charts are ranked by players descending, then ``music_id`` and ``level``.
+
+    The distinct (player, chart) pairs combine on the map side, so a busy
+    account is reduced to at most one row per chart before any shuffle; the
+    counts per (region, chart) aggregate partially, and the per-region top
+    ``k`` is a ``row_number`` window that Spark limits per task before its
+    shuffle, so a region holding most players never lands whole in one task.
+    Returns ``region, rank, music_id, level, players``.
+    """
+    common = most_played_region_per_player(regions).where(F.col("region_id").isNotNull())
+    owners = common.select("user_id", region_full_name(F.col("region_id")).alias("region"))
+    held = (
+        b50.where(F.col("music_id").isNotNull() & F.col("level").isNotNull())
+        .select("user_id", "music_id", "level")
+        .distinct()
+    )
+    counts = held.join(owners, "user_id").groupBy("region", "music_id", "level").agg(
+        F.count(F.lit(1)).alias("players")
+    )
+    ranked = top_k_per_group(counts, "region", [F.desc("players"), F.asc("music_id"), F.asc("level")], k)
+    return ranked.select("region", F.col("rank").cast("int").alias("rank"), "music_id", "level", "players")

@@ -360,6 +360,12 @@ def region_top_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regions.region_top_players(t.regions, t.players)
 
 
+def region_chart_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per most-played region, the charts most of its players hold among their best scores."""
+    t = Tables(spark, tables_dir)
+    return regions.region_chart_popularity(t.regions, t.b50)
+
+
 def common_region_rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per most-played region name, players per 100-wide rating bin."""
     t = Tables(spark, tables_dir)
