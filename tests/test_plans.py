@@ -18,6 +18,9 @@ CHECKED = [
     "score_rows_quality",
     "guest_share_by_band",
     "region_top_players",
+    "chart_constant_outliers",
+    "player_progress_targets",
+    "region_chart_popularity",
 ]
 
 
@@ -54,3 +57,25 @@ def test_top_k_is_limited_before_the_shuffle(spark, tables_dir):
 def test_region_picks_share_one_aggregate(spark, tables_dir):
     text = queries.region_mismatch(spark, tables_dir)._jdf.queryExecution().sparkPlan().toString()
     assert "Join" not in text
+
+
+def test_one_rating_pushes_its_range_into_the_player_scan(spark, tables_dir):
+    text = plan_text(queries.recommend_for_rating(spark, tables_dir, rating=13042))
+    assert "GreaterThanOrEqual(player_rating,13000)" in text
+    assert "LessThan(player_rating,13100)" in text
+
+
+def test_band_sweep_pushes_its_range_into_the_player_scan(spark, tables_dir):
+    text = plan_text(queries.chart_pass_stats_by_band(spark, tables_dir))
+    assert "GreaterThanOrEqual(player_rating,1000)" in text
+    assert "LessThan(player_rating,16500)" in text
+
+
+def test_region_charts_limit_each_region_before_the_shuffle(spark, tables_dir):
+    df = queries.region_chart_popularity(spark, tables_dir)
+    assert "WindowGroupLimit" in df._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_progress_combines_scores_before_the_player_join(spark, tables_dir):
+    text = queries.player_progress_targets(spark, tables_dir)._jdf.queryExecution().sparkPlan().toString()
+    assert "partial_max(dx_rating" in text
