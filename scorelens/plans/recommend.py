@@ -555,3 +555,48 @@ def player_progress_targets(
         passed_charts.alias("passed_charts"),
         (list_charts - passed_charts).alias("remaining_charts"),
     )
+
+
+def band_gap_to_next(players: DataFrame, b50: DataFrame) -> DataFrame:
+    """Per player: how far their best scores sit below the target of the band above their own.
+
+    A player's band is the one their rating floors to; the next band starts
+    100 higher and its target is what one score must earn to lift the player
+    there.  Per chart (known ``music_id`` and ``level``) the player's best
+    score rating and best rating among rows at 97% or more are taken first,
+    an aggregate that combines a busy account on the map side; the per-chart
+    rows then meet the player table on ``user_id``.  ``ready_charts`` counts
+    charts already passed at the next target, ``mean_shortfall`` averages
+    ``max(0, next_target - best score rating)`` over charts with a known
+    rating (null when there are none).  Players with a null rating are left
+    out; players without scores get zero charts.  Returns ``user_id, band,
+    next_target, charts, ready_charts, mean_shortfall``.
+    """
+    per_chart = (
+        b50.where(F.col("music_id").isNotNull() & F.col("level").isNotNull())
+        .groupBy("user_id", *CHART_KEY)
+        .agg(
+            F.max("dx_rating").alias("_best"),
+            F.max(F.when(F.col("achievement") >= PASS_ACHIEVEMENT, F.col("dx_rating"))).alias("_best_pass"),
+        )
+    )
+    owners = players.where(F.col("player_rating").isNotNull()).select(
+        "user_id", band_floor(F.col("player_rating")).alias("band")
+    )
+    owners = owners.withColumn("next_target", band_target(band_ceiling(F.col("band") + F.lit(100))))
+    per_player = per_chart.join(owners, "user_id").groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("charts"),
+        F.count_if(F.col("_best_pass") >= F.col("next_target")).alias("ready_charts"),
+        # ``greatest`` skips nulls, so charts without a known rating are kept out explicitly.
+        F.avg(
+            F.when(F.col("_best").isNotNull(), F.greatest(F.col("next_target") - F.col("_best"), F.lit(0)))
+        ).alias("mean_shortfall"),
+    )
+    return owners.join(per_player, "user_id", "left").select(
+        "user_id",
+        "band",
+        "next_target",
+        F.coalesce(F.col("charts"), F.lit(0)).cast("bigint").alias("charts"),
+        F.coalesce(F.col("ready_charts"), F.lit(0)).cast("bigint").alias("ready_charts"),
+        "mean_shortfall",
+    )

@@ -232,6 +232,12 @@ def player_progress_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommend.player_progress_targets(t.players, t.b50, t.musics)
 
 
+def band_gap_to_next(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per player, charts already at the next band's target and the mean shortfall of the rest."""
+    t = Tables(spark, tables_dir)
+    return recommend.band_gap_to_next(t.players, t.b50)
+
+
 def recommend_level_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per band, how the popular list splits over level labels."""
     t = Tables(spark, tables_dir)

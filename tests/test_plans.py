@@ -21,6 +21,7 @@ CHECKED = [
     "chart_constant_outliers",
     "player_progress_targets",
     "region_chart_popularity",
+    "band_gap_to_next",
 ]
 
 
