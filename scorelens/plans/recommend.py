@@ -600,3 +600,22 @@ def band_gap_to_next(players: DataFrame, b50: DataFrame) -> DataFrame:
         F.coalesce(F.col("ready_charts"), F.lit(0)).cast("bigint").alias("ready_charts"),
         "mean_shortfall",
     )
+
+
+def level_label_pass_rates(players: DataFrame, b50: DataFrame) -> DataFrame:
+    """Per standard band and level label: charts with scores, score rows, passing rows and pass rate.
+
+    Shows which difficulty tier (EASY to RE:MASTER, UTAGE) a band's players
+    clear at the band target, over every chart with scores, catalogued or
+    not.  Levels outside 0..5 form the null label.  Built on the same
+    per-(band, chart) counts as the other band statistics, so the scores are
+    aggregated once and the label grouping sees bounded rows.  Returns
+    ``band, level_name, charts, score_rows, passed_rows, pass_rate``.
+    """
+    per_chart = chart_band_counts(b50, players)
+    per_label = per_chart.groupBy("band", level_name(F.col("level")).alias("level_name")).agg(
+        F.count(F.lit(1)).alias("charts"),
+        F.sum("score_rows").cast("bigint").alias("score_rows"),
+        F.sum("passed_rows").cast("bigint").alias("passed_rows"),
+    )
+    return per_label.withColumn("pass_rate", F.col("passed_rows") / F.col("score_rows"))

@@ -17,8 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorelens.functions.bands import FIRST_BAND, LAST_BAND
 from scorelens.functions.regions import region_full_name, region_is_known, region_short_name
 from scorelens.operators.aggregates import count_by, sum_by_key
+from scorelens.operators.bands import assign_bands
 from scorelens.operators.pick import pick_struct
 from scorelens.operators.topk import top_k_per_group
 
@@ -256,3 +258,22 @@ def region_chart_popularity(regions: DataFrame, b50: DataFrame, k: int = REGION_
     )
     ranked = top_k_per_group(counts, "region", [F.desc("players"), F.asc("music_id"), F.asc("level")], k)
     return ranked.select("region", F.col("rank").cast("int").alias("rank"), "music_id", "level", "players")
+
+
+def region_band_mix(
+    regions: DataFrame, players: DataFrame, first: int = FIRST_BAND, last: int = LAST_BAND
+) -> DataFrame:
+    """Per full region name of players' most-played rows and standard rating band: players.
+
+    Compares regional skill levels.  A player counts in each of the one or two
+    overlapping bands their rating falls in; players with a null rating or a
+    null most-played region id are left out, ids naming no region share the
+    unknown name.  The picks are one row per player, so the region join and
+    the count per (region, band) combine on the map side.  Returns
+    ``region, band, players``.
+    """
+    common = most_played_region_per_player(regions).where(F.col("region_id").isNotNull())
+    owners = common.select("user_id", region_full_name(F.col("region_id")).alias("region"))
+    rated = players.where(F.col("player_rating").isNotNull()).select("user_id", "player_rating")
+    banded = assign_bands(owners.join(rated, "user_id"), "player_rating", first, last)
+    return banded.groupBy("region", "band").agg(F.count(F.lit(1)).alias("players"))

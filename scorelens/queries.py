@@ -238,6 +238,12 @@ def band_gap_to_next(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommend.band_gap_to_next(t.players, t.b50)
 
 
+def level_label_pass_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per band and level label, score rows and rows reaching the band target."""
+    t = Tables(spark, tables_dir)
+    return recommend.level_label_pass_rates(t.players, t.b50)
+
+
 def recommend_level_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per band, how the popular list splits over level labels."""
     t = Tables(spark, tables_dir)
@@ -372,6 +378,12 @@ def region_chart_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regions.region_chart_popularity(t.regions, t.b50)
 
 
+def region_band_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Players per most-played region and rating band, to compare regional skill levels."""
+    t = Tables(spark, tables_dir)
+    return regions.region_band_mix(t.regions, t.players)
+
+
 def common_region_rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per most-played region name, players per 100-wide rating bin."""
     t = Tables(spark, tables_dir)

@@ -22,6 +22,8 @@ CHECKED = [
     "player_progress_targets",
     "region_chart_popularity",
     "band_gap_to_next",
+    "level_label_pass_rates",
+    "region_band_mix",
 ]
 
 

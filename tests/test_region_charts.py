@@ -35,3 +35,15 @@ def test_region_chart_popularity_keeps_k(spark):
     rows = regions.region_chart_popularity(t["regions"], t["b50"], k=1).collect()
     assert sorted(r.region for r in rows) == sorted({r.region for r in rows})
     assert all(r.rank == 1 for r in rows)
+
+
+def test_region_band_mix_counts_overlapping_bands(spark):
+    t = fixtures.tables(spark)
+    rows = regions.region_band_mix(t["regions"], t["players"]).collect()
+    got = {(r.region, r.band): r.players for r in rows}
+    # Players 1 (13000) and 5 (12950) play most in region 3; bands below 13000 are 200 wide.
+    assert {k: v for k, v in got.items() if k[0] == "上海市"} == {
+        ("上海市", 12800): 1,
+        ("上海市", 12900): 2,
+        ("上海市", 13000): 1,
+    }
