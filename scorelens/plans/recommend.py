@@ -619,3 +619,31 @@ def level_label_pass_rates(players: DataFrame, b50: DataFrame) -> DataFrame:
         F.sum("passed_rows").cast("bigint").alias("passed_rows"),
     )
     return per_label.withColumn("pass_rate", F.col("passed_rows") / F.col("score_rows"))
+
+
+# Share of a band's score rows that must pass for the band to reach a chart.
+REACH_SHARE = 0.5
+
+
+def chart_reach_band(players: DataFrame, b50: DataFrame, share: float = REACH_SHARE) -> DataFrame:
+    """Per chart with scores: the lowest standard band where at least ``share`` of its rows pass.
+
+    Estimates the rating from which a chart becomes reachable.  The band's
+    rows and passing rows are those of :func:`chart_band_counts`; the pick is
+    one ``min`` of a struct per chart over rows already aggregated per band,
+    so no window or join is needed.  Charts no band reaches keep a null
+    ``reach_band`` and null counts.  Returns ``music_id, level, bands,
+    reach_band, score_rows, passed_rows``, where ``bands`` counts the bands
+    with scores of the chart.
+    """
+    per_chart = chart_band_counts(b50, players)
+    reached = F.col("passed_rows") >= F.lit(share) * F.col("score_rows")
+    first = F.min(F.when(reached, F.struct("band", "score_rows", "passed_rows")))
+    picked = per_chart.groupBy(*CHART_KEY).agg(F.count(F.lit(1)).alias("bands"), first.alias("_r"))
+    return picked.select(
+        *CHART_KEY,
+        "bands",
+        F.col("_r.band").alias("reach_band"),
+        F.col("_r.score_rows").alias("score_rows"),
+        F.col("_r.passed_rows").alias("passed_rows"),
+    )

@@ -244,6 +244,12 @@ def level_label_pass_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommend.level_label_pass_rates(t.players, t.b50)
 
 
+def chart_reach_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per chart, the lowest band where at least half of the band's score rows pass."""
+    t = Tables(spark, tables_dir)
+    return recommend.chart_reach_band(t.players, t.b50)
+
+
 def recommend_level_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per band, how the popular list splits over level labels."""
     t = Tables(spark, tables_dir)

@@ -1,4 +1,4 @@
-"""Distance to the next band on the hand-worked tables."""
+"""Band reach of charts and distance to the next band on the hand-worked tables."""
 
 from __future__ import annotations
 
@@ -24,3 +24,14 @@ def test_band_gap_to_next(spark):
     assert (six.band, six.next_target, six.charts, six.ready_charts, six.mean_shortfall) == (900, 24, 0, 0, None)
     # Rating 16500 sits above the standard sweep; its next band is still computed.
     assert (got[7].band, got[7].next_target) == (16500, 334)
+
+
+def test_chart_reach_band(spark):
+    t = fixtures.tables(spark)
+    rows = recommend.chart_reach_band(t["players"], t["b50"]).collect()
+    got = {(r.music_id, r.level): (r.bands, r.reach_band, r.score_rows, r.passed_rows) for r in rows}
+    # Song 100: players 1-3 sit in bands 12900 and 13000 (target 262), player 4 in 13100; in band
+    # 12900 players 1 and 2 pass and player 3 misses 97% by one.
+    assert got[(100, 3)] == (3, 12900, 3, 2)
+    # Song 400 is never passed.
+    assert got[(400, 3)] == (2, None, None, None)

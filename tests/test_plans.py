@@ -24,6 +24,7 @@ CHECKED = [
     "band_gap_to_next",
     "level_label_pass_rates",
     "region_band_mix",
+    "chart_reach_band",
 ]
 
 
