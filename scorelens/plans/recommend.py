@@ -37,7 +37,9 @@ from scorelens.operators.joins import join_small
 from scorelens.operators.lookup import first_match
 from scorelens.operators.nest import nest_by_group
 from scorelens.operators.topk import top_k_per_group
+from scorelens.functions.regions import region_full_name
 from scorelens.plans.catalogue import chart_catalogue
+from scorelens.plans.regions import most_played_region_per_player
 
 # A score passes when its achievement reaches 97.0000% ...
 PASS_ACHIEVEMENT = 970000
@@ -76,25 +78,29 @@ def chart_pass_stats(
     first: int | None = FIRST_BAND,
     last: int | None = LAST_BAND,
     pass_achievement: int = PASS_ACHIEVEMENT,
+    by: list[str] | None = None,
 ) -> DataFrame:
     """Per band and chart: score rows, passing rows and their ratio, for partly passed charts.
 
     Counts are of rows, repeated rows each time.  A null achievement or score
-    rating fails.  Returns ``band, target_rating, music_id, level,
-    total_player, passed_players, pass_rate``.
+    rating fails.  ``by`` names further player columns to count separately
+    (a region, say); they lead the result.  Returns ``band, target_rating,
+    music_id, level, total_player, passed_players, pass_rate``.
     """
+    by = list(by or [])
     scores = b50.where(F.col("music_id").isNotNull() & F.col("level").isNotNull()).select(
         "user_id", "music_id", "level", "achievement", "dx_rating"
     )
     rated = scores.join(
-        players.where(F.col("player_rating").isNotNull()).select("user_id", "player_rating"), "user_id"
+        players.where(F.col("player_rating").isNotNull()).select("user_id", "player_rating", *by), "user_id"
     )
     banded = assign_bands(rated, "player_rating", first, last)
     passes = (F.col("achievement") >= pass_achievement) & (F.col("dx_rating") >= F.col("target_rating"))
-    stats = banded.groupBy("band", *CHART_KEY).agg(
+    stats = banded.groupBy(*by, "band", *CHART_KEY).agg(
         F.count(F.lit(1)).alias("total_player"), F.count_if(passes).alias("passed_players")
     )
     return stats.where((F.col("passed_players") > 0) & (F.col("passed_players") < F.col("total_player"))).select(
+        *by,
         "band",
         band_target(band_ceiling(F.col("band"))).alias("target_rating"),
         *CHART_KEY,
@@ -114,14 +120,18 @@ def ranking_order(kind: str) -> list[Column]:
     raise ValueError(f"unknown ranking {kind!r}")
 
 
-def rank_charts(stats: DataFrame, listings: DataFrame, kind: str = POPULAR, k: int = LIST_LENGTH) -> DataFrame:
+def rank_charts(
+    stats: DataFrame, listings: DataFrame, kind: str = POPULAR, k: int = LIST_LENGTH, by: list[str] | None = None
+) -> DataFrame:
     """Pair chart statistics with every catalogue listing of the chart and keep the top ``k`` per band.
 
     Uncatalogued charts drop; a chart listed under two titles yields two rows.
     The pass rate is rounded half to even at two places before it ranks.
+    ``by`` names further grouping columns of ``stats``; each (by, band) group
+    gets its own list.
     """
     rows = join_small(stats, listings, CHART_KEY).withColumn("rate_rounded", rounded_percent(F.col("pass_rate")))
-    return top_k_per_group(rows, "band", ranking_order(kind), k).withColumn(
+    return top_k_per_group(rows, [*(by or []), "band"], ranking_order(kind), k).withColumn(
         "pass_rate_text", percent_text(F.col("rate_rounded"))
     )
 
@@ -647,3 +657,33 @@ def chart_reach_band(players: DataFrame, b50: DataFrame, share: float = REACH_SH
         F.col("_r.score_rows").alias("score_rows"),
         F.col("_r.passed_rows").alias("passed_rows"),
     )
+
+
+def recommend_by_region(
+    players: DataFrame, b50: DataFrame, musics: DataFrame, regions_df: DataFrame, kind: str = POPULAR, k: int = LIST_LENGTH
+) -> DataFrame:
+    """Per most-played region and band: the ranking computed from that region's players only.
+
+    Shows how a region's recommendations differ from the global list.  A
+    player belongs to the full region name of their most-played row (players
+    whose row has a null region id are left out; ids naming no region share
+    the unknown name).  All regions are one plan: the region travels with the
+    player's rating into the score join, the counts are grouped by (region,
+    band, chart) with map-side combining, and a per-(region, band) window keeps
+    the top ``k``, limited per task before its shuffle.  Returns ``region,
+    band, rank, music_id, level, music_title, difficulty, passed_players,
+    pass_rate``.
+    """
+    common = most_played_region_per_player(regions_df).where(F.col("region_id").isNotNull())
+    owners = common.select("user_id", region_full_name(F.col("region_id")).alias("region"))
+    located = players.join(owners, "user_id")
+    stats = chart_pass_stats(b50, located, by=["region"])
+    ranked = rank_charts(stats, chart_catalogue(musics), kind, k, by=["region"])
+    return ranked.select(
+        "region",
+        "band",
+        F.col("rank").cast("int").alias("rank"),
+        *LISTING_KEY,
+        "passed_players",
+        F.col("pass_rate_text").alias("pass_rate"),
+    )

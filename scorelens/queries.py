@@ -250,6 +250,12 @@ def chart_reach_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommend.chart_reach_band(t.players, t.b50)
 
 
+def recommend_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per most-played region and band, the popular list from that region's players only."""
+    t = Tables(spark, tables_dir)
+    return recommend.recommend_by_region(t.players, t.b50, t.musics, t.regions)
+
+
 def recommend_level_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per band, how the popular list splits over level labels."""
     t = Tables(spark, tables_dir)

@@ -25,6 +25,7 @@ CHECKED = [
     "level_label_pass_rates",
     "region_band_mix",
     "chart_reach_band",
+    "recommend_by_region",
 ]
 
 

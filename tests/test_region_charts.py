@@ -1,10 +1,15 @@
-"""Per-region popular charts on the hand-worked tables."""
+"""Per-region charts, bands and rankings."""
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 
-from scorelens.plans import regions
+import pytest
+from pyspark.sql import functions as F
+
+from scorelens.plans import recommend, regions
+from scorelens.queries import Tables
 from scorelens.schemas import B50, REGIONS
 from tests import fixtures
 
@@ -47,3 +52,19 @@ def test_region_band_mix_counts_overlapping_bands(spark):
         ("上海市", 12900): 2,
         ("上海市", 13000): 1,
     }
+
+
+def test_region_ranking_equals_global_ranking_of_its_players(spark, tables_root):
+    tables_dir = os.path.join(tables_root, "sf0.01")
+    if not os.path.isdir(tables_dir):
+        pytest.skip("sf0.01 missing")
+    t = Tables(spark, tables_dir)
+    by_region = recommend.recommend_by_region(t.players, t.b50, t.musics, t.regions)
+    region = by_region.groupBy("region").count().orderBy(F.desc("count"), "region").first()["region"]
+    owners = regions.most_played_region_per_player(t.regions).where(F.col("region_id").isNotNull())
+    named = owners.select("user_id", regions.region_full_name(F.col("region_id")).alias("region"))
+    members = named.where(F.col("region") == region).select("user_id")
+    alone = recommend.ranking_by_band(t.players.join(members, "user_id"), t.b50, t.musics)
+    got = sorted(tuple(r) for r in by_region.where(F.col("region") == region).drop("region").collect())
+    want = sorted(tuple(r) for r in alone.collect())
+    assert got and got == want
