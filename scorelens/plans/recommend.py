@@ -495,8 +495,15 @@ def chart_constant_outliers(
     peer_sum = F.sum(rate).over(group) - rate
     peer_sq = F.sum(rate * rate).over(group) - rate * rate
     with_peers = rated.select(
-        "band", *CHART_KEY, "difficulty", "score_rows", "passed_rows", "pass_rate",
-        peers.alias("peer_charts"), peer_sum.alias("_ps"), peer_sq.alias("_pq"),
+        "band",
+        *CHART_KEY,
+        "difficulty",
+        "score_rows",
+        "passed_rows",
+        "pass_rate",
+        peers.alias("peer_charts"),
+        peer_sum.alias("_ps"),
+        peer_sq.alias("_pq"),
     ).where(F.col("peer_charts") >= 2)
     mean = F.col("_ps") / F.col("peer_charts")
     var = F.greatest(F.col("_pq") / F.col("peer_charts") - mean * mean, F.lit(0.0))
