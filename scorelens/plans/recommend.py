@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from scorelens.functions.bands import FIRST_BAND, LAST_BAND, band_ceiling, band_floor, band_target
 from scorelens.functions.labels import level_color, level_name
+from scorelens.functions.regions import region_full_name
 from scorelens.functions.text import (
     DEFAULT_COVER_BASE,
     achievement_text,
@@ -37,7 +38,6 @@ from scorelens.operators.joins import join_small
 from scorelens.operators.lookup import first_match
 from scorelens.operators.nest import nest_by_group
 from scorelens.operators.topk import top_k_per_group
-from scorelens.functions.regions import region_full_name
 from scorelens.plans.catalogue import chart_catalogue
 from scorelens.plans.regions import most_played_region_per_player
 
@@ -411,20 +411,22 @@ def rating_lookup_text(rating_table: DataFrame) -> DataFrame:
     )
 
 
-def chart_band_counts(b50: DataFrame, players: DataFrame) -> DataFrame:
+def chart_band_counts(b50: DataFrame, players: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Per standard band and chart: every score row and the rows reaching the band target.
 
     Unlike :func:`chart_pass_stats` no chart is left out, so charts that all or
-    none of a band pass count too.  Returns ``band, music_id, level,
+    none of a band pass count too.  ``by`` names further player columns to
+    count separately; they lead the result.  Returns ``band, music_id, level,
     score_rows, passed_rows``.
     """
+    by = list(by or [])
     scores = b50.where(F.col("music_id").isNotNull() & F.col("level").isNotNull())
     rated = scores.join(
-        players.where(F.col("player_rating").isNotNull()).select("user_id", "player_rating"), "user_id"
+        players.where(F.col("player_rating").isNotNull()).select("user_id", "player_rating", *by), "user_id"
     )
     banded = assign_bands(rated, "player_rating")
     passes = (F.col("achievement") >= PASS_ACHIEVEMENT) & (F.col("dx_rating") >= F.col("target_rating"))
-    return banded.groupBy("band", *CHART_KEY).agg(
+    return banded.groupBy(*by, "band", *CHART_KEY).agg(
         F.count(F.lit(1)).alias("score_rows"), F.count_if(passes).alias("passed_rows")
     )
 
@@ -694,3 +696,54 @@ def recommend_by_region(
         "passed_players",
         F.col("pass_rate_text").alias("pass_rate"),
     )
+
+
+# Charts kept per region and band on a pass-gap list.
+REGION_GAP_LENGTH = 10
+
+
+def region_pass_gap(
+    players: DataFrame,
+    b50: DataFrame,
+    regions_df: DataFrame,
+    min_rows: int = OUTLIER_MIN_ROWS,
+    k: int = REGION_GAP_LENGTH,
+) -> DataFrame:
+    """Per region and band, the charts whose regional pass rate differs most from the band's overall rate.
+
+    Spots regional strengths and weaknesses.  A player belongs to the full
+    region name of their most-played row; the band's overall rate counts every
+    rated player, with or without a region.  Only charts with at least
+    ``min_rows`` regional score rows are compared.  One aggregate over the
+    scores, grouped by (region, band, chart) with a null region for players
+    without one, serves both rates: the overall counts are sums of the
+    regional rows, so the scores are read once.  Each (region, band) keeps its
+    ``k`` largest gaps by size, then ``music_id`` and ``level``.  Returns
+    ``region, band, rank, music_id, level, score_rows, pass_rate,
+    band_pass_rate, gap``.
+    """
+    common = most_played_region_per_player(regions_df).where(F.col("region_id").isNotNull())
+    owners = common.select("user_id", region_full_name(F.col("region_id")).alias("region"))
+    located = players.join(owners, "user_id", "left")
+    per_region = chart_band_counts(b50, located, by=["region"])
+    overall = per_region.groupBy("band", *CHART_KEY).agg(
+        (F.sum("passed_rows") / F.sum("score_rows")).alias("band_pass_rate")
+    )
+    regional = per_region.where(F.col("region").isNotNull() & (F.col("score_rows") >= min_rows)).withColumn(
+        "pass_rate", F.col("passed_rows") / F.col("score_rows")
+    )
+    rows = regional.join(overall, ["band", *CHART_KEY]).withColumn(
+        "gap", F.col("pass_rate") - F.col("band_pass_rate")
+    )
+    order = [F.desc(F.abs(F.col("gap"))), F.asc("music_id"), F.asc("level")]
+    ranked = top_k_per_group(rows, ["region", "band"], order, k)
+    return ranked.select(
+        "region",
+        "band",
+        F.col("rank").cast("int").alias("rank"),
+        *CHART_KEY,
+        "score_rows",
+        "pass_rate",
+        "band_pass_rate",
+        "gap",
+    )

@@ -256,6 +256,12 @@ def recommend_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommend.recommend_by_region(t.players, t.b50, t.musics, t.regions)
 
 
+def region_pass_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region and band, the charts whose regional pass rate differs most from the band's."""
+    t = Tables(spark, tables_dir)
+    return recommend.region_pass_gap(t.players, t.b50, t.regions)
+
+
 def recommend_level_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per band, how the popular list splits over level labels."""
     t = Tables(spark, tables_dir)

@@ -26,6 +26,7 @@ CHECKED = [
     "region_band_mix",
     "chart_reach_band",
     "recommend_by_region",
+    "region_pass_gap",
 ]
 
 
