@@ -716,8 +716,8 @@ def region_pass_gap(
     rated player, with or without a region.  Only charts with at least
     ``min_rows`` regional score rows are compared.  One aggregate over the
     scores, grouped by (region, band, chart) with a null region for players
-    without one, serves both rates: the overall counts are sums of the
-    regional rows, so the scores are read once.  Each (region, band) keeps its
+    without one, serves both rates: the overall rate sums the regional rows
+    of each (band, chart), so the scores are read and aggregated once.  Each (region, band) keeps its
     ``k`` largest gaps by size, then ``music_id`` and ``level``.  Returns
     ``region, band, rank, music_id, level, score_rows, pass_rate,
     band_pass_rate, gap``.
@@ -726,13 +726,14 @@ def region_pass_gap(
     owners = common.select("user_id", region_full_name(F.col("region_id")).alias("region"))
     located = players.join(owners, "user_id", "left")
     per_region = chart_band_counts(b50, located, by=["region"])
-    overall = per_region.groupBy("band", *CHART_KEY).agg(
-        (F.sum("passed_rows") / F.sum("score_rows")).alias("band_pass_rate")
-    )
-    regional = per_region.where(F.col("region").isNotNull() & (F.col("score_rows") >= min_rows)).withColumn(
-        "pass_rate", F.col("passed_rows") / F.col("score_rows")
-    )
-    rows = regional.join(overall, ["band", *CHART_KEY]).withColumn(
+    # The band's rate is a window over the regional rows of each (band, chart),
+    # at most one per region: the filter on region below cannot move under it,
+    # so both rates come from the same aggregate.
+    chart = Window.partitionBy("band", *CHART_KEY)
+    band_rate = F.sum("passed_rows").over(chart) / F.sum("score_rows").over(chart)
+    with_band = per_region.withColumn("band_pass_rate", band_rate)
+    regional = with_band.where(F.col("region").isNotNull() & (F.col("score_rows") >= min_rows))
+    rows = regional.withColumn("pass_rate", F.col("passed_rows") / F.col("score_rows")).withColumn(
         "gap", F.col("pass_rate") - F.col("band_pass_rate")
     )
     order = [F.desc(F.abs(F.col("gap"))), F.asc("music_id"), F.asc("level")]

@@ -85,3 +85,8 @@ def test_region_charts_limit_each_region_before_the_shuffle(spark, tables_dir):
 def test_progress_combines_scores_before_the_player_join(spark, tables_dir):
     text = queries.player_progress_targets(spark, tables_dir)._jdf.queryExecution().sparkPlan().toString()
     assert "partial_max(dx_rating" in text
+
+
+def test_region_gaps_aggregate_the_scores_once(spark, tables_dir):
+    text = queries.region_pass_gap(spark, tables_dir)._jdf.queryExecution().sparkPlan().toString()
+    assert text.count("b50.parquet") == 1
