@@ -335,20 +335,27 @@ def recommend_level_mix(players: DataFrame, b50: DataFrame, musics: DataFrame, k
 def recommend_lists_overlap(players: DataFrame, b50: DataFrame, musics: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Per band, the lengths of the popular and easiest lists and how many listings both hold.
 
-    Both lists come from one set of chart statistics; the overlap is one
-    grouping on the listing key (nulls group together), not a join.
+    Both lists rank the same rows (one per band and catalogue listing), so one
+    pass numbers every row in both orders with two windows over the same band
+    partitioning; a row is in a list when its number is at most ``k``.  The
+    scores are aggregated once, and each band's windows see at most its
+    catalogue charts.
     """
-    stats = chart_pass_stats(b50, players)
-    listings = chart_catalogue(musics)
-    popular = rank_charts(stats, listings, POPULAR, k).select("band", *LISTING_KEY, F.lit(1).alias("p"), F.lit(0).alias("e"))
-    easiest = rank_charts(stats, listings, EASIEST, k).select("band", *LISTING_KEY, F.lit(0).alias("p"), F.lit(1).alias("e"))
-    per_listing = popular.unionByName(easiest).groupBy("band", *LISTING_KEY).agg(
-        F.max("p").alias("p"), F.max("e").alias("e")
-    )
-    return per_listing.groupBy("band").agg(
-        F.sum("p").cast("bigint").alias("popular"),
-        F.sum("e").cast("bigint").alias("easiest"),
-        F.count_if((F.col("p") == 1) & (F.col("e") == 1)).alias("both"),
+    rows = join_small(chart_pass_stats(b50, players), chart_catalogue(musics), CHART_KEY).withColumn(
+        "rate_rounded", rounded_percent(F.col("pass_rate"))
+    )
+    band = Window.partitionBy("band")
+    ranked = rows.select(
+        "band",
+        F.row_number().over(band.orderBy(*ranking_order(POPULAR))).alias("rank_popular"),
+        F.row_number().over(band.orderBy(*ranking_order(EASIEST))).alias("rank_easiest"),
+    )
+    in_popular = F.col("rank_popular") <= k
+    in_easiest = F.col("rank_easiest") <= k
+    return ranked.where(in_popular | in_easiest).groupBy("band").agg(
+        F.count_if(in_popular).alias("popular"),
+        F.count_if(in_easiest).alias("easiest"),
+        F.count_if(in_popular & in_easiest).alias("both"),
     )
 
 

@@ -87,6 +87,7 @@ def test_progress_combines_scores_before_the_player_join(spark, tables_dir):
     assert "partial_max(dx_rating" in text
 
 
-def test_region_gaps_aggregate_the_scores_once(spark, tables_dir):
-    text = queries.region_pass_gap(spark, tables_dir)._jdf.queryExecution().sparkPlan().toString()
+@pytest.mark.parametrize("name", ["region_pass_gap", "recommend_lists_overlap"])
+def test_scores_are_aggregated_once(spark, tables_dir, name):
+    text = getattr(queries, name)(spark, tables_dir)._jdf.queryExecution().sparkPlan().toString()
     assert text.count("b50.parquet") == 1
