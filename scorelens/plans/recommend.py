@@ -755,3 +755,52 @@ def region_pass_gap(
         "band_pass_rate",
         "gap",
     )
+
+
+# Charts a player is pointed at next.
+NEXT_CHARTS = 10
+
+
+def next_charts_for_each_player(
+    players: DataFrame, b50: DataFrame, musics: DataFrame, n: int = NEXT_CHARTS, k: int = LIST_LENGTH
+) -> DataFrame:
+    """Per player, the first ``n`` entries of their band's easiest-first list they have not passed yet.
+
+    The band is the one the player's rating floors to and its list the one
+    :func:`recommend_for_each_player` gives for the easiest ordering.  A chart
+    is passed when one of the player's rows reaches 97% and the band target;
+    the player's best qualifying score rating per chart is aggregated before
+    meeting the player table, so a busy account combines on the map side.
+    Each player's rows are at most the ``k`` list entries, so the per-player
+    window is bounded.  Returns ``user_id, rank, list_rank, music_id, level,
+    music_title, difficulty``.
+    """
+    lists = ranking_by_band(players, b50, musics, EASIEST, k, first=None, last=None).select(
+        "band", F.col("rank").alias("list_rank"), *LISTING_KEY
+    )
+    owners = players.where(F.col("player_rating").isNotNull()).select(
+        "user_id", band_floor(F.col("player_rating")).alias("band")
+    )
+    best = (
+        b50.where(
+            (F.col("achievement") >= PASS_ACHIEVEMENT)
+            & F.col("dx_rating").isNotNull()
+            & F.col("music_id").isNotNull()
+            & F.col("level").isNotNull()
+        )
+        .groupBy("user_id", *CHART_KEY)
+        .agg(F.max("dx_rating").alias("_best"))
+    )
+    passed = (
+        best.join(owners, "user_id")
+        .where(F.col("_best") >= band_target(band_ceiling(F.col("band"))))
+        .select("user_id", *CHART_KEY)
+    )
+    entries = join_small(owners, lists, "band").join(passed, ["user_id", *CHART_KEY], "left_anti")
+    ranked = top_k_per_group(entries, "user_id", [F.asc("list_rank")], n)
+    return ranked.select(
+        "user_id",
+        F.col("rank").cast("int").alias("rank"),
+        F.col("list_rank").cast("int").alias("list_rank"),
+        *LISTING_KEY,
+    )

@@ -214,6 +214,12 @@ def recommend_easiest_for_each_player(spark: SparkSession, tables_dir: str) -> D
     return recommend.recommend_for_each_player(t.players, t.b50, t.musics, kind=recommend.EASIEST)
 
 
+def next_charts_for_each_player(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per player, the first ten charts of their band's easiest-first list they have not passed."""
+    t = Tables(spark, tables_dir)
+    return recommend.next_charts_for_each_player(t.players, t.b50, t.musics)
+
+
 def pass_rate_by_constant(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per band and chart constant, score rows and rows reaching the band target."""
     t = Tables(spark, tables_dir)

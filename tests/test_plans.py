@@ -27,6 +27,7 @@ CHECKED = [
     "chart_reach_band",
     "recommend_by_region",
     "region_pass_gap",
+    "next_charts_for_each_player",
 ]
 
 
