@@ -10,9 +10,15 @@ from scorelens.llm.common import written
 from scorelens.llm.decontaminate import drop_contaminated
 from scorelens.llm.exact_dedup import drop_copies
 from scorelens.llm.packing import pack_documents
+from scorelens.llm.quality import drop_rejected
 from scorelens.llm.simhash import drop_near_duplicates
 
 
+def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop junk and abuse, by a scorer trained on heuristics and people's ratings."""
+    return drop_rejected(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+
+
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of all documents that differ in white space only."""
     return drop_copies(docs)
@@ -34,6 +40,7 @@ def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
+    ("quality classifier", quality),
     ("exact dedup", exact_dedup),
     ("near dedup", near_dedup),
     ("benchmark decontamination", decontamination),

@@ -14,6 +14,9 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: What lies between such words.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+#: Setting by which Spark deletes a query's shuffle files when the query ends.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """A new folder name under `spark.checkpoint.dir`, which driver and executors all reach.
@@ -32,11 +35,17 @@ def shared_folder(spark: SparkSession) -> str:
 def written(df: DataFrame) -> DataFrame:
     """The same rows, read back from a Parquet table in the shared folder.
 
-    Later jobs start from the table, so a lost executor costs a re-read and not a recomputation.
+    Later jobs start from the table, so a lost executor costs a re-read and not a recomputation. The
+    shuffle files behind it are deleted as soon as it is written.
     """
-    folder = shared_folder(df.sparkSession)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    spark, folder = df.sparkSession, shared_folder(df.sparkSession)
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def lower_ascii(text: Column) -> Column:

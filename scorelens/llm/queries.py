@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorelens.llm import decontaminate, exact_dedup, packing, simhash, tokens
+from scorelens.llm import decontaminate, exact_dedup, licenses, packing, quality, repeats, simhash, tokens
+from scorelens.llm.personal_data import personal_data_report
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,3 +42,23 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document consists of ten-word passages of benchmark items."""
     return decontaminate.contamination_report(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are junk or abuse, by a scorer trained on heuristics and ratings."""
+    return quality.score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that each document names, misspelt notices included."""
+    return licenses.license_report(_table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in each document."""
+    return personal_data_report(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats 50 bytes or more of an earlier one, and what stays without it."""
+    return repeats.repeats_report(_table(spark, folder, "documents"))
