@@ -124,7 +124,9 @@ def cut_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     digit = first_digits(docs, length)
     shared = written(digit.groupBy("digit").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("digit"))
     by_doc = written(digit.join(shared, "digit").select("doc_id", "digit"))
-    opened = docs.select("doc_id", "text").join(by_doc.groupBy("doc_id").agg(F.collect_list("digit").alias("digits")), "doc_id")
+    opened = written(
+        docs.select("doc_id", "text").join(by_doc.groupBy("doc_id").agg(F.collect_list("digit").alias("digits")), "doc_id")
+    )
     spans = written(repeated_spans(open_pieces(opened, length), length))
     merged = spans.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("found"))
 
