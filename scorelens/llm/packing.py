@@ -84,7 +84,7 @@ def pack_documents(
         for rows in batches:
             doc_ids = iter(rows["doc_id"].to_pylist())
             for texts in in_batches(t.as_py() or "" for t in rows["text"]):
-                cut = [t.split(" ") for t in texts]
+                cut = [t.replace("\n", " ").split(" ") for t in texts]
                 known.learn(set().union(*cut))
                 pieces = []
                 for words in cut:

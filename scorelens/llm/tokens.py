@@ -39,7 +39,8 @@ def byte_alphabet() -> dict[int, int]:
 class PieceMemory(dict):
     """Token ids of pieces of text under one tokenizer, remembered, as most pieces of a corpus recur.
 
-    `value` turns a piece's list of ids into what is kept; values of adjoining pieces add up. A plain
+    `value` turns a piece's list of ids into what is kept; values of adjoining pieces add up. `lower` says
+    that the tokenizer ignores case, so that spellings of a word are encoded once. A plain
     Latin word goes straight to the tokenizer's model, and a comma or full stop after one is looked up
     by itself, as tokenizers part words and marks anyway; all else takes the whole pipeline. Memory is
     bounded: beyond `limit` bytes, by a rough count, all is forgotten and learned anew.
@@ -47,7 +48,7 @@ class PieceMemory(dict):
 
     ALPHABET = byte_alphabet()
 
-    def __init__(self, definition: str, value: Callable[[list[int]], object], lower: bool, limit: int = 150_000_000):
+    def __init__(self, definition: str, value: Callable[[list[int]], object], lower: bool, limit: int = 250_000_000):
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks are the parallel part
         self.tokenizer = Tokenizer.from_str(definition)
@@ -60,7 +61,6 @@ class PieceMemory(dict):
         return word.isalpha() and max(word) < "\u0100"
 
     def _word(self, piece: str) -> object:
-        piece = piece.lower() if self.lower else piece
         spelled = piece.encode().decode("latin-1").translate(self.ALPHABET)
         return self.value([t.id for t in self.model.tokenize(spelled)])
 
@@ -72,9 +72,10 @@ class PieceMemory(dict):
         new = pieces - self.keys()
         marked = {p for p in new if p[-1:] in (",", ".") and self._is_word(p[:-1])}
         new = (new - marked) | ({p[:-1] for p in marked} - self.keys()) | ({",", "."} - self.keys())
-        words = {p for p in new if self._is_word(p)}
-        self.update((p, self._word(p)) for p in words)
-        for batch in in_batches(new - words):
+        words = {p: p.lower() if self.lower else p for p in new if self._is_word(p)}
+        self.update([(p, self._word(p)) for p in set(words.values()) - self.keys()])
+        self.update([(p, self[low]) for p, low in words.items()])
+        for batch in in_batches(new - words.keys()):
             encoded = self.tokenizer.encode_batch(batch, add_special_tokens=False)
             self.update((p, self.value(e.ids)) for p, e in zip(batch, encoded, strict=True))
         self.update((p, self[p[:-1]] + self[p[-1]]) for p in marked)
