@@ -25,7 +25,6 @@ from scorelens.functions.text import (
     cover_url,
     difficulty_category,
     difficulty_text,
-    parse_percent,
     percent_text,
     rounded_percent,
     search_hint,
@@ -46,7 +45,6 @@ __all__ = [
     "difficulty_text",
     "level_color",
     "level_name",
-    "parse_percent",
     "percent_text",
     "region_full_name",
     "region_is_known",

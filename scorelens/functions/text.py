@@ -15,9 +15,13 @@ COVER_ID_MODULUS = 10000
 PLUS_FROM_TENTHS = 6
 
 
-def rounded_percent(ratio: Column, places: int = 2) -> Column:
-    """``ratio * 100`` rounded half to even at ``places`` decimals."""
-    return F.bround(ratio * F.lit(100.0), places)
+def rounded_percent(part: Column, whole: Column, places: int = 2) -> Column:
+    """``100 * part / whole`` rounded half to even at ``places`` decimals.
+
+    The counts are multiplied before they are divided: dividing first would
+    round twice and miss exact ties such as 23 of 160.
+    """
+    return F.bround(F.lit(100.0) * part / whole, places)
 
 
 def percent_text(rounded: Column) -> Column:
@@ -25,11 +29,6 @@ def percent_text(rounded: Column) -> Column:
     return F.concat(rounded.cast("string"), F.lit("%"))
 
 
-def parse_percent(text: Column) -> Column:
-    """Inverse of :func:`percent_text`: ``"66.67%"`` gives 66.67."""
-    return F.regexp_replace(text, "%$", "").cast("double")
-
-
 def achievement_text(achievement: Column) -> Column:
     """Achievement (percent times 10000) as text: 1005000 gives ``100.5000%``."""
     digits = achievement.cast("string")

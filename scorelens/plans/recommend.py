@@ -130,7 +130,7 @@ def rank_charts(
     ``by`` names further grouping columns of ``stats``; each (by, band) group
     gets its own list.
     """
-    rows = join_small(stats, listings, CHART_KEY).withColumn("rate_rounded", rounded_percent(F.col("pass_rate")))
+    rows = join_small(stats, listings, CHART_KEY).withColumn("rate_rounded", rounded_percent(F.col("passed_players"), F.col("total_player")))
     return top_k_per_group(rows, [*(by or []), "band"], ranking_order(kind), k).withColumn(
         "pass_rate_text", percent_text(F.col("rate_rounded"))
     )
@@ -311,15 +311,15 @@ def recommend_for_each_player(
 ) -> DataFrame:
     """Each player's list (popular or easiest): the list of the band the player's own rating floors to.
 
-    Lists are computed once per occupied band (at most ``k`` rows each) and
-    joined to the player table; the planner broadcasts them while small.
+    Lists are computed once per occupied band and hold at most ``k`` rows each,
+    so they are broadcast and players are never shuffled by band.
     """
     ranked = ranking_by_band(players, b50, musics, kind, k, first=None, last=None)
     lists = ranked.select("band", "rank", "music_id", "level", "music_title", "passed_players")
     owners = players.where(F.col("player_rating").isNotNull()).select(
         "user_id", band_floor(F.col("player_rating")).alias("band")
     )
-    return join_small(owners, lists, "band").select(
+    return owners.join(F.broadcast(lists), "band").select(
         "user_id", "rank", "music_id", "level", "music_title", "passed_players"
     )
 
@@ -342,7 +342,7 @@ def recommend_lists_overlap(players: DataFrame, b50: DataFrame, musics: DataFram
     catalogue charts.
     """
     rows = join_small(chart_pass_stats(b50, players), chart_catalogue(musics), CHART_KEY).withColumn(
-        "rate_rounded", rounded_percent(F.col("pass_rate"))
+        "rate_rounded", rounded_percent(F.col("passed_players"), F.col("total_player"))
     )
     band = Window.partitionBy("band")
     ranked = rows.select(
@@ -460,9 +460,7 @@ def pass_rate_by_constant(players: DataFrame, b50: DataFrame, musics: DataFrame)
     return per_constant.withColumn("pass_rate", F.col("passed_rows") / F.col("score_rows"))
 
 
-# A chart needs this many score rows in a band before its pass rate is compared.
-OUTLIER_MIN_ROWS = 10
-# Charts at least this many peer standard deviations from their peers are flagged.
+# Charts at least this many standard deviations from their peers are flagged.
 OUTLIER_Z = 2.0
 # Peer deviations below this count as peers that agree: rates lie in [0, 1], and
 # the sum-of-squares form leaves up to about 1e-8 of rounding in a zero deviation.
@@ -473,19 +471,19 @@ def chart_constant_outliers(
     players: DataFrame,
     b50: DataFrame,
     musics: DataFrame,
-    min_rows: int = OUTLIER_MIN_ROWS,
     threshold: float = OUTLIER_Z,
 ) -> DataFrame:
     """Charts whose pass rate in a band sits far from that of other charts with the same constant.
 
     A chart much easier or harder than its constant says makes recommendations
     by constant misleading, so these are the constants to review.  Per standard
-    band and chart every score row counts (charts all or none pass included);
-    charts with fewer than ``min_rows`` rows in the band are too noisy and are
-    left out.  Each chart is compared with its peers, the other charts of the
+    band and chart every score row counts (charts all or none pass included).
+    Each chart is compared with its peers, the other charts of the
     same band and constant: leaving the chart out keeps an outlier from
-    widening its own yardstick.  Peer mean and population deviation follow from
-    the group's count, sum and sum of squares of rates, one unordered window
+    widening its own yardstick.  Peers weigh by their score rows, and the
+    yardstick adds the binomial variance of the chart's own rate, so charts with
+    few rows are compared too but rarely stand out.  Peer mean and deviation
+    follow from sums over the group, one unordered window
     over rows already aggregated per chart (bounded by bands times catalogue
     charts).  A chart key listed with two constants is compared under each.
 
@@ -494,15 +492,16 @@ def chart_constant_outliers(
     difficulty, score_rows, passed_rows, pass_rate, peer_charts,
     peer_mean_rate, peer_std_rate, z_score``.
     """
-    per_chart = chart_band_counts(b50, players).where(F.col("score_rows") >= min_rows)
+    per_chart = chart_band_counts(b50, players)
     rated = join_small(per_chart, chart_constants(musics), CHART_KEY).withColumn(
         "pass_rate", F.col("passed_rows") / F.col("score_rows")
     )
     group = Window.partitionBy("band", "difficulty")
     rate = F.col("pass_rate")
     peers = F.count(F.lit(1)).over(group) - F.lit(1)
-    peer_sum = F.sum(rate).over(group) - rate
-    peer_sq = F.sum(rate * rate).over(group) - rate * rate
+    peer_rows = F.sum("score_rows").over(group) - F.col("score_rows")
+    peer_sum = F.sum("passed_rows").over(group) - F.col("passed_rows")
+    peer_sq = F.sum(rate * F.col("passed_rows")).over(group) - rate * F.col("passed_rows")
     with_peers = rated.select(
         "band",
         *CHART_KEY,
@@ -511,14 +510,20 @@ def chart_constant_outliers(
         "passed_rows",
         "pass_rate",
         peers.alias("peer_charts"),
+        peer_rows.alias("_pn"),
         peer_sum.alias("_ps"),
         peer_sq.alias("_pq"),
     ).where(F.col("peer_charts") >= 2)
-    mean = F.col("_ps") / F.col("peer_charts")
-    var = F.greatest(F.col("_pq") / F.col("peer_charts") - mean * mean, F.lit(0.0))
+    mean = F.col("_ps") / F.col("_pn")
+    var = F.greatest(F.col("_pq") / F.col("_pn") - mean * mean, F.lit(0.0))
     scored = with_peers.withColumn("peer_mean_rate", mean).withColumn("peer_std_rate", F.sqrt(var))
     scored = scored.where(F.col("peer_std_rate") > MIN_PEER_STD).withColumn(
-        "z_score", (rate - F.col("peer_mean_rate")) / F.col("peer_std_rate")
+        "z_score",
+        (rate - F.col("peer_mean_rate"))
+        / F.sqrt(
+            F.col("peer_std_rate") * F.col("peer_std_rate")
+            + F.col("peer_mean_rate") * (1 - F.col("peer_mean_rate")) / F.col("score_rows")
+        ),
     )
     return scored.where(F.abs(F.col("z_score")) >= threshold).select(
         "band",
@@ -567,11 +572,12 @@ def player_progress_targets(
     )
     passed = best.join(owners, "user_id").where(F.col("_best") >= band_target(band_ceiling(F.col("band"))))
     hits = (
-        join_small(passed.select("user_id", "band", *CHART_KEY), list_keys, ["band", *CHART_KEY])
+        passed.select("user_id", "band", *CHART_KEY)
+        .join(F.broadcast(list_keys), ["band", *CHART_KEY])
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("passed_charts"))
     )
-    rows = join_small(owners, list_sizes, "band", "left").join(hits, "user_id", "left")
+    rows = owners.join(F.broadcast(list_sizes), "band", "left").join(hits, "user_id", "left")
     list_charts = F.coalesce(F.col("list_charts"), F.lit(0)).cast("bigint")
     passed_charts = F.coalesce(F.col("passed_charts"), F.lit(0)).cast("bigint")
     return rows.select(
@@ -705,27 +711,23 @@ def recommend_by_region(
     )
 
 
-# Charts kept per region and band on a pass-gap list.
-REGION_GAP_LENGTH = 10
-
-
 def region_pass_gap(
     players: DataFrame,
     b50: DataFrame,
     regions_df: DataFrame,
-    min_rows: int = OUTLIER_MIN_ROWS,
-    k: int = REGION_GAP_LENGTH,
+    k: int | None = None,
 ) -> DataFrame:
     """Per region and band, the charts whose regional pass rate differs most from the band's overall rate.
 
     Spots regional strengths and weaknesses.  A player belongs to the full
     region name of their most-played row; the band's overall rate counts every
-    rated player, with or without a region.  Only charts with at least
-    ``min_rows`` regional score rows are compared.  One aggregate over the
+    rated player, with or without a region.  One aggregate over the
     scores, grouped by (region, band, chart) with a null region for players
     without one, serves both rates: the overall rate sums the regional rows
-    of each (band, chart), so the scores are read and aggregated once.  Each (region, band) keeps its
-    ``k`` largest gaps by size, then ``music_id`` and ``level``.  Returns
+    of each (band, chart), so the scores are read and aggregated once.  Gaps are
+    ranked by their square over the variance that chance gives a rate of so
+    many rows, so charts with few rows rank low; then by ``music_id`` and
+    ``level``.  With ``k``, each (region, band) keeps its first ``k``.  Returns
     ``region, band, rank, music_id, level, score_rows, pass_rate,
     band_pass_rate, gap``.
     """
@@ -739,11 +741,13 @@ def region_pass_gap(
     chart = Window.partitionBy("band", *CHART_KEY)
     band_rate = F.sum("passed_rows").over(chart) / F.sum("score_rows").over(chart)
     with_band = per_region.withColumn("band_pass_rate", band_rate)
-    regional = with_band.where(F.col("region").isNotNull() & (F.col("score_rows") >= min_rows))
+    regional = with_band.where(F.col("region").isNotNull())
     rows = regional.withColumn("pass_rate", F.col("passed_rows") / F.col("score_rows")).withColumn(
         "gap", F.col("pass_rate") - F.col("band_pass_rate")
     )
-    order = [F.desc(F.abs(F.col("gap"))), F.asc("music_id"), F.asc("level")]
+    gap, base = F.col("gap"), F.col("band_pass_rate")
+    surprise = F.when(gap == 0, 0.0).otherwise(gap * gap * F.col("score_rows") / (base * (1 - base)))
+    order = [F.desc(surprise), F.asc("music_id"), F.asc("level")]
     ranked = top_k_per_group(rows, ["region", "band"], order, k)
     return ranked.select(
         "region",
@@ -757,22 +761,19 @@ def region_pass_gap(
     )
 
 
-# Charts a player is pointed at next.
-NEXT_CHARTS = 10
-
-
 def next_charts_for_each_player(
-    players: DataFrame, b50: DataFrame, musics: DataFrame, n: int = NEXT_CHARTS, k: int = LIST_LENGTH
+    players: DataFrame, b50: DataFrame, musics: DataFrame, n: int | None = None, k: int = LIST_LENGTH
 ) -> DataFrame:
-    """Per player, the first ``n`` entries of their band's easiest-first list they have not passed yet.
+    """Per player, the entries of their band's easiest-first list they have not passed yet.
 
     The band is the one the player's rating floors to and its list the one
     :func:`recommend_for_each_player` gives for the easiest ordering.  A chart
     is passed when one of the player's rows reaches 97% and the band target;
     the player's best qualifying score rating per chart is aggregated before
     meeting the player table, so a busy account combines on the map side.
-    Each player's rows are at most the ``k`` list entries, so the per-player
-    window is bounded.  Returns ``user_id, rank, list_rank, music_id, level,
+    A player's passed charts become one array, joined once; the band's list,
+    at most ``k`` entries, is broadcast as an array and filtered by it.  With
+    ``n``, only a player's first ``n`` open entries stay.  Returns ``user_id, rank, list_rank, music_id, level,
     music_title, difficulty``.
     """
     lists = ranking_by_band(players, b50, musics, EASIEST, k, first=None, last=None).select(
@@ -794,13 +795,45 @@ def next_charts_for_each_player(
     passed = (
         best.join(owners, "user_id")
         .where(F.col("_best") >= band_target(band_ceiling(F.col("band"))))
-        .select("user_id", *CHART_KEY)
+        .groupBy("user_id")
+        .agg(F.collect_set(F.struct(*CHART_KEY)).alias("passed"))
     )
-    entries = join_small(owners, lists, "band").join(passed, ["user_id", *CHART_KEY], "left_anti")
-    ranked = top_k_per_group(entries, "user_id", [F.asc("list_rank")], n)
-    return ranked.select(
+    entries = lists.groupBy("band").agg(
+        F.array_sort(F.collect_list(F.struct("list_rank", *LISTING_KEY))).alias("entries")
+    )
+    rows = owners.join(F.broadcast(entries), "band").join(passed, "user_id", "left")
+    missing = F.filter(
+        "entries",
+        lambda e: ~F.coalesce(
+            F.exists("passed", lambda p: (p["music_id"] == e["music_id"]) & (p["level"] == e["level"])), F.lit(False)
+        ),
+    )
+    kept = missing if n is None else F.slice(missing, 1, n)
+    return rows.select("user_id", F.posexplode(kept).alias("at", "e")).select(
         "user_id",
-        F.col("rank").cast("int").alias("rank"),
-        F.col("list_rank").cast("int").alias("list_rank"),
-        *LISTING_KEY,
+        (F.col("at") + 1).alias("rank"),
+        F.col("e.list_rank").cast("int").alias("list_rank"),
+        *[F.col(f"e.{c}").alias(c) for c in LISTING_KEY],
+    )
+
+
+def chart_pass_streaks(players: DataFrame, b50: DataFrame) -> DataFrame:
+    """Per standard band and chart, the pass rate and how it changed since the chart's next lower band.
+
+    Finds charts that suddenly become passable.  Every chart with scores in a
+    band counts, also if all or none pass; ``prev_band`` is the nearest lower
+    band with scores of the chart, null (as is ``change``) in its lowest one.
+    The window sees one row per band, at most 155 per chart.
+    """
+    rate = F.col("passed_rows") / F.col("score_rows")
+    rows = chart_band_counts(b50, players).withColumn("pass_rate", rate)
+    bands = Window.partitionBy(*CHART_KEY).orderBy("band")
+    return rows.select(
+        "band",
+        *CHART_KEY,
+        F.col("score_rows").alias("total_player"),
+        F.col("passed_rows").alias("passed_players"),
+        "pass_rate",
+        F.lag("band").over(bands).alias("prev_band"),
+        (F.col("pass_rate") - F.lag("pass_rate").over(bands)).alias("change"),
     )

@@ -30,8 +30,6 @@ COMMON_ORDER = [("play_count", True, True), ("region_id", False, True), ("create
 FIRST_ORDER = [("created", False, True), ("region_id", False, True), ("play_count", True, True)]
 # Players kept per region on a leaderboard.
 LEADERBOARD_LENGTH = 10
-# Charts kept per region on its popular-chart list.
-REGION_CHARTS_LENGTH = 20
 # HyperLogLog sketches with 2^14 buckets: about 0.8% relative standard error
 # and exact coupon lists for small groups, 16 KB per group at most.
 HLL_LG_K = 14
@@ -231,8 +229,8 @@ def first_plays_by_month(regions: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("players"))
 
 
-def region_chart_popularity(regions: DataFrame, b50: DataFrame, k: int = REGION_CHARTS_LENGTH) -> DataFrame:
-    """Per full region name, the ``k`` charts held by most of the region's players among their best scores.
+def region_chart_popularity(regions: DataFrame, b50: DataFrame, k: int | None = None) -> DataFrame:
+    """Per full region name, its players' charts, those held by most players among their best scores first.
 
     A player belongs to the region of their most-played row (players whose
     row has a null region id are left out; ids naming no region share the
@@ -241,9 +239,9 @@ def region_chart_popularity(regions: DataFrame, b50: DataFrame, k: int = REGION_
 
     The distinct (player, chart) pairs combine on the map side, so a busy
     account is reduced to at most one row per chart before any shuffle; the
-    counts per (region, chart) aggregate partially, and the per-region top
-    ``k`` is a ``row_number`` window that Spark limits per task before its
-    shuffle, so a region holding most players never lands whole in one task.
+    counts per (region, chart) aggregate partially, so the ranking window sees
+    at most the catalogue's charts per region.  With ``k``, only the first
+    ``k`` charts of each region stay.
     Returns ``region, rank, music_id, level, players``.
     """
     common = most_played_region_per_player(regions).where(F.col("region_id").isNotNull())

@@ -18,7 +18,7 @@ stats AS (
 ),
 listed AS (
     SELECT st.*, l.music_title, l.difficulty,
-           round_even(st.passed_players / st.total_player * 100, 2) AS r
+           round_even(100.0::DOUBLE * st.passed_players / st.total_player, 2) AS r
     FROM stats st JOIN (SELECT DISTINCT id AS music_id, name AS music_title, level, difficulty FROM musics) l
         ON st.music_id = l.music_id AND st.level = l.level
 )

@@ -19,7 +19,7 @@ stats AS (
 ),
 listed AS (
     SELECT st.*, l.music_title, l.difficulty,
-           round_even(st.passed_players / st.total_player * 100, 2) AS r
+           round_even(100.0::DOUBLE * st.passed_players / st.total_player, 2) AS r
     FROM stats st JOIN (SELECT DISTINCT id AS music_id, name AS music_title, level, difficulty FROM musics) l
         ON st.music_id = l.music_id AND st.level = l.level
 ),
@@ -45,5 +45,4 @@ entries AS (
       AND NOT EXISTS (SELECT 1 FROM passed s WHERE s.user_id = o.user_id AND s.music_id = k.music_id AND s.level = k.level)
 )
 SELECT user_id, CAST(rank AS INTEGER) AS rank, CAST(list_rank AS INTEGER) AS list_rank, music_id, level, music_title, difficulty
-FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY list_rank) AS rank FROM entries)
-WHERE rank <= 10
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY list_rank) AS rank FROM entries)
\ No newline at end of file

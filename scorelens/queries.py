@@ -226,6 +226,12 @@ def pass_rate_by_constant(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommend.pass_rate_by_constant(t.players, t.b50, t.musics)
 
 
+def chart_pass_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per band and chart, the change of its pass rate since the next lower band, to find sudden steps."""
+    t = Tables(spark, tables_dir)
+    return recommend.chart_pass_streaks(t.players, t.b50)
+
+
 def chart_constant_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Charts whose band pass rate sits far from other charts of the same constant."""
     t = Tables(spark, tables_dir)
@@ -396,10 +402,10 @@ def region_top_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regions.region_top_players(t.regions, t.players)
 
 
-def region_chart_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+def region_chart_popularity(spark: SparkSession, tables_dir: str, k: int | None = None) -> DataFrame:
     """Per most-played region, the charts most of its players hold among their best scores."""
     t = Tables(spark, tables_dir)
-    return regions.region_chart_popularity(t.regions, t.b50)
+    return regions.region_chart_popularity(t.regions, t.b50, k)
 
 
 def region_band_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import functions as F
 
@@ -33,9 +34,11 @@ def test_bands_overlap_with_shared_target(spark):
 
 
 def test_percent_text_rounds_half_to_even(spark):
-    df = spark.createDataFrame([(1, 2), (1, 32), (99999, 100000), (2, 3)], "p bigint, n bigint")
-    got = [r[0] for r in df.select(percent_text(rounded_percent(F.col("p") / F.col("n")))).collect()]
-    assert got == ["50.0%", "3.12%", "100.0%", "66.67%"]
+    counts = [(1, 2), (1, 32), (99999, 100000), (2, 3), (23, 160), (11, 4000), (7, 20000)]
+    df = spark.createDataFrame(counts, "p bigint, n bigint")
+    got = [r[0] for r in df.select(percent_text(rounded_percent(F.col("p"), F.col("n")))).collect()]
+    exact = [round(Fraction(100 * p, n), 2) for p, n in counts]
+    assert got == [f"{float(x)}%" for x in exact]
 
 
 def test_achievement_text(spark):

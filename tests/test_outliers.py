@@ -13,7 +13,6 @@ from scorelens.plans import recommend
 from tests import fixtures
 
 Z = recommend.OUTLIER_Z
-MIN_ROWS = recommend.OUTLIER_MIN_ROWS
 
 
 def brute_outliers(players: pd.DataFrame, b50: pd.DataFrame, musics: pd.DataFrame) -> dict:
@@ -38,20 +37,21 @@ def brute_outliers(players: pd.DataFrame, b50: pd.DataFrame, musics: pd.DataFram
             .agg(score_rows=("p", "size"), passed_rows=("p", "sum"))
             .reset_index()
         )
-        per_chart = per_chart[per_chart.score_rows >= MIN_ROWS].merge(constants, on=["music_id", "level"])
+        per_chart = per_chart.merge(constants, on=["music_id", "level"])
         per_chart["rate"] = per_chart.passed_rows / per_chart.score_rows
         for _, group in per_chart.groupby("difficulty"):
-            rates = group.rate.to_numpy()
+            rates, rows = group.rate.to_numpy(), group.score_rows.to_numpy()
             for i, row in enumerate(group.itertuples()):
-                others = np.delete(rates, i)
+                others, weights = np.delete(rates, i), np.delete(rows, i)
                 if len(others) < 2:
                     continue
-                std = others.std()
+                mean = np.average(others, weights=weights)
+                std = np.sqrt(np.average((others - mean) ** 2, weights=weights))
                 if std <= recommend.MIN_PEER_STD:
                     continue
-                z = (row.rate - others.mean()) / std
+                z = (row.rate - mean) / np.sqrt(std**2 + mean * (1 - mean) / row.score_rows)
                 key = (lo, int(row.music_id), int(row.level), row.difficulty)
-                out[key] = (int(row.score_rows), int(row.passed_rows), len(others), others.mean(), std, z)
+                out[key] = (int(row.score_rows), int(row.passed_rows), len(others), mean, std, z)
     return out
 
 
@@ -109,8 +109,8 @@ def built_tables(spark):
     # Odd rows: a null achievement, a null score rating, a null chart, a repeat and an unrated player.
     rows += [(1, 100, 3, None, 270), (2, 101, 3, 1000000, None), (3, None, 3, 1000000, 270)]
     rows += [rows[0], (99, 100, 3, 1000000, 270)]
-    # Song 105 has too few rows to be compared.
-    rows = [r for r in rows if not (r[1] == 105 and r[0] > 5)]
+    # Song 105 has three rows only, which all fail: it is compared, but that may be chance.
+    rows = [r for r in rows if r[1] != 105] + [(u, 105, 3, 900000, 270) for u in range(1, 4)]
     return (
         spark.createDataFrame(players, fixtures.PLAYERS),
         spark.createDataFrame(rows, fixtures.B50),

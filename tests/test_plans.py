@@ -28,6 +28,7 @@ CHECKED = [
     "recommend_by_region",
     "region_pass_gap",
     "next_charts_for_each_player",
+    "chart_pass_streaks",
 ]
 
 
@@ -79,7 +80,7 @@ def test_band_sweep_pushes_its_range_into_the_player_scan(spark, tables_dir):
 
 
 def test_region_charts_limit_each_region_before_the_shuffle(spark, tables_dir):
-    df = queries.region_chart_popularity(spark, tables_dir)
+    df = queries.region_chart_popularity(spark, tables_dir, k=5)
     assert "WindowGroupLimit" in df._jdf.queryExecution().sparkPlan().toString()
 
 
@@ -92,3 +93,14 @@ def test_progress_combines_scores_before_the_player_join(spark, tables_dir):
 def test_scores_are_aggregated_once(spark, tables_dir, name):
     text = getattr(queries, name)(spark, tables_dir)._jdf.queryExecution().sparkPlan().toString()
     assert text.count("b50.parquet") == 1
+
+
+@pytest.mark.parametrize("name", ["recommend_for_each_player", "player_progress_targets", "next_charts_for_each_player"])
+def test_lists_are_broadcast_to_players(spark, tables_dir, name):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = getattr(queries, name)(spark, tables_dir)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin [band" in text
