@@ -98,9 +98,10 @@ def cut_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> D
 
     Texts without a hit, null ones too, stay as they are.
     """
-    spans = find_contamination(docs, benchmark, size).where(F.size("spans") > 0).select("doc_id", "spans")
+    name = "_".join(["spans", *docs.columns])  # unlike any column of the documents
+    spans = find_contamination(docs, benchmark, size).where(F.size("spans") > 0).select("doc_id", F.col("spans").alias(name))
     any_case = WORD.replace(r"\x3A-\x60", r"\x3A-\x40\x5B-\x60")
     pieces = F.regexp_extract_all("text", F.lit(f"{any_case}(?:{BETWEEN_WORDS.replace(r'\x3A-\x60', r'\x3A-\x40\x5B-\x60')})?"), F.lit(0))
-    rest = F.filter(pieces, lambda _, i: ~F.exists("spans", lambda s: (s["start"] <= i) & (i < s["end"])))
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.array_join(rest, ""))
+    rest = F.filter(pieces, lambda _, i: ~F.exists(name, lambda s: (s["start"] <= i) & (i < s["end"])))
+    text = F.when(F.col(name).isNull(), F.col("text")).otherwise(F.array_join(rest, ""))
     return docs.join(spans, "doc_id", "left").withColumn("text", text).select(*docs.columns)

@@ -73,7 +73,7 @@ def linear_model(rows: list[np.ndarray], reject: np.ndarray, rounds: int = 150)
     A feature enters with its own log odds, shrunk by 1.5 standard errors, so that words seen by chance
     on one side weigh nothing; logistic regression then scales them together.
     """
-    row, feature = np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.concatenate([*rows, np.zeros(0, np.int64)])
+    row, feature = np.repeat(np.arange(len(rows)), np.array([len(r) for r in rows], int)), np.concatenate([*rows, np.zeros(0, np.int64)])
     bad = np.bincount(feature, reject[row], FEATURES) + 1
     good = np.bincount(feature, 1 - reject[row], FEATURES) + 1
     odds = np.log(bad / (reject.sum() + 2)) - np.log(good / ((1 - reject).sum() + 2))
@@ -109,7 +109,7 @@ def train(docs: DataFrame, ratings: DataFrame, sample: int = 10_000) -> tuple[np
 
     chosen = docs.select("doc_id", "text").join(F.broadcast(rated), "doc_id")
     rows = chosen.mapInArrow(read, "votes array<int>, features binary").toArrow()
-    ballots = np.array(rows["votes"].to_pylist(), np.int64).reshape(len(rows), -1)
+    ballots = np.array(rows["votes"].to_pylist(), np.int64).reshape(len(rows), 5)
     hashed = [np.frombuffer(x.as_py(), np.int32).astype(np.int64) for x in rows["features"]]
     return linear_model(hashed, labeller_model(ballots))
 

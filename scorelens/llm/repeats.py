@@ -47,6 +47,8 @@ def first_digits(docs: DataFrame, length: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
+            if not rows.num_rows:
+                continue
             found = [np.unique(window_digits((t.as_py() or "").encode(), length)) for t in rows["text"]]
             ids = np.repeat(rows["doc_id"].to_numpy(), [len(f) for f in found])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(ids)], ["digit", "doc_id"])
