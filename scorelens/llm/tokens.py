@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
@@ -54,6 +55,7 @@ class PieceMemory(dict):
         self.tokenizer = Tokenizer.from_str(definition)
         self.model, self.value, self.lower = self.tokenizer.model, value, lower
         self.limit, self.used = limit, 0
+        gc.freeze()  # else each full garbage collection walks all remembered pieces
 
     @staticmethod
     def _is_word(piece: str) -> bool:
