@@ -168,7 +168,8 @@ def train(docs: DataFrame, sample: int = 2000) -> dict[str, np.ndarray]:
                     out[name].append(labels[pairs].astype(np.int8).tobytes())
             yield pa.RecordBatch.from_pydict(out, pa.schema([(n, pa.binary()) for n in ("x", "y", "chain", "skip")]))
 
-    chosen = docs.where(F.col("text").rlike("[0-9@]")).select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    ids = docs.where(F.col("text").rlike("[0-9@]")).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    chosen = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id")  # texts are read again, not shuffled
     rows = chosen.mapInArrow(read, "x binary, y binary, chain binary, skip binary").toArrow()
 
     def column(name: str) -> np.ndarray:
