@@ -13,34 +13,66 @@ per analysis and writes
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorelens.plans import quality, ratings, recommend, regions
-from scorelens.sources.sinks import band_document, publish_rows, write_band_document
+from scorelens.session import cut_lineage
+from scorelens.sources.sinks import publish_rows, write_band_document
 
 # Output names of the two recommendation documents.
 DOCUMENTS = {recommend.POPULAR: "data.json", recommend.EASIEST: "data_difficulty.json"}
 
 
-def recommendation_documents(
-    players: DataFrame, b50: DataFrame, musics: DataFrame, rating_table: DataFrame, readings: DataFrame
+def write_recommendations(
+    players: DataFrame, b50: DataFrame, musics: DataFrame, rating_table: DataFrame, readings: DataFrame, out_dir: str
 ) -> DataFrame:
-    """Both recommendation documents as rows ``(document, json)``.
+    """Write both recommendation documents under ``out_dir``; returns them as written, as rows ``(document, json)``.
 
     Each document is bounded by 155 bands times 150 entries, whatever the
     number of scores, so it is assembled in a single final aggregate.
     """
-    # One statistics subplan feeds both rankings, so its shuffle stage is
-    # computed once and reused by the second document.
-    stats = recommend.chart_pass_stats(b50, players)
+    # Both documents rank the same per-band chart statistics, which are
+    # bounded by bands times catalogue charts: they are computed once.
+    stats = cut_lineage(recommend.chart_pass_stats(b50, players))
     docs = []
     for kind, name in DOCUMENTS.items():
         lists = recommend.recommendation_lists(players, b50, musics, rating_table, readings, kind, stats=stats)
-        docs.append(band_document(lists).select(F.lit(name).alias("document"), F.col("value").alias("json")))
+        write_band_document(lists, f"{out_dir}/{name}")
+        text = players.sparkSession.read.schema("json string").text(f"{out_dir}/{name}")
+        docs.append(text.select(F.lit(name).alias("document"), "json"))
     return docs[0].unionByName(docs[1])
 
 
+def publish_reports(regions_df: DataFrame, players: DataFrame, out_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Write the rows behind every chart, map and table under ``out_dir``, one folder per report.
+
+    Returns the manifest: per report the ``rows`` written and a ``total`` to
+    check them by, both read back from the files.  The total adds up players
+    or plays; for the mismatch table it is the number of rows.
+    """
+    # Region names and bins are bounded by construction: one ordered file each.
+    reports = [
+        ("region_common", regions.players_by_common_region(regions_df), "len", regions.map_order()),
+        ("region_first", regions.players_by_first_region(regions_df), "len", regions.map_order()),
+        ("region_mismatch", regions.region_mismatch(regions_df), None, None),
+        ("pc_rating", ratings.play_count_vs_rating(regions_df, players), "play_count", None),
+        ("rating_below_10000", ratings.rating_histogram_below_10000(players), "count", ["bin_start"]),
+        ("rating_from_10000", ratings.rating_histogram_from_10000(players), "count", ["bin_start"]),
+    ]
+    manifest = []
+    for name, rows, counted, order in reports:
+        publish_rows(rows, f"{out_dir}/{name}", fmt, order_by=order, single_file=order is not None)
+        saved = players.sparkSession.read.schema(rows.schema).option("header", True).format(fmt).load(f"{out_dir}/{name}")
+        total = F.coalesce(F.sum(counted), F.lit(0)) if counted else F.count(F.lit(1))
+        manifest.append(saved.agg(
+            F.lit(name).alias("report"), F.count(F.lit(1)).alias("rows"), total.cast("bigint").alias("total")
+        ).select("report", "rows", "total"))
+    return reduce(DataFrame.unionByName, manifest)
+
+
 def export_all(
     players: DataFrame,
     b50: DataFrame,
@@ -50,26 +82,8 @@ def export_all(
     readings: DataFrame,
     out_dir: str,
 ) -> None:
-    """Run every export into ``out_dir``: documents, chart rows, map rows and the mismatch table."""
+    """Run every export into ``out_dir``: documents, reports and their manifest, and the score quality report."""
     out = out_dir.rstrip("/")
-    # The quality report runs first and only counts.
     publish_rows(quality.score_rows_quality(b50, players, musics), f"{out}/score_rows_quality", single_file=True)
-    # Both documents rank the same per-band chart statistics; they are bounded
-    # by bands times catalogue charts, so they are kept for the second list.
-    stats = recommend.chart_pass_stats(b50, players).persist()
-    try:
-        for kind, name in DOCUMENTS.items():
-            lists = recommend.recommendation_lists(players, b50, musics, rating_table, readings, kind, stats=stats)
-            write_band_document(lists, f"{out}/{name}")
-    finally:
-        stats.unpersist()
-    publish_rows(ratings.play_count_vs_rating(regions_df, players), f"{out}/play_count_vs_rating")
-    # Bins and region names are bounded by construction: one file each.
-    for name, rows, order in [
-        ("rating_histogram_below_10000", ratings.rating_histogram_below_10000(players), ["bin_start"]),
-        ("rating_histogram_from_10000", ratings.rating_histogram_from_10000(players), ["bin_start"]),
-        ("players_by_common_region", regions.players_by_common_region(regions_df), regions.map_order()),
-        ("players_by_first_region", regions.players_by_first_region(regions_df), regions.map_order()),
-    ]:
-        publish_rows(rows, f"{out}/{name}", order_by=order, single_file=True)
-    publish_rows(regions.region_mismatch(regions_df), f"{out}/region_mismatch", order_by=["user_id"])
+    write_recommendations(players, b50, musics, rating_table, readings, out)
+    publish_rows(publish_reports(regions_df, players, out, "csv"), f"{out}/manifest", single_file=True)

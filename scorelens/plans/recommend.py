@@ -6,9 +6,9 @@ and a score rating at least the band target).  Charts that some but not all
 rows pass are the recommendations: popular ones are passed most, easy ones
 have the lowest chart constant.
 
-The plan for all bands is one pass: scores join players on ``user_id``,
-each row is copied to its one or two bands, one partial-then-final aggregate
-counts per (band, chart), the small catalogue is broadcast, and a per-band
+The plan for all bands is one pass: scores join players on ``user_id``, one
+partial-then-final aggregate counts per (rating floor, chart), the counts are
+copied to their one or two bands, the small catalogue is broadcast, and a per-band
 ``row_number`` keeps the top 150.  The per-band windows see aggregated rows,
 whose number is bounded by the catalogue, not by the number of players.
 """
@@ -18,7 +18,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorelens.functions.bands import FIRST_BAND, LAST_BAND, band_ceiling, band_floor, band_target
+from scorelens.functions.bands import (
+    BAND_STEP,
+    FIRST_BAND,
+    LAST_BAND,
+    WIDE_WIDTH,
+    band_ceiling,
+    band_floor,
+    band_target,
+)
 from scorelens.functions.labels import level_color, level_name
 from scorelens.functions.regions import region_full_name
 from scorelens.functions.text import (
@@ -40,6 +48,7 @@ from scorelens.operators.nest import nest_by_group
 from scorelens.operators.topk import top_k_per_group
 from scorelens.plans.catalogue import chart_catalogue
 from scorelens.plans.regions import most_played_region_per_player
+from scorelens.session import cut_lineage
 
 # A score passes when its achievement reaches 97.0000% ...
 PASS_ACHIEVEMENT = 970000
@@ -64,6 +73,7 @@ ENTRY_FIELDS = [
 ]
 
 CHART_KEY = ["music_id", "level"]
+OTHER_KEY = ["other_music_id", "other_level"]
 LISTING_KEY = ["music_id", "level", "music_title", "difficulty"]
 
 
@@ -82,31 +92,25 @@ def chart_pass_stats(
 ) -> DataFrame:
     """Per band and chart: score rows, passing rows and their ratio, for partly passed charts.
 
-    Counts are of rows, repeated rows each time.  A null achievement or score
-    rating fails.  ``by`` names further player columns to count separately
-    (a region, say); they lead the result.  Returns ``band, target_rating,
-    music_id, level, total_player, passed_players, pass_rate``.
+    ``by`` names further player columns to count separately (a region, say);
+    they lead the result.  Returns ``band, target_rating, music_id, level,
+    total_player, passed_players, pass_rate``.
     """
-    by = list(by or [])
-    scores = b50.where(F.col("music_id").isNotNull() & F.col("level").isNotNull()).select(
-        "user_id", "music_id", "level", "achievement", "dx_rating"
-    )
-    rated = scores.join(
-        players.where(F.col("player_rating").isNotNull()).select("user_id", "player_rating", *by), "user_id"
-    )
-    banded = assign_bands(rated, "player_rating", first, last)
-    passes = (F.col("achievement") >= pass_achievement) & (F.col("dx_rating") >= F.col("target_rating"))
-    stats = banded.groupBy(*by, "band", *CHART_KEY).agg(
-        F.count(F.lit(1)).alias("total_player"), F.count_if(passes).alias("passed_players")
-    )
-    return stats.where((F.col("passed_players") > 0) & (F.col("passed_players") < F.col("total_player"))).select(
+    return partly_passed(chart_band_counts(b50, players, by, first, last, pass_achievement))
+
+
+def partly_passed(counts: DataFrame) -> DataFrame:
+    """Charts that some but not all score rows of a band pass, with the band's target and the pass rate."""
+    some = counts.where((F.col("passed_rows") > 0) & (F.col("passed_rows") < F.col("score_rows")))
+    by = [c for c in counts.columns if c not in ("band", *CHART_KEY, "score_rows", "passed_rows")]
+    return some.select(
         *by,
         "band",
         band_target(band_ceiling(F.col("band"))).alias("target_rating"),
         *CHART_KEY,
-        "total_player",
-        "passed_players",
-        (F.col("passed_players") / F.col("total_player")).alias("pass_rate"),
+        F.col("score_rows").alias("total_player"),
+        F.col("passed_rows").alias("passed_players"),
+        (F.col("passed_rows") / F.col("score_rows")).alias("pass_rate"),
     )
 
 
@@ -418,24 +422,77 @@ def rating_lookup_text(rating_table: DataFrame) -> DataFrame:
     )
 
 
-def chart_band_counts(b50: DataFrame, players: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Per standard band and chart: every score row and the rows reaching the band target.
+def chart_floor_counts(
+    b50: DataFrame,
+    players: DataFrame,
+    by: list[str] | None = None,
+    first: int | None = FIRST_BAND,
+    last: int | None = LAST_BAND,
+    pass_achievement: int = PASS_ACHIEVEMENT,
+) -> DataFrame:
+    """Per rating floor and chart: score rows, and the rows reaching the target of each band around the floor.
+
+    Bands begin and end at rating floors, so these counts hold all that
+    :func:`floors_to_bands` needs, and no score row is copied to its bands.
+    A null achievement or score rating fails; repeated rows count each time.
+    Returns ``by, floor, music_id, level, score_rows, passed``, where
+    ``passed[i]`` belongs to the band that starts ``i`` steps below the floor.
+    """
+    by = list(by or [])
+    reached = F.when(F.col("achievement") >= pass_achievement, F.col("dx_rating")).alias("reached")
+    scores = b50.where(F.col("music_id").isNotNull() & F.col("level").isNotNull()).select("user_id", *CHART_KEY, reached)
+    if by:
+        # Players with further columns come from a join of their own, and then Spark cannot split a busy
+        # account in the score join. Counted first, such an account is bounded by charts times score ratings.
+        scores = scores.groupBy("user_id", *CHART_KEY, "reached").agg(F.count(F.lit(1)).alias("n"))
+    else:
+        scores = scores.withColumn("n", F.lit(1).cast("bigint"))
+    rating, rated = F.col("player_rating"), F.col("player_rating").isNotNull()
+    if first is not None:
+        rated = rated & (rating >= F.lit(first))
+    if last is not None:
+        rated = rated & (rating < band_ceiling(F.lit(last)))
+    owners = players.where(rated).select("user_id", band_floor(rating).alias("floor"), *by)
+    passed = [
+        F.sum(F.when(F.col("reached") >= band_target(band_ceiling(F.col("floor") - down)), F.col("n")).otherwise(0))
+        for down in range(0, WIDE_WIDTH, BAND_STEP)
+    ]
+    return scores.join(owners, "user_id").groupBy(*by, "floor", *CHART_KEY).agg(
+        F.sum("n").alias("score_rows"), F.array(*passed).alias("passed")
+    )
+
+
+def floors_to_bands(floors: DataFrame, first: int | None = FIRST_BAND, last: int | None = LAST_BAND) -> DataFrame:
+    """Counts per band and chart from those of :func:`chart_floor_counts`: ``score_rows`` and ``passed_rows``."""
+    by = [c for c in floors.columns if c not in ("floor", *CHART_KEY, "score_rows", "passed")]
+    band = (F.col("floor") - F.col("down") * BAND_STEP).cast("int")
+    rows = floors.select("*", F.posexplode("passed").alias("down", "passed_rows")).withColumn("band", band)
+    keep = F.col("floor") < band_ceiling(F.col("band"))
+    if first is not None:
+        keep = keep & (F.col("band") >= first)
+    if last is not None:
+        keep = keep & (F.col("band") <= last)
+    return rows.where(keep).groupBy(*by, "band", *CHART_KEY).agg(
+        F.sum("score_rows").alias("score_rows"), F.sum("passed_rows").alias("passed_rows")
+    )
+
+
+def chart_band_counts(
+    b50: DataFrame,
+    players: DataFrame,
+    by: list[str] | None = None,
+    first: int | None = FIRST_BAND,
+    last: int | None = LAST_BAND,
+    pass_achievement: int = PASS_ACHIEVEMENT,
+) -> DataFrame:
+    """Per band and chart: every score row and the rows reaching the band target.
 
     Unlike :func:`chart_pass_stats` no chart is left out, so charts that all or
     none of a band pass count too.  ``by`` names further player columns to
     count separately; they lead the result.  Returns ``band, music_id, level,
     score_rows, passed_rows``.
     """
-    by = list(by or [])
-    scores = b50.where(F.col("music_id").isNotNull() & F.col("level").isNotNull())
-    rated = scores.join(
-        players.where(F.col("player_rating").isNotNull()).select("user_id", "player_rating", *by), "user_id"
-    )
-    banded = assign_bands(rated, "player_rating")
-    passes = (F.col("achievement") >= PASS_ACHIEVEMENT) & (F.col("dx_rating") >= F.col("target_rating"))
-    return banded.groupBy(*by, "band", *CHART_KEY).agg(
-        F.count(F.lit(1)).alias("score_rows"), F.count_if(passes).alias("passed_rows")
-    )
+    return floors_to_bands(chart_floor_counts(b50, players, by, first, last, pass_achievement), first, last)
 
 
 def chart_constants(musics: DataFrame) -> DataFrame:
@@ -837,3 +894,74 @@ def chart_pass_streaks(players: DataFrame, b50: DataFrame) -> DataFrame:
         F.lag("band").over(bands).alias("prev_band"),
         (F.col("pass_rate") - F.lag("pass_rate").over(bands)).alias("change"),
     )
+
+
+def recommendation_hit_rate(
+    players: DataFrame, b50: DataFrame, musics: DataFrame, log: DataFrame, k: int = LIST_LENGTH
+) -> DataFrame:
+    """Per standard band, how often single plays reach the band target on recommended and on all other charts.
+
+    The lists come from the best scores in ``b50``, the plays from ``log``.
+    Plays are counted per band and chart before they meet the lists.  A rate
+    without plays is null.
+    """
+    lists = ranking_by_band(players, b50, musics, k=k).select("band", *CHART_KEY).distinct()
+    plays = chart_band_counts(log, players)
+    marked = join_small(plays, lists.withColumn("listed", F.lit(True)), ["band", *CHART_KEY], "left")
+    listed = F.coalesce("listed", F.lit(False))
+    sums = [
+        F.sum(F.when(listed == of_list, F.col(rows)).otherwise(0)).alias(name)
+        for name, of_list, rows in [
+            ("listed_plays", True, "score_rows"),
+            ("listed_passes", True, "passed_rows"),
+            ("other_plays", False, "score_rows"),
+            ("other_passes", False, "passed_rows"),
+        ]
+    ]
+    return marked.groupBy("band").agg(*sums).select(
+        "band",
+        "listed_plays",
+        "listed_passes",
+        F.try_divide("listed_passes", "listed_plays").alias("listed_rate"),
+        "other_plays",
+        "other_passes",
+        F.try_divide("other_passes", "other_plays").alias("other_rate"),
+    )
+
+
+def charts_passed_together(b50: DataFrame, k: int | None = LIST_LENGTH) -> DataFrame:
+    """Per chart, the ``k`` charts whose passing players overlap most with its own.
+
+    Similarity is the share of players passing both among those passing
+    either.  A player's passed charts form one array, bounded by the catalogue
+    even for a shared account; pairs are combined within each task, so the
+    shuffle holds at most one row per pair of charts and task.
+    """
+    chart = F.struct(*CHART_KEY)
+    players = (
+        b50.where((F.col("achievement") >= PASS_ACHIEVEMENT) & F.col("music_id").isNotNull() & F.col("level").isNotNull())
+        .groupBy("user_id")
+        .agg(F.array_sort(F.collect_set(chart)).alias("charts"))
+    )
+    # Each chart meets itself too, which counts the players who pass it.
+    pairs = players.select("charts", F.posexplode("charts").alias("at", "one")).select(
+        "one", F.explode(F.slice("charts", F.col("at") + 1, F.size("charts"))).alias("other")
+    )
+    keys = [F.col(f"{side}.{c}").alias(f"{prefix}{c}") for side, prefix in (("one", ""), ("other", "other_")) for c in CHART_KEY]
+    counts = cut_lineage(pairs.select(*keys).groupBy(*CHART_KEY, *OTHER_KEY).agg(F.count(F.lit(1)).alias("common_players")))
+    same = (F.col("music_id") == F.col("other_music_id")) & (F.col("level") == F.col("other_level"))
+    passing = counts.where(same).select(*CHART_KEY, F.col("common_players").alias("passing"))
+    other_passing = passing.select(
+        *[F.col(c).alias(o) for c, o in zip(CHART_KEY, OTHER_KEY, strict=True)], F.col("passing").alias("other_passing")
+    )
+    different = counts.where(~same)
+    mirrored = different.select(
+        *[F.col(o).alias(c) for c, o in zip(CHART_KEY, OTHER_KEY, strict=True)],
+        *[F.col(c).alias(o) for c, o in zip(CHART_KEY, OTHER_KEY, strict=True)],
+        "common_players",
+    )
+    both = join_small(join_small(different.union(mirrored), passing, CHART_KEY), other_passing, OTHER_KEY)
+    either = F.col("passing") + F.col("other_passing") - F.col("common_players")
+    rows = both.withColumn("similarity", F.col("common_players") / either)
+    ranked = top_k_per_group(rows, CHART_KEY, [F.desc("similarity"), *OTHER_KEY], k)
+    return ranked.select(*CHART_KEY, "rank", *OTHER_KEY, "common_players", "similarity")

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from scorelens.operators.bands import assign_bands
-from scorelens.plans import catalogue, exports, model, quality, ratings, recommend, regions
+from scorelens.plans import catalogue, difficulty, exports, model, plays, quality, ratings, recommend, regions
 from scorelens import streaming
 from scorelens.schemas import TABLES
 from scorelens.session import checkpoint_root
@@ -40,6 +40,11 @@ class Tables:
         return self._loaded[name]
 
 
+def _output_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for written results, which all executors reach."""
+    return f"{checkpoint_root(spark)}/scorelens-output/{name}-{uuid.uuid4().hex}"
+
+
 # Catalogue
 
 
@@ -197,9 +202,50 @@ def recommend_for_rating(
 
 
 def recommendation_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both recommendation exports as JSON documents keyed by band, every band present."""
+    """Both recommendation exports as JSON documents keyed by band, every band present, as they were written."""
+    t = Tables(spark, tables_dir)
+    out = _output_folder(spark, "recommendations")
+    return exports.write_recommendations(t.players, t.b50, t.musics, t.rating_table, t.readings, out)
+
+
+def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the rows behind every chart, map and table; returns the manifest of what was written."""
     t = Tables(spark, tables_dir)
-    return exports.recommendation_documents(t.players, t.b50, t.musics, t.rating_table, t.readings)
+    return exports.publish_reports(t.regions, t.players, _output_folder(spark, "reports"))
+
+
+def recommendation_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per band, how often plays reach the band target on recommended charts and on all others."""
+    t = Tables(spark, tables_dir)
+    return recommend.recommendation_hit_rate(t.players, t.b50, t.musics, t.score_log)
+
+
+def charts_passed_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per chart, the 150 charts that the same players pass, to suggest what to play next."""
+    return recommend.charts_passed_together(Tables(spark, tables_dir).b50)
+
+
+# Single plays
+
+
+def best_scores_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best-score table rebuilt from single plays and written, beside the plays that could not be used."""
+    return plays.rebuild_best_scores(Tables(spark, tables_dir).score_log, _output_folder(spark, "best-scores"))
+
+
+def player_rating_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per player and month, the rating that their best plays so far add up to."""
+    return plays.player_rating_history(Tables(spark, tables_dir).score_log)
+
+
+def chart_pass_rate_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per chart and month, the share of players who had passed it among those who had tried it by then."""
+    return plays.chart_pass_rate_over_time(Tables(spark, tables_dir).score_log)
+
+
+def fitted_chart_difficulty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per chart, the odds of a pass once the skill of its players is allowed for, to check chart constants."""
+    return difficulty.fitted_chart_difficulty(Tables(spark, tables_dir).score_log)
 
 
 def recommend_for_each_player(spark: SparkSession, tables_dir: str) -> DataFrame:

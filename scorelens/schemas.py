@@ -34,6 +34,8 @@ MUSICS = T.StructType(
     ]
 )
 
+SCORE_LOG = T.StructType([*B50.fields, T.StructField("play_time", T.TimestampNTZType(), True)])
+
 REGIONS = T.StructType(
     [
         T.StructField("user_id", T.LongType(), False),
@@ -64,6 +66,7 @@ TABLES: dict[str, T.StructType] = {
     "b50": B50,
     "musics": MUSICS,
     "regions": REGIONS,
+    "score_log": SCORE_LOG,
     "rating_table": RATING_TABLE,
     "readings": READINGS,
 }

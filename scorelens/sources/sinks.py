@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
 def publish_rows(
     df: DataFrame,
     path: str,
@@ -15,14 +16,16 @@ def publish_rows(
     """Publish the rows behind a chart, map or printed table.
 
     ``order_by`` fixes the row order of the written files (part files follow
-    the order).  ``single_file`` writes one file and is meant for results
+    the order).  ``single_file`` writes one file, in that order, and is meant for results
     bounded by construction, such as histogram bins or region names; results
     that grow with the data keep their partitions so no single task writes
     them all.
     """
-    out = df.orderBy(*order_by) if order_by else df
     if single_file:
-        out = out.coalesce(1)
+        out = df.repartition(1)
+        out = out.sortWithinPartitions(*order_by) if order_by else out
+    else:
+        out = df.orderBy(*order_by) if order_by else df
     writer = out.write.mode("overwrite")
     if fmt == "csv":
         writer.option("header", True).csv(path)

@@ -16,9 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from scorelens.functions.bands import band_ceiling, band_target
 from scorelens.functions.regions import region_full_name, region_short_name
-from scorelens.operators.bands import assign_bands
 from scorelens.operators.histogram import histogram_bins
 from scorelens.operators.pick import pick_struct
 from scorelens.plans.catalogue import chart_catalogue
@@ -28,6 +26,9 @@ from scorelens.plans.recommend import (
     LISTING_KEY,
     PASS_ACHIEVEMENT,
     POPULAR,
+    chart_floor_counts,
+    floors_to_bands,
+    partly_passed,
     rank_charts,
 )
 from scorelens.plans.regions import COMMON_ORDER, FIRST_ORDER
@@ -178,28 +179,14 @@ def rating_histogram_stream(
     return StreamJob(query, view)
 
 
-def _band_counts(b50: DataFrame, players: DataFrame, pass_achievement: int) -> DataFrame:
-    scores = b50.where(F.col("music_id").isNotNull() & F.col("level").isNotNull())
-    rated = scores.join(
-        players.where(F.col("player_rating").isNotNull()).select("user_id", "player_rating"), "user_id"
-    )
-    banded = assign_bands(rated, "player_rating")
-    passes = (F.col("achievement") >= pass_achievement) & (F.col("dx_rating") >= F.col("target_rating"))
-    return banded.groupBy("band", *CHART_KEY).agg(
-        F.count(F.lit(1)).alias("total_player"), F.count_if(passes).alias("passed_players")
-    )
-
-
-def _partly_passed(counts: DataFrame) -> DataFrame:
-    kept = counts.where((F.col("passed_players") > 0) & (F.col("passed_players") < F.col("total_player")))
-    return kept.select(
-        "band",
-        band_target(band_ceiling(F.col("band"))).alias("target_rating"),
-        *CHART_KEY,
-        "total_player",
-        "passed_players",
-        (F.col("passed_players") / F.col("total_player")).alias("pass_rate"),
-    )
+# The state counts scores per rating floor and chart; bands are formed when the counts are read.
+FLOOR_COUNTS = _schema(
+    ("floor", T.IntegerType()),
+    ("music_id", T.IntegerType()),
+    ("level", T.IntegerType()),
+    ("score_rows", T.LongType()),
+    ("passed", T.ArrayType(T.LongType())),
+)
 
 
 def chart_pass_stats_stream(
@@ -209,21 +196,9 @@ def chart_pass_stats_stream(
 
     Charts that come to be passed by every row leave the result.
     """
-    log = EpochChangelog(
-        spark,
-        run.output,
-        _schema(
-            ("band", T.IntegerType()),
-            ("music_id", T.IntegerType()),
-            ("level", T.IntegerType()),
-            ("total_player", T.LongType()),
-            ("passed_players", T.LongType()),
-        ),
-        ["band", *CHART_KEY],
-        snapshot_every=run.snapshot_every,
-    )
-    query = _start(_band_counts(b50, players, pass_achievement), run, "update", log.write)
-    return StreamJob(query, lambda: _partly_passed(log.latest(["band", *CHART_KEY])))
+    log = EpochChangelog(spark, run.output, FLOOR_COUNTS, ["floor", *CHART_KEY], snapshot_every=run.snapshot_every)
+    query = _start(chart_floor_counts(b50, players, pass_achievement=pass_achievement), run, "update", log.write)
+    return StreamJob(query, lambda: partly_passed(floors_to_bands(log.latest(["floor", *CHART_KEY]))))
 
 
 RANKING_SCHEMA = _schema(
@@ -262,7 +237,7 @@ def popular_ranking_stream(
     def publish(batch: DataFrame, epoch_id: int) -> None:
         counts = batch.persist()
         try:
-            ranked = rank_charts(_partly_passed(counts), listings, POPULAR, k).select(
+            ranked = rank_charts(partly_passed(floors_to_bands(counts)), listings, POPULAR, k).select(
                 "band",
                 F.col("rank").cast("int").alias("rank"),
                 *LISTING_KEY,
@@ -284,7 +259,7 @@ def popular_ranking_stream(
         finally:
             counts.unpersist()
 
-    query = _start(_band_counts(b50, players, pass_achievement), run, "complete", publish)
+    query = _start(chart_floor_counts(b50, players, pass_achievement=pass_achievement), run, "complete", publish)
 
     def view() -> DataFrame:
         current = log.latest_epoch_rows(["band"]).where(F.col("rank").isNotNull())

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLE_NAMES = ["players", "b50", "musics", "regions", "rating_table", "readings"]
+TABLE_NAMES = ["players", "b50", "musics", "regions", "rating_table", "readings", "score_log"]
 
 
 def duck_for(tables_dir: str) -> duckdb.DuckDBPyConnection:

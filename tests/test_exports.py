@@ -5,7 +5,10 @@ from __future__ import annotations
 import json
 import os
 
-from scorelens.plans.exports import export_all
+from scorelens.plans.exports import export_all, write_recommendations
+from scorelens.plans.plays import rebuild_best_scores
+from scorelens.schemas import SCORE_LOG
+from scorelens.sources.sinks import publish_rows
 from tests.fixtures import tables
 
 
@@ -23,10 +26,34 @@ def test_export_all(spark, scratch):
     easiest = json.loads(_read_text(os.path.join(out, "data_difficulty.json")))
     assert len(popular) == len(easiest) == 155
     assert [e["music_id"] for e in easiest["12900"]["data"]] == [10000, 100, 10200, 300]
-    common = _read_text(os.path.join(out, "players_by_common_region")).splitlines()
+    common = _read_text(os.path.join(out, "region_common")).splitlines()
     assert common[0] == "region_id,len" and common[1].endswith(",2")
-    for name in ["play_count_vs_rating", "rating_histogram_below_10000", "rating_histogram_from_10000",
-                 "players_by_first_region", "region_mismatch", "score_rows_quality"]:
+    for name in ["pc_rating", "rating_below_10000", "rating_from_10000", "region_first", "manifest", "score_rows_quality"]:
         assert os.path.isdir(os.path.join(out, name)), name
     mismatch = spark.read.option("header", True).csv(os.path.join(out, "region_mismatch"))
     assert sorted(tuple(r) for r in mismatch.collect()) == [("1", "北京", "上海"), ("3", "25", "99")]
+
+
+def test_single_file_keeps_its_order(spark, scratch):
+    rows = spark.range(1000, numPartitions=7).selectExpr("id", "id * 7919 % 1000 AS place")
+    publish_rows(rows, os.path.join(scratch, "ordered"), order_by=["place"], single_file=True)
+    written = _read_text(os.path.join(scratch, "ordered")).splitlines()[1:]
+    assert [int(line.split(",")[1]) for line in written] == list(range(1000))
+
+
+def test_recommendations_are_returned_as_written(spark, scratch):
+    t = tables(spark)
+    docs = write_recommendations(t["players"], t["b50"], t["musics"], t["rating_table"], t["readings"], scratch)
+    rows = {r.document: json.loads(r.json) for r in docs.collect()}
+    assert sorted(rows) == ["data.json", "data_difficulty.json"]
+    assert all([int(band) for band in doc] == list(range(1000, 16401, 100)) for doc in rows.values())
+
+
+def test_best_scores_rebuilt_from_their_own_rows_stay_the_same(spark, scratch):
+    plays = [(1, 100 + i % 70, 3, 900000 + i, i % 90, None) for i in range(400)]
+    plays += [(1, 100, 9, 990000, 300, None), (2, 100, 3, None, 300, None), (2, 100, 3, 1010001, 300, None)]
+    first = rebuild_best_scores(spark.createDataFrame(plays, SCORE_LOG), os.path.join(scratch, "first"))
+    again = rebuild_best_scores(first, os.path.join(scratch, "again"))
+    assert first.count() == 50 and sorted(first.collect()) == sorted(again.collect())
+    aside = spark.read.parquet(os.path.join(scratch, "first", "set_aside.parquet"))
+    assert sorted(r.reason for r in aside.collect()) == ["impossible achievement", "missing value", "unknown level"]
