@@ -60,22 +60,27 @@ class PieceMemory(dict):
     @staticmethod
     def _is_word(piece: str) -> bool:
         word = piece[1:] if piece[:1] == " " else piece
-        return word.isalpha() and max(word) < "\u0100"
+        return word.isalpha() and (word.isascii() or max(word) < "\u0100")
 
     def _word(self, piece: str) -> object:
-        spelled = piece.encode().decode("latin-1").translate(self.ALPHABET)
+        plain = piece.isascii() and piece[0] != " "
+        spelled = piece if plain else piece.encode().decode("latin-1").translate(self.ALPHABET)
         return self.value([t.id for t in self.model.tokenize(spelled)])
 
+    def unknown(self, pieces: set[str]) -> set[str]:
+        """Pieces not remembered. Subtracting the keys would walk all of the memory."""
+        return {p for p in pieces if p not in self}
+
     def learn(self, pieces: set[str]) -> None:
         """Make sure that all these pieces are known."""
         if self.used > self.limit:
             self.clear()
             self.used = 0
-        new = pieces - self.keys()
+        new = self.unknown(pieces)
         marked = {p for p in new if p[-1:] in (",", ".") and self._is_word(p[:-1])}
-        new = (new - marked) | ({p[:-1] for p in marked} - self.keys()) | ({",", "."} - self.keys())
+        new = (new - marked) | self.unknown({",", ".", *[p[:-1] for p in marked]})
         words = {p: p.lower() if self.lower else p for p in new if self._is_word(p)}
-        self.update([(p, self._word(p)) for p in set(words.values()) - self.keys()])
+        self.update([(p, self._word(p)) for p in self.unknown(set(words.values()))])
         self.update([(p, self[low]) for p, low in words.items()])
         for batch in in_batches(new - words.keys()):
             encoded = self.tokenizer.encode_batch(batch, add_special_tokens=False)
