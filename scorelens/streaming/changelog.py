@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,9 +11,10 @@ from pyspark.sql import types as T
 from scorelens.operators.pick import pick_row
 
 EPOCH = "epoch"
-# Folder of snapshot markers; a leading underscore hides it from the
-# partition discovery of the changelog itself.
+# Folders of snapshots and of the markers that publish them; a leading
+# underscore hides them from the partition discovery of the changelog itself.
 SNAPSHOTS = "_snapshots"
+MARKERS = "_markers"
 
 
 def _missing(err: Exception) -> bool:
@@ -28,10 +31,11 @@ class EpochChangelog:
 
     The current state is the latest row per ``key`` (or, with ``whole_groups``,
     all rows of each group from the latest epoch that wrote the group).  Every
-    ``snapshot_every`` batches the batch writes the whole current state
-    instead of its changes and leaves a marker; readers then start from the
-    newest snapshot, so reading the state does not grow with the number of
-    batches.
+    ``snapshot_every`` batches the whole current state is written too, to a
+    folder that no other attempt touches, and then a marker that names it.
+    Readers start from the newest marked snapshot, so reading the state does
+    not grow with the number of batches, and a replay never takes away the
+    state they read.
     """
 
     def __init__(
@@ -54,19 +58,14 @@ class EpochChangelog:
         return bool(self.snapshot_every) and epoch_id > 0 and epoch_id % self.snapshot_every == 0
 
     def write(self, batch: DataFrame, epoch_id: int) -> None:
-        out = batch.select(*self.schema.fieldNames())
-        if self._is_snapshot(epoch_id):
-            out = self._merged(out, epoch_id)
-        out.write.mode("overwrite").parquet(f"{self.path}/{EPOCH}={epoch_id}")
+        folder = f"{self.path}/{EPOCH}={epoch_id}"
+        batch.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(folder)
         if self._is_snapshot(epoch_id):
-            marker = self.spark.range(1).select(F.lit(epoch_id).cast("long").alias("snapshot"))
-            marker.write.mode("overwrite").parquet(f"{self.path}/{SNAPSHOTS}/{EPOCH}={epoch_id}")
-
-    def _merged(self, batch: DataFrame, epoch_id: int) -> DataFrame:
-        """The state after ``batch``: earlier state overridden by the batch's rows."""
-        earlier = self.rows(before=epoch_id)
-        fresh = batch.withColumn(EPOCH, F.lit(epoch_id).cast("long"))
-        return self._resolve(earlier.unionByName(fresh))
+            fresh = self.spark.read.schema(self.schema).parquet(folder).withColumn(EPOCH, F.lit(epoch_id).cast("long"))
+            state = f"{self.path}/{SNAPSHOTS}/{uuid.uuid4().hex}"
+            self._resolve(self.rows(before=epoch_id).unionByName(fresh)).write.parquet(state)
+            marker = self.spark.range(1).select(F.lit(epoch_id).cast("long").alias("snapshot"), F.lit(state).alias("state"))
+            marker.write.mode("append").parquet(f"{self.path}/{MARKERS}")
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         if self.whole_groups:
@@ -76,16 +75,17 @@ class EpochChangelog:
         values = [c for c in self.schema.fieldNames() if c not in self.key]
         return pick_row(rows, self.key, [(EPOCH, True, False)], values)
 
-    def _newest_snapshot(self, before: int | None) -> int | None:
+    def _newest_snapshot(self, before: int | None) -> tuple[int, str] | None:
+        """Epoch and folder of the newest snapshot; attempts at the same epoch hold the same state."""
         try:
-            markers = self.spark.read.parquet(f"{self.path}/{SNAPSHOTS}")
+            markers = self.spark.read.parquet(f"{self.path}/{MARKERS}")
         except Exception as err:
             if not _missing(err):
                 raise
             return None
         if before is not None:
             markers = markers.where(F.col("snapshot") < before)
-        return markers.agg(F.max("snapshot")).first()[0]
+        return markers.agg(F.max(F.struct("snapshot", "state"))).first()[0]
 
     def rows(self, before: int | None = None) -> DataFrame:
         """Changelog rows with their ``epoch`` from the newest snapshot on; empty before the first batch.
@@ -100,12 +100,14 @@ class EpochChangelog:
             if not _missing(err):
                 raise
             return self.spark.createDataFrame([], full)
-        start = self._newest_snapshot(before)
-        if start is not None:
-            df = df.where(F.col(EPOCH) >= start)
         if before is not None:
             df = df.where(F.col(EPOCH) < before)
-        return df
+        newest = self._newest_snapshot(before)
+        if newest is None:
+            return df
+        epoch, folder = newest
+        state = self.spark.read.schema(self.schema).parquet(folder).withColumn(EPOCH, F.lit(epoch).cast("long"))
+        return state.unionByName(df.where(F.col(EPOCH) > epoch))
 
     def latest(self, key: list[str]) -> DataFrame:
         """The latest row per ``key`` (largest epoch), without the ``epoch`` column."""

@@ -19,15 +19,18 @@ def t(spark, tables_root):
     return {n: load_table(spark, path, n) for n in ["players", "b50", "musics"]}
 
 
-def test_held_out_auc_beats_chance(t):
-    table = model.pass_training_table(t["b50"], t["players"], t["musics"]).persist()
-    fitted = model.fit_pass_model(table.where(~F.col("held_out")), max_iter=50)
-    assert model.held_out_auc(fitted, table) > 0.55
+def test_chart_features_help_on_unseen_players(t):
+    table = model.pass_training_table(model.pass_counts(t["b50"], t["players"], t["musics"])).persist()
+    train = table.where(~F.col("held_out"))
+    full = model.held_out_auc(model.fit_pass_model(train), table)
+    basic = model.held_out_auc(model.fit_pass_model(train, model.BASIC_FEATURES), table)
+    print("held-out AUC", full, basic)
+    assert full > basic > 0.55
     table.unpersist()
 
 
 def test_training_weights_cover_every_banded_row(t):
-    table = model.pass_training_table(t["b50"], t["players"], t["musics"])
+    table = model.pass_training_table(model.pass_counts(t["b50"], t["players"], t["musics"]))
     total = table.agg(F.sum("weight")).first()[0]
     stats = recommend.chart_pass_stats(t["b50"], t["players"])
     assert total >= stats.agg(F.sum("total_player")).first()[0]

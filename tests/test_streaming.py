@@ -6,20 +6,24 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scorelens import streaming
 from scorelens.plans import recommend, regions
 from scorelens.plans.ratings import rating_histogram_full
 from scorelens.schemas import TABLES
 from scorelens.sources.tables import load_table, stream_table
+from scorelens.streaming.changelog import EpochChangelog
 from tests.helpers import diff, rows_of_spark
 
 PARTS = 4
 
 
 def _split(spark, df, folder):
-    """Write ``df`` as PARTS files; the last part holds late rows (earliest first plays)."""
-    numbered = df.withColumn("_part", F.pmod(F.xxhash64(*df.columns), F.lit(PARTS)))
+    """Write ``df`` as PARTS files; first plays of the early years arrive late, in the last one."""
+    part = F.pmod(F.xxhash64(*df.columns), F.lit(PARTS - 1))
+    late = F.col("created") < "2022-01-01" if "created" in df.columns else F.pmod(F.xxhash64(*df.columns), F.lit(PARTS)) == 0
+    numbered = df.withColumn("_part", F.when(late, PARTS - 1).otherwise(part))
     for i in range(PARTS):
         numbered.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{folder}/part{i}")
     return [f"{folder}/part{i}" for i in range(PARTS)]
@@ -137,3 +141,18 @@ def test_popular_ranking_stream(spark, scratch, odd):
     got = rows_of_spark(job.result())
     want = rows_of_spark(recommend.ranking_by_band(players, source, musics, recommend.POPULAR))
     assert got == want, diff(got, want)
+
+
+def test_replayed_snapshot_keeps_the_state_readable(spark, scratch):
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    log = EpochChangelog(spark, f"{scratch}/log", schema, ["k"], snapshot_every=2)
+    for epoch in range(3):
+        log.write(spark.range(5).selectExpr("id + {0} AS k".format(epoch), f"{epoch}L AS v"), epoch)
+    state = sorted(tuple(r) for r in log.latest(["k"]).collect())
+    assert state == [(0, 0), (1, 1), *[(k, 2) for k in range(2, 7)]]
+
+    # An attempt at the snapshot's batch that has emptied its folder and got no further.
+    spark.range(0).selectExpr("id AS k", "id AS v").write.mode("overwrite").parquet(f"{scratch}/log/epoch=2")
+    assert sorted(tuple(r) for r in log.latest(["k"]).collect()) == state
+    log.write(spark.range(5).selectExpr("id + 2 AS k", "2L AS v"), 2)
+    assert sorted(tuple(r) for r in log.latest(["k"]).collect()) == state
