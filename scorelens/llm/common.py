@@ -48,6 +48,15 @@ def written(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def with_ids(docs: DataFrame, chosen: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows of `docs` whose doc_id is among those of `chosen` (or, with "left_anti", is not).
+
+    Rows that share a doc_id stay or go together, and so do rows without one.
+    """
+    other = "_".join(["chosen", *docs.columns])  # unlike any column of the documents
+    return docs.join(chosen.select(F.col("doc_id").alias(other)), F.col("doc_id").eqNullSafe(F.col(other)), how)
+
+
 def lower_ascii(text: Column) -> Column:
     """A-Z in lower case; all other characters as they are."""
     return reduce(lambda c, i: F.replace(c, F.lit(chr(i)), F.lit(chr(i + 32))), range(65, 91), text)

@@ -29,9 +29,10 @@ def benchmark_windows(benchmark: DataFrame, size: int = 10) -> DataFrame:
 def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
     """Where windows of benchmark items occur in documents (doc_id, text).
 
-    One row per document: doc_id, n_words, spans (array of start and end word, end exclusive, merged
-    and in order) and items (sorted ids of the items with an occurring window). Texts are compared as
-    words with A-Z in lower case. Null, empty and wordless texts, on either side, match nothing.
+    One row per document: doc_id, text_hash, n_words, spans (array of start and end word, end exclusive,
+    merged and in order) and items (sorted ids of the items with an occurring window). Texts are compared
+    as words with A-Z in lower case. Null, empty and wordless texts, on either side, match nothing. Rows
+    that agree in doc_id, which may be null, and in text are one document.
 
     Every window start of every document is looked up by the hash of its words in the benchmark's
     windows; a hit counts only if the words themselves are equal. The text is read once and only hits,
@@ -40,19 +41,21 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10) ->
     windows = written(benchmark_windows(benchmark, size).withColumn("key", F.xxhash64("window")))
     lengths = sorted(r[0] for r in windows.select(F.size("window")).distinct().collect())  # at most `size` values
     small = windows.count() <= BROADCAST_WINDOWS
-    doc = docs.select("doc_id", words(F.col("text")).alias("w"))
-    at = doc.select("doc_id", "w", F.size("w").alias("n_words"),
+    doc = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("w"))
+    at = doc.select("doc_id", "text_hash", "w", F.size("w").alias("n_words"),
                     F.explode(F.sequence(F.lit(0), F.size("w"))).alias("start"))
     here = F.lit(None).cast("array<string>") if not lengths else F.slice("w", F.col("start") + 1, lengths[-1])
     if len(lengths) > 1:
         at = at.withColumn("length", F.explode(F.array(*map(F.lit, lengths))))
         here = F.slice("w", F.col("start") + 1, F.col("length"))
     at = at.withColumn("key", F.xxhash64(here))
+    if not small:  # shuffle each window's words, not the whole text with each
+        at, here = at.select("doc_id", "text_hash", "n_words", "start", "key", here.alias("here")), F.col("here")
     hits = at.join(F.broadcast(windows) if small else windows, (at["key"] == windows["key"]) & (here == F.col("window")), "left")
     # The start past the last word never matches; it keeps the documents without a hit.
     hit = F.when(F.col("window").isNotNull(), F.struct("start", (F.col("start") + F.size("window")).alias("end")))
     found = hits.where(F.col("window").isNotNull() | (F.col("start") == F.col("n_words")))
-    return found.groupBy("doc_id").agg(
+    return found.groupBy("doc_id", "text_hash").agg(
         F.max("n_words").alias("n_words"),
         merged_spans(F.collect_set(hit)).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
@@ -87,10 +90,18 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, size: int = 10)
     )
 
 
+def _with_findings(docs: DataFrame, benchmark: DataFrame, size: int, how: str, name: str) -> DataFrame:
+    """Documents joined with the spans, in a column `name`, of those that hold a benchmark window."""
+    doc_id, text_hash = f"{name}_doc_id", f"{name}_text_hash"
+    found = find_contamination(docs, benchmark, size).where(F.size("spans") > 0).select(
+        F.col("doc_id").alias(doc_id), F.col("text_hash").alias(text_hash), F.col("spans").alias(name)
+    )
+    return docs.join(found, F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.xxhash64("text") == F.col(text_hash)), how)
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
     """The documents without any benchmark window, with all their columns."""
-    bad = find_contamination(docs, benchmark, size).where(F.size("spans") > 0).select("doc_id")
-    return docs.join(bad, "doc_id", "left_anti")
+    return _with_findings(docs, benchmark, size, "left_anti", "_".join(["found", *docs.columns]))
 
 
 def cut_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
@@ -99,9 +110,8 @@ def cut_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> D
     Texts without a hit, null ones too, stay as they are.
     """
     name = "_".join(["spans", *docs.columns])  # unlike any column of the documents
-    spans = find_contamination(docs, benchmark, size).where(F.size("spans") > 0).select("doc_id", F.col("spans").alias(name))
     any_case = WORD.replace(r"\x3A-\x60", r"\x3A-\x40\x5B-\x60")
     pieces = F.regexp_extract_all("text", F.lit(f"{any_case}(?:{BETWEEN_WORDS.replace(r'\x3A-\x60', r'\x3A-\x40\x5B-\x60')})?"), F.lit(0))
     rest = F.filter(pieces, lambda _, i: ~F.exists(name, lambda s: (s["start"] <= i) & (i < s["end"])))
     text = F.when(F.col(name).isNull(), F.col("text")).otherwise(F.array_join(rest, ""))
-    return docs.join(spans, "doc_id", "left").withColumn("text", text).select(*docs.columns)
+    return _with_findings(docs, benchmark, size, "left", name).withColumn("text", text).select(*docs.columns)

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelens.llm.common import shared_folder, written
+from scorelens.llm.common import shared_folder, with_ids, written
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -40,8 +40,8 @@ class DigestIndex:
         text, its document stays and all copies in the batch go. Otherwise the longest original text
         stays, then the smallest doc_id. Returns one row per document: doc_id, keep_id, group_size
         (rows of the batch with that text), kept, text_sha256. Null texts count as empty; an empty
-        batch gives no rows; other columns of the batch are ignored. Adding a batch twice is safe:
-        known digests are not appended again.
+        batch gives no rows; other columns of the batch are ignored. A row without doc_id stays only if
+        no row with one has its text. Adding a batch twice is safe: known digests are not appended again.
         """
         digests = written(docs.select(
             "doc_id",
@@ -49,7 +49,7 @@ class DigestIndex:
             F.coalesce(F.length("text"), F.lit(0)).alias("length"),
         ))
         groups = written(digests.groupBy("text_sha256").agg(
-            F.min(F.struct(-F.col("length"), "doc_id"))["doc_id"].alias("best_id"),
+            F.min(F.struct(F.isnull("doc_id"), -F.col("length"), "doc_id"))["doc_id"].alias("best_id"),
             F.count("*").alias("group_size"),
         ))
         index = self.spark.table(self.table)
@@ -62,7 +62,7 @@ class DigestIndex:
             .select("text_sha256", "keep_id", "group_size")
         )
         return digests.join(verdicts, "text_sha256").select(
-            "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256"
+            "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
         )
 
 
@@ -74,5 +74,4 @@ def deduplicate(docs: DataFrame, buckets: int = 16) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents that stay, with all their columns."""
-    kept = deduplicate(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    return with_ids(docs, deduplicate(docs).where("kept"))

@@ -114,6 +114,12 @@ def train(docs: DataFrame, ratings: DataFrame, sample: int = 10_000) -> tuple[np
     return linear_model(hashed, labeller_model(ballots))
 
 
+def rejection(texts: pa.Array, weights: np.ndarray, bias: float) -> np.ndarray:
+    """The scorer's chance that each text is junk or abuse; null texts count as empty."""
+    z = np.array([weights[features((t.as_py() or "").encode())].sum(dtype=float) + bias for t in texts], float)
+    return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+
+
 def score_quality(docs: DataFrame, ratings: DataFrame, sample: int = 10_000) -> DataFrame:
     """Judge every whole text (doc_id, text) with a scorer trained by `train`.
 
@@ -124,13 +130,21 @@ def score_quality(docs: DataFrame, ratings: DataFrame, sample: int = 10_000) ->
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            z = np.array([weights[features((t.as_py() or "").encode())].sum(dtype=float) + bias for t in rows["text"]], float)
-            score = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+            score = rejection(rows["text"], weights, bias)
             yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(score), pa.array(score < 0.5)], ["doc_id", "reject_score", "kept"])
 
     return docs.select("doc_id", "text").mapInArrow(judge, "doc_id bigint, reject_score double, kept boolean")
 
 
 def drop_rejected(docs: DataFrame, ratings: DataFrame, sample: int = 10_000) -> DataFrame:
-    """The documents that the scorer keeps, with all their columns."""
-    return docs.join(score_quality(docs, ratings, sample).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """The documents that the scorer keeps, with all their columns.
+
+    Each row is judged where it is read, so texts are not shuffled and doc_id may be null or repeated.
+    """
+    weights, bias = train(docs, ratings, sample)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            yield rows.filter(pa.array(rejection(rows["text"], weights, bias) < 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)

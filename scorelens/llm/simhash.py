@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from scorelens.llm.common import written
+from scorelens.llm.common import with_ids, written
 from scorelens.llm.components import connected_components
 
 #: The bits of every byte value, lowest first.
@@ -169,7 +169,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
 
     Returns doc_id, fingerprint (16 hex digits) and component_id, the smallest doc_id reachable over
     links, itself included. Null, empty and wordless texts have fingerprint 0 and are linked like any
-    other. Equal fingerprints are matched once, however many documents have them.
+    other. Equal fingerprints are matched once, however many documents have them. Rows without doc_id
+    are linked too, but name no group: component_id is null where no row of a group has one.
     """
     prints = written(fingerprints(docs, shingle))
     firsts = written(prints.groupBy("print").agg(F.min("doc_id").alias("first")))
@@ -186,5 +187,4 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """One document of each group, that with the smallest doc_id, with all its columns."""
-    kept = near_duplicates(docs, shingle, distance).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    return with_ids(docs, near_duplicates(docs, shingle, distance).where("doc_id <=> component_id"))

@@ -36,6 +36,14 @@ def docs(spark, texts):
     return spark.createDataFrame([(i, t, "x", 1) for i, t in texts.items()], SCHEMA).repartition(3)
 
 
+@pytest.fixture(scope="session")
+def odd_docs(spark):
+    """Made-up rows with missing and repeated ids and clashing column names."""
+    prose = " ".join(f"word{k}" for k in range(40))
+    rows = [(1, prose), (1, prose), (2, prose), (None, prose), (None, None), (None, "mail a@b.example"), (4, "other")]
+    return spark.createDataFrame([(i, t, "x", 1) for i, t in rows], SCHEMA)
+
+
 @pytest.fixture(scope="session")
 def no_docs(spark):
     return spark.createDataFrame([], SCHEMA)

@@ -22,7 +22,9 @@ def benchmark(spark, texts):
     return spark.createDataFrame(items, "item_id bigint, text string")
 
 
-def test_contamination_matches_a_scan(docs, texts, benchmark):
+@pytest.mark.parametrize("most", [1_000_000, 0])
+def test_contamination_matches_a_scan(docs, texts, benchmark, monkeypatch, most):
+    monkeypatch.setattr(decontaminate, "BROADCAST_WINDOWS", most)
     windows: dict[tuple, set[str]] = {}
     for r in benchmark.collect():
         item = words(r.text)
@@ -53,6 +55,19 @@ def test_nothing_to_match(docs, no_docs, benchmark, texts):
     assert decontaminate.drop_contaminated(docs, benchmark.limit(0)).count() == len(texts)
 
 
+def test_rows_without_or_with_repeated_ids(spark, odd_docs):
+    prose = odd_docs.first().text
+    benchmark = spark.createDataFrame([(1, prose), (None, "other"), (None, None)], "item_id bigint, text string")
+    clean = decontaminate.drop_contaminated(odd_docs, benchmark)
+    assert clean.columns == odd_docs.columns
+    assert {(r.doc_id, r.text) for r in clean.collect()} == {(None, None), (None, "mail a@b.example")}
+    assert decontaminate.cut_contaminated(odd_docs, benchmark).where("text = ''").count() == 5
+    ratings = spark.createDataFrame([(1, 1, 0), (None, 0, 1), (2, None, None)], "doc_id bigint, quality int, toxic int")
+    assert quality.drop_rejected(odd_docs, ratings).count() == 7
+    for report in (licenses.license_report, personal_data.personal_data_report):
+        assert report(odd_docs).count() == 7
+
+
 def test_license_phrases_and_misspelt_notices():
     n, places = licenses.find_notices("Code under the MIT-License. Licensed undr the Apache Licence, version 2.0")
     assert n == 13
