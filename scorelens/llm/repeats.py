@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from scorelens.llm.common import written
 
@@ -59,13 +60,14 @@ def first_digits(docs: DataFrame, length: int) -> DataFrame:
 def open_pieces(docs: DataFrame, length: int) -> DataFrame:
     """The pieces of text whose windows share a first digit that other documents have too.
 
-    `docs` has doc_id, text and digits, the document's repeated first digits. Returns digit, doc_id,
-    start and piece, the bytes that the windows cover.
+    `docs` has doc_id, text, digits, the document's repeated first digits, and busy, those of them that are
+    dealt to several groups and to how many. Returns digit (or a number for the group of a busy one),
+    doc_id, start, piece, the bytes that the windows cover, and dealt, whether its digit is busy.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            for doc_id, text, repeated in zip(rows["doc_id"], rows["text"], rows["digits"], strict=True):
+            for doc_id, text, repeated, busy in zip(rows["doc_id"], rows["text"], rows["digits"], rows["busy"], strict=True):
                 text = text.as_py().encode()
                 low = window_digits(text, length)
                 begins = np.flatnonzero(np.r_[True, low[1:] != low[:-1]])
@@ -73,26 +75,32 @@ def open_pieces(docs: DataFrame, length: int) -> DataFrame:
                 live = np.isin(low[begins], repeated.values.to_numpy())
                 begins, ends = begins[live], ends[live]
                 pieces = [text[a:b] for a, b in zip(begins.tolist(), ends.tolist(), strict=True)]
+                digit, dealt = low[begins], np.zeros(len(begins), bool)
+                for part in busy.as_py():
+                    own = low[begins] == part["digit"]
+                    digit[own] ^= xxh64_intdigest(b"%d" % doc_id.as_py()) % part["groups"] << 32
+                    dealt |= own
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(low[begins]), pa.repeat(doc_id, len(begins)), pa.array(begins), pa.array(pieces, pa.binary())],
-                    ["digit", "doc_id", "start", "piece"],
+                    [pa.array(digit), pa.repeat(doc_id, len(begins)), pa.array(begins), pa.array(pieces, pa.binary()), pa.array(dealt)],
+                    ["digit", "doc_id", "start", "piece", "dealt"],
                 )
 
-    return docs.mapInArrow(run, "digit bigint, doc_id bigint, start bigint, piece binary")
+    return docs.mapInArrow(run, "digit bigint, doc_id bigint, start bigint, piece binary, dealt boolean")
 
 
 def repeated_spans(pieces: DataFrame, length: int) -> DataFrame:
     """Spans (doc_id, start, end) of windows that also occur in a document with a smaller doc_id.
 
     Pieces come sorted by first digit and document. Within a digit, windows are told apart by all their
-    bytes, so equal ones are exactly the repeats.
+    bytes, so equal ones are exactly the repeats. Where a digit's documents are dealt to groups, each group
+    passes on only the windows of the first document in it that has them, and these are compared again.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digit, seen = None, {}  # the first document of each window, and of each whole piece, of this digit
         for rows in batches:
-            found = []
-            for now, doc_id, start, piece in zip(*(rows[c].to_pylist() for c in ("digit", "doc_id", "start", "piece")), strict=True):
+            found, firsts = [], []
+            for now, doc_id, start, piece, dealt in zip(*(c.to_pylist() for c in rows.columns), strict=True):
                 if now != digit:
                     digit, seen = now, {}
                 if seen.setdefault(piece, doc_id) < doc_id:
@@ -104,32 +112,46 @@ def repeated_spans(pieces: DataFrame, length: int) -> DataFrame:
                             found[-1] = (doc_id, found[-1][1], start + at + length)
                         else:
                             found.append((doc_id, start + at, start + at + length))
-            columns = [*zip(*found, strict=True)] or [(), (), ()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "end"])
+                    elif dealt:
+                        firsts.append((doc_id, start + at, start + at + length, piece[at : at + length]))
+            columns = [*zip(*[(*f, None) for f in found], *firsts, strict=True)] or [()] * 4
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns, kinds)], ["doc_id", "start", "end", "window"])
 
     ordered = pieces.repartition("digit").sortWithinPartitions("digit", "doc_id")
-    return ordered.mapInArrow(run, "doc_id bigint, start bigint, end bigint")
+    spans = written(ordered.mapInArrow(run, "doc_id bigint, start bigint, end bigint, window binary"))
+    undecided = spans.where("window IS NOT NULL")
+    earliest = undecided.groupBy("window").agg(F.min("doc_id").alias("earliest"))
+    late = undecided.join(earliest, "window").where("earliest < doc_id")
+    return spans.where("window IS NULL").drop("window").union(late.select("doc_id", "start", "end"))
 
 
-def cut_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
+def cut_repeats(docs: DataFrame, length: int = 50, group: int = 20_000) -> DataFrame:
     """Cut every byte that lies in a `length`-byte string which a document with a smaller doc_id also has.
 
     Texts (doc_id, text) are taken as UTF-8 and judged as given, not by what is left of them. Returns one
     row per document: doc_id, n_bytes, spans (start and end of each removed run, in order) and kept (the
     remaining bytes joined; they need not be valid UTF-8). Null texts count as empty; texts shorter than
-    `length` stay whole.
+    `length` stay whole, and so do rows without doc_id, which also count as no one's earlier document. Rows
+    that share a doc_id must share the text; they are cut alike.
 
     This is a radix sort of all windows, cut short after `length` bytes. The first digit is one that
     neighbouring windows share, so its pass moves a row for about 18 windows. Windows whose digit only
-    one document has are done; the rest is sorted by digit and told apart by the remaining bytes.
+    one document has are done; the rest is sorted by digit and told apart by the remaining bytes. A digit
+    of more than `group` documents is dealt to several groups, so that no task gets all of a common passage.
     """
-    digit = first_digits(docs, length)
-    shared = written(digit.groupBy("digit").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("digit"))
-    by_doc = written(digit.join(shared, "digit").select("doc_id", "digit"))
+    digit = first_digits(docs.where("doc_id IS NOT NULL"), length)
+    groups = F.ceil(F.count("*") / group)
+    shared = written(
+        digit.groupBy("digit").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), groups.alias("groups")).where("a < b")
+        .select("digit", F.when(F.col("groups") > 1, F.col("groups")).alias("groups"))
+    )
+    by_doc = written(digit.join(shared, "digit").select("doc_id", "digit", "groups"))
+    busy = F.collect_list(F.when(F.col("groups").isNotNull(), F.struct("digit", "groups"))).alias("busy")
     opened = written(
-        docs.select("doc_id", "text").join(by_doc.groupBy("doc_id").agg(F.collect_list("digit").alias("digits")), "doc_id")
+        docs.select("doc_id", "text").join(by_doc.groupBy("doc_id").agg(F.collect_list("digit").alias("digits"), busy), "doc_id")
     )
-    spans = written(repeated_spans(open_pieces(opened, length), length))
+    spans = repeated_spans(open_pieces(opened, length), length)
     merged = spans.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("found"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pytest
 import xxhash
 
 from scorelens.llm import exact_dedup, repeats, simhash
@@ -67,7 +68,8 @@ def test_components_of_a_long_chain(spark):
     assert got == {**{k: 0 for k in range(51)}, 100: 100, 101: 100}
 
 
-def test_repeated_passages_match_a_scan_of_all_windows(docs, texts):
+@pytest.mark.parametrize("group", [20_000, 2])
+def test_repeated_passages_match_a_scan_of_all_windows(docs, texts, group):
     seen: set[bytes] = set()
     want = {}
     for i, t in sorted(texts.items()):
@@ -78,10 +80,23 @@ def test_repeated_passages_match_a_scan_of_all_windows(docs, texts):
             gone[k : k + 50] |= window in seen
         seen.update(windows)
         want[i] = (len(text), np.frombuffer(text, np.uint8)[~gone].tobytes())
-    got = {r.doc_id: (r.n_bytes, bytes(r.kept)) for r in repeats.cut_repeats(docs).collect()}
+    got = {r.doc_id: (r.n_bytes, bytes(r.kept)) for r in repeats.cut_repeats(docs, group=group).collect()}
     assert got == want
 
 
+def test_rows_without_or_with_repeated_ids(odd_docs):
+    def left(df):
+        return sorted((r.doc_id or 0, r.text or "") for r in df.collect())
+
+    prose = odd_docs.first().text
+    for drop in (exact_dedup.drop_copies, simhash.drop_near_duplicates):
+        got = left(drop(odd_docs))
+        assert [r for r in got if r[0]] == [(1, prose), (1, prose), (4, "other")]
+        assert (0, "") in got and (0, "mail a@b.example") in got
+    kept = sorted((r.doc_id or 0, len(r.kept)) for r in repeats.cut_repeats(odd_docs).collect())
+    assert kept == [(0, 0), (0, 16), (0, len(prose)), (1, len(prose)), (1, len(prose)), (2, 0), (4, 5)]
+
+
 def test_empty_tables(no_docs):
     assert exact_dedup.deduplicate(no_docs).count() == 0
     assert simhash.near_duplicates(no_docs).count() == 0
