@@ -13,15 +13,19 @@ from pyspark.sql import functions as F
 
 #: Phrases that name a licence, as consecutive words.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-#: Short notices of common licences, as words in lower case, and their labels.
+#: Short notices of common licences, as words in lower case, their labels, and the word that tells
+#: the licence from others with the same wording, if there is one.
 NOTICES = {
-    "licensed under the mit license": "mit",
-    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
-    "licensed under the apache license version 2 0": "apache",
-    "licensed under the gnu general public license": "gpl",
-    "redistribution and use in source and binary forms": "bsd",
-    "subject to the terms of the mozilla public license": "mpl",
-    "licensed under a creative commons attribution": "cc-by",
+    "licensed under the mit license": ("mit", "mit"),
+    "licensed under the bsd license": ("bsd", "bsd"),
+    "licensed under the isc license": ("isc", "isc"),
+    "licensed under the gpl license": ("gpl", "gpl"),
+    "permission is hereby granted free of charge to any person obtaining a copy": ("mit", ""),
+    "licensed under the apache license version 2 0": ("apache", "apache"),
+    "licensed under the gnu general public license": ("gpl", "general"),
+    "redistribution and use in source and binary forms": ("bsd", ""),
+    "subject to the terms of the mozilla public license": ("mpl", "mozilla"),
+    "licensed under a creative commons attribution": ("cc-by", "attribution"),
 }
 #: Word bytes in lower case, everything else as a space.
 WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
@@ -34,12 +38,21 @@ def seeds(notice: bytes, errors: int) -> list[tuple[int, bytes]]:
     return [(a, notice[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
+def name_pattern(name: str) -> regex.Pattern:
+    """A licence's name as a whole word: as it is if short, since GPL and MPL differ by a letter, or else with one edit."""
+    return regex.compile(b"(?<![^ ])(?:%s){e<=%d}(?![^ ])" % (name.encode(), len(name) > 3) if name else b"")
+
+
 @cache
-def patterns(errors: int) -> list[tuple[str, int, list[tuple[int, bytes]], regex.Pattern]]:
-    """Label, length, seeds and bounded-error pattern of each notice."""
+def patterns(errors: int) -> list[tuple[str, int, list[tuple[int, bytes]], regex.Pattern, regex.Pattern]]:
+    """Label, length, seeds, bounded-error pattern and name pattern of each notice."""
     return [
-        (label, len(notice), seeds(notice.encode(), errors), regex.compile(b"(?b)(?:%s){e<=%d}" % (notice.encode(), errors)))
-        for notice, label in NOTICES.items()
+        (
+            label, len(notice),
+            [(notice.index(f" {name} "), b" %s " % name.encode())] if 0 < len(name) <= 3 else seeds(notice.encode(), errors),
+            regex.compile(b"(?b)(?:%s){e<=%d}" % (notice.encode(), errors)), name_pattern(name),
+        )
+        for notice, (label, name) in NOTICES.items()
     ]
 
 
@@ -65,12 +78,12 @@ def find_notices(text: str, errors: int = 4) -> tuple[int, list[tuple]]:
         (label, word_at(at), 0, 1.0, True)
         for phrase, label in PHRASES.items() for at in occurrences(b" %s " % phrase.encode(), joined)
     ]
-    for label, length, parts, pattern in patterns(errors):
+    for label, length, parts, pattern, name in patterns(errors):
         starts = sorted({at - offset for offset, part in parts for at in occurrences(part, joined)})
         done = 0
         for start in starts:
             match = pattern.search(joined, max(done, start - errors), start + length + errors) if start + length > done else None
-            if match:
+            if match and name.search(joined, match.start(), joined.find(b" ", match.end() - 1)):
                 edits, done = sum(match.fuzzy_counts), match.end()
                 found.append((label, max(0, word_at(match.start())), edits, 1 - edits / length, False))
     return len(words), sorted(found, key=lambda f: (f[1], f[0], not f[4]))
@@ -81,8 +94,9 @@ def find_licenses(docs: DataFrame, errors: int = 4) -> DataFrame:
 
     Returns doc_id, n_words and places: label, first word (from 0), edits, similarity (1 for an exact
     phrase) and whether it is an exact phrase. Words are compared in lower case; null and empty texts
-    have no places. A notice with few edits keeps one of its parts intact; exact search for the parts
-    gives the spots where the bounded-error pattern is tried.
+    have no places. Edits may fall on the common wording of a notice; the word that names the licence
+    must be there, with one edit at most. A notice with few edits keeps one of its parts intact; exact
+    search for the parts gives the spots where the bounded-error pattern is tried.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

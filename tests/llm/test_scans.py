@@ -77,6 +77,20 @@ def test_license_phrases_and_misspelt_notices():
     assert licenses.find_notices("") == (0, [])
 
 
+@pytest.mark.parametrize(("name", "labels"), [
+    ("MIT", {"mit"}), ("BSD", {"bsd"}), ("ISC", {"isc"}), ("GPL", {"gpl"}), ("MPL", set()), ("zlib", set()), ("", set()),
+])
+def test_notices_with_the_same_wording_differ_by_name(name, labels):
+    for notice in (f"Licensed under the {name} License", f"It is licenced undr the {name} Licence."):
+        assert {p[0] for p in licenses.find_notices(notice)[1]} == labels
+
+
+def test_license_names_may_have_one_edit():
+    text = "licensed under the bsd license, licensed under the mit license; licensed under the apach license version 2.0"
+    assert [p[:2] for p in licenses.find_notices(text)[1] if not p[4]] == [("bsd", 0), ("mit", 5), ("apache", 10)]
+    assert licenses.find_notices("Licensed under a Creative Commons distribution")[1] == []
+
+
 def test_license_report_covers_every_document(docs, no_docs, texts):
     got = {r.doc_id: (r.n_words, r.n_base, r.first_word, r.score) for r in licenses.license_report(docs).collect()}
     assert got == {i: (len(words(t)), 0, None, 0.0) for i, t in texts.items()}
