@@ -27,6 +27,17 @@ NOTICES = {
     "subject to the terms of the mozilla public license": ("mpl", "mozilla"),
     "licensed under a creative commons attribution": ("cc-by", "attribution"),
 }
+#: Short names of Creative Commons licences, before their terms.
+SHORT_FORMS = (b" cc by ", b" creative commons by ")
+#: Terms that may follow a Creative Commons licence's name, in the order in which labels give them.
+TERMS = {
+    "nc": regex.compile(b" (?:nc|(?:noncommercial){e<=2})(?= )"),
+    "sa": regex.compile(b" (?:sa|(?:sharealike){e<=2})(?= )"),
+    "nd": regex.compile(b" (?:nd|no ?deriv[a-z]*(?: works?)?)(?= )"),
+}
+#: What shows that "cc by" without terms is a licence: its version after it, or words of licensing around it.
+VERSION = regex.compile(b" (?:1 0|2 0|2 5|3 0|4 0)(?= )")
+LICENSING = regex.compile(b"(?:licen[cs]e){e<=1}| under (?:a |the )?(?:cc|creative commons) by ")
 #: Word bytes in lower case, everything else as a space.
 WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
 PLACES = "array<struct<label:string,word:bigint,errors:int,similarity:double,exact:boolean>>"
@@ -63,6 +74,24 @@ def occurrences(part: bytes, text: bytes) -> Iterator[int]:
         at = text.find(part, at + 1)
 
 
+def creative_commons_terms(text: bytes, at: int) -> tuple[str, int]:
+    """Label of a Creative Commons licence whose name ends before the space at `at`, and where its terms end."""
+    terms = set()
+    while found := next(((t, m.end()) for t, pattern in TERMS.items() if (m := pattern.match(text, at))), None):
+        terms.add(found[0])
+        at = found[1]
+    return "-".join(["cc-by", *(t for t in TERMS if t in terms)]), at
+
+
+def short_forms(text: bytes) -> Iterator[tuple[str, int]]:
+    """Labels and places of Creative Commons licences given by their short names, such as CC BY-NC 4.0."""
+    for name in SHORT_FORMS:
+        for at in occurrences(name, text):
+            label, end = creative_commons_terms(text, at + len(name) - 1)
+            if label != "cc-by" or VERSION.match(text, end) or LICENSING.search(text, max(0, at - 25), end + 10):
+                yield label, at
+
+
 def find_notices(text: str, errors: int = 4) -> tuple[int, list[tuple]]:
     """Number of words, and the places of phrases (exact) and of notices with at most `errors` edits."""
     words = text.encode().translate(WORDS).split()
@@ -78,14 +107,17 @@ def find_notices(text: str, errors: int = 4) -> tuple[int, list[tuple]]:
         (label, word_at(at), 0, 1.0, True)
         for phrase, label in PHRASES.items() for at in occurrences(b" %s " % phrase.encode(), joined)
     ]
+    found += [(label, word_at(at), 0, 1.0, False) for label, at in short_forms(joined)]
     for label, length, parts, pattern, name in patterns(errors):
         starts = sorted({at - offset for offset, part in parts for at in occurrences(part, joined)})
         done = 0
         for start in starts:
             match = pattern.search(joined, max(done, start - errors), start + length + errors) if start + length > done else None
-            if match and name.search(joined, match.start(), joined.find(b" ", match.end() - 1)):
+            end = joined.find(b" ", match.end() - 1) if match else 0
+            if match and name.search(joined, match.start(), end):
                 edits, done = sum(match.fuzzy_counts), match.end()
-                found.append((label, max(0, word_at(match.start())), edits, 1 - edits / length, False))
+                full = creative_commons_terms(joined, end)[0] if label == "cc-by" else label
+                found.append((full, max(0, word_at(match.start())), edits, 1 - edits / length, False))
     return len(words), sorted(found, key=lambda f: (f[1], f[0], not f[4]))
 
 
@@ -95,7 +127,8 @@ def find_licenses(docs: DataFrame, errors: int = 4) -> DataFrame:
     Returns doc_id, n_words and places: label, first word (from 0), edits, similarity (1 for an exact
     phrase) and whether it is an exact phrase. Words are compared in lower case; null and empty texts
     have no places. Edits may fall on the common wording of a notice; the word that names the licence
-    must be there, with one edit at most. A notice with few edits keeps one of its parts intact; exact
+    must be there, with one edit at most. Creative Commons licences are also found by their short names,
+    and their labels hold their terms, as in cc-by-nc-sa. A notice with few edits keeps one of its parts intact; exact
     search for the parts gives the spots where the bounded-error pattern is tried.
     """
 

@@ -91,6 +91,19 @@ def test_license_names_may_have_one_edit():
     assert licenses.find_notices("Licensed under a Creative Commons distribution")[1] == []
 
 
+@pytest.mark.parametrize(("text", "label"), [
+    ("Licensed under CC BY-NC 4.0.", "cc-by-nc"), ("(CC-BY-SA-3.0)", "cc-by-sa"), ("see CC BY-ND", "cc-by-nd"),
+    ("CC BY-NC-SA", "cc-by-nc-sa"), ("a Creative Commons BY-ND-NC 1.0 text", "cc-by-nc-nd"), ("© Ann, CC BY 4.0", "cc-by"),
+    ("Licensd under CC BY", "cc-by"), ("shared under the CC BY", "cc-by"), ("cc by mail, 4 people", None), ("cc bylaws", None),
+    ("Licensed under a Creative Commons Attribution 4.0 licence", "cc-by"),
+    ("Licensed under a Creative Commons Attribution-NonComercial 4.0 licence", "cc-by-nc"),
+    ("licensed under the Creative Commons Attribution Non-Commercial Share Alike", "cc-by-nc-sa"),
+    ("Licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 licence", "cc-by-nc-nd"),
+])
+def test_creative_commons_terms(text, label):
+    assert {p[0] for p in licenses.find_notices(text)[1]} == ({label} if label else set())
+
+
 def test_license_report_covers_every_document(docs, no_docs, texts):
     got = {r.doc_id: (r.n_words, r.n_base, r.first_word, r.score) for r in licenses.license_report(docs).collect()}
     assert got == {i: (len(words(t)), 0, None, 0.0) for i, t in texts.items()}
