@@ -12,8 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Common English insults.
-INSULTS = frozenset(b"clown disgusting idiot loser moron pathetic scum stupid trash worthless".split())
 #: Word bytes in lower case, everything else as a space.
 WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
 UPPER, MARKS = bytes(range(65, 91)), b"!#$%&*|"
@@ -33,11 +31,10 @@ def shares(text: bytes, words: list[bytes]) -> tuple[float, float, float]:
 
 
 def votes(text: bytes) -> list[int]:
-    """What each heuristic says: shouting, noise marks, repetition and insults reject, or else abstain."""
+    """What each heuristic says: shouting, noise marks and repetition reject, or else abstain."""
     words = text.translate(WORDS).split()
     upper, marks, repeats = shares(text, words)
-    insults = sum(w in INSULTS for w in words)
-    return [REJECT if said else ABSTAIN for said in (upper > 0.3, marks > 0.05, repeats > 0.3, insults > 0)]
+    return [REJECT if said else ABSTAIN for said in (upper > 0.3, marks > 0.05, repeats > 0.3)]
 
 
 def features(text: bytes) -> np.ndarray:
@@ -90,11 +87,29 @@ def linear_model(rows: list[np.ndarray], reject: np.ndarray, rounds: int = 150)
     return (odds * scale).astype(np.float32), float(bias)
 
 
+def taught_votes(rows: list[np.ndarray], ratings: np.ndarray) -> np.ndarray:
+    """What the words of each row say, as ratings of other rows teach them: reject, or else abstain.
+
+    So abuse is known in any language that raters read, without a list of insults. The rows are halved
+    by their features, which keeps equal texts together, and each half is judged by what the other taught.
+    """
+    half = np.array([crc32(r.tobytes()) & 1 for r in rows], int)
+    says = np.full(len(rows), ABSTAIN)
+    for k in (0, 1):
+        others = np.flatnonzero((half != k) & (ratings != ABSTAIN))
+        weights, bias = linear_model([rows[i] for i in others], (ratings[others] == REJECT).astype(float))
+        for i in np.flatnonzero(half == k):
+            if weights[rows[i]].sum(dtype=float) + bias > 0:
+                says[i] = REJECT
+    return says
+
+
 def train(docs: DataFrame, ratings: DataFrame, sample: int = 10_000) -> tuple[np.ndarray, float]:
     """Learn to reject documents (doc_id, text) from heuristics and people's ratings (doc_id, quality, toxic).
 
     Fits on at most `sample` rated documents, chosen by the hash of their id. Ratings are one more
-    labeller, which may err: quality 0 or toxic 1 rejects, null values say nothing.
+    labeller, which may err: quality 0 or toxic 1 rejects, null values say nothing. The words they teach
+    are another, which tells abuse that no heuristic sees from slips of the raters.
     """
     rating = F.when((F.col("quality") == 0) | (F.col("toxic") == 1), REJECT).when(
         F.coalesce("quality", "toxic").isNotNull(), KEEP).otherwise(ABSTAIN)
@@ -109,9 +124,9 @@ def train(docs: DataFrame, ratings: DataFrame, sample: int = 10_000) -> tuple[np
 
     chosen = docs.select("doc_id", "text").join(F.broadcast(rated), "doc_id")
     rows = chosen.mapInArrow(read, "votes array<int>, features binary").toArrow()
-    ballots = np.array(rows["votes"].to_pylist(), np.int64).reshape(len(rows), 5)
+    ballots = np.array(rows["votes"].to_pylist(), np.int64).reshape(len(rows), 4)
     hashed = [np.frombuffer(x.as_py(), np.int32).astype(np.int64) for x in rows["features"]]
-    return linear_model(hashed, labeller_model(ballots))
+    return linear_model(hashed, labeller_model(np.column_stack([ballots, taught_votes(hashed, ballots[:, -1])])))
 
 
 def rejection(texts: pa.Array, weights: np.ndarray, bias: float) -> np.ndarray:

@@ -156,3 +156,19 @@ def test_quality_on_held_out_rows(spark, texts, no_docs):
     assert np.mean([got[i] != bad[i] for i in range(400, 600)]) > 0.97
     assert quality.score_quality(docs, ratings.limit(0)).where("kept").count() == 601
     assert quality.score_quality(no_docs, ratings).count() == 0
+
+
+def test_ratings_teach_rare_insults(spark):
+    # Made-up documents: prose, some shouting, and few with invented insults that no heuristic knows; raters err at times.
+    rng = np.random.default_rng(3)
+    plain, insults = [f"w{k}" for k in range(200)], ["grumblefink", "snotterel", "Dölmerich", "zoquetazo"]
+    rows, rated, kind = [], [], rng.choice(["prose", "shout", "insult"], 2500, p=[0.78, 0.18, 0.04])
+    for i, k in enumerate(kind):
+        text = " ".join([*rng.choice(plain, 40), *(rng.choice(insults, 2) if k == "insult" else [])])
+        rows.append((i, text.upper() if k == "shout" else text))
+        rated.append((i, int(k != "shout"), int(k == "insult" or rng.random() < 0.05)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    ratings = spark.createDataFrame(rated[:1500], "doc_id bigint, quality int, toxic int")
+    kept = np.array([r.kept for r in quality.score_quality(docs, ratings).orderBy("doc_id").collect()])[1500:]
+    share = {k: kept[kind[1500:] == k].mean() for k in ("prose", "shout", "insult")}
+    assert share["prose"] > 0.97 and share["shout"] < 0.03 and share["insult"] < 0.1, share
