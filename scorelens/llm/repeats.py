@@ -135,9 +135,9 @@ def cut_repeats(docs: DataFrame, length: int = 50, group: int = 20_000) -> DataF
     `length` stay whole, and so do rows without doc_id, which also count as no one's earlier document. Rows
     that share a doc_id must share the text; they are cut alike.
 
-    This is a radix sort of all windows, cut short after `length` bytes. The first digit is one that
-    neighbouring windows share, so its pass moves a row for about 18 windows. Windows whose digit only
-    one document has are done; the rest is sorted by digit and told apart by the remaining bytes. A digit
+    Windows of `length` bytes are dealt out once by a hash, here called their first digit, which about 18
+    neighbouring windows share, so that a row moves for all of them. Windows whose digit only one document
+    has are done; the rest is grouped by digit and told apart by a lookup of their whole bytes. A digit
     of more than `group` documents is dealt to several groups, so that no task gets all of a common passage.
     """
     digit = first_digits(docs.where("doc_id IS NOT NULL"), length)
