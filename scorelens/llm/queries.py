@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorelens.llm import decontaminate, exact_dedup, licenses, packing, quality, repeats, simhash, tokens
+from scorelens.llm.filter_audit import audit_filters
 from scorelens.llm.personal_data import personal_data_report
+from scorelens.llm.vector_search import largest_products, whole_steps
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,3 +65,14 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats 50 bytes or more of an earlier one, and what stays without it."""
     return repeats.repeats_report(_table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove in each language, at every step of all their orders."""
+    return audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors with the largest inner products for every twentieth one, in steps of 1/64."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", whole_steps(F.col("embedding"), 64).alias("vector"))
+    return largest_products(vectors, vectors.where("vec_id % 20 = 0").withColumnRenamed("vec_id", "query_id"))
