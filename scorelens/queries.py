@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from scorelens.operators.bands import assign_bands
-from scorelens.plans import catalogue, difficulty, exports, model, plays, quality, ratings, recommend, regions
+from scorelens.plans import catalogue, difficulty, exports, gains, model, plays, quality, ratings, recommend, regions, sessions
 from scorelens import streaming
 from scorelens.schemas import TABLES
 from scorelens.session import checkpoint_root
@@ -248,6 +248,16 @@ def fitted_chart_difficulty(spark: SparkSession, tables_dir: str) -> DataFrame:
     return difficulty.fitted_chart_difficulty(Tables(spark, tables_dir).score_log)
 
 
+def play_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Single plays grouped into visits to the arcade: how long, how much and how well players play."""
+    return sessions.play_sessions(Tables(spark, tables_dir).score_log)
+
+
+def charts_that_raise_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per band and chart, how often a play raised the player's rating and by how much."""
+    return gains.charts_that_raise_ratings(Tables(spark, tables_dir).score_log)
+
+
 def recommend_for_each_player(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each player's popular list: the list of the band their rating floors to."""
     t = Tables(spark, tables_dir)
