@@ -549,3 +549,8 @@ def stream_popular_ranking_by_band(spark: SparkSession, tables_dir: str) -> Data
     scores = _stream(spark, tables_dir, "b50")
     job = streaming.popular_ranking_stream(spark, scores, t.players, t.musics, _run_folder(spark, "popular_ranking"))
     return job.result()
+
+
+def stream_player_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every player's rating, plays and latest play kept current as single plays stream in."""
+    return streaming.player_ratings_stream(spark, _stream(spark, tables_dir, "score_log"), _run_folder(spark, "player_ratings")).result()

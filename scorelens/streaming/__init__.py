@@ -1,18 +1,15 @@
 """Structured Streaming versions of the analyses that must stay current as rows arrive.
 
-Each job is a built-in streaming aggregation (state kept per key in Spark's
-state store, combined per micro-batch before it is shuffled) whose updated
-rows go to an epoch changelog: every micro-batch is written to its own
-folder named by its batch id, so a batch replayed after a failure overwrites
-its own output and nothing is lost or counted twice.  The published result is
-a view over the changelog that keeps the latest row per key.
+Every micro-batch is reduced to a summary in a folder of its own, named by its
+batch id, so a batch replayed after a failure overwrites its own output and
+nothing is lost or counted twice.  Results are aggregations over summaries.
 """
 
-from scorelens.streaming.changelog import EpochChangelog
 from scorelens.streaming.jobs import (
     StreamRun,
     chart_pass_stats_stream,
     play_totals_stream,
+    player_ratings_stream,
     players_by_region_stream,
     popular_ranking_stream,
     rating_histogram_stream,
@@ -20,10 +17,10 @@ from scorelens.streaming.jobs import (
 )
 
 __all__ = [
-    "EpochChangelog",
     "StreamRun",
     "chart_pass_stats_stream",
     "play_totals_stream",
+    "player_ratings_stream",
     "players_by_region_stream",
     "popular_ranking_stream",
     "rating_histogram_stream",

@@ -1,25 +1,29 @@
-"""Streaming jobs over the score, player and play-history tables.
-
-Every job reads its source as a file stream (any split of the rows into
-files and micro-batches gives the same result), keeps its state in a
-built-in streaming aggregation and writes updated rows to an
-:class:`EpochChangelog`.  ``StreamRun`` names the changelog and checkpoint
-folders; rerunning with the same folders resumes where the last run stopped.
+"""Streaming jobs over the score, play and player tables.
+
+Every job reduces each micro-batch to the rows its result needs and writes
+them to a folder named by the batch id.  A batch replayed after a failure
+overwrites its own folder, so no row is lost or counted twice, and the result
+is a plain aggregation over the folders.  Results that are bounded by the
+catalogue are carried on from batch to batch instead, so that the newest
+folder holds them whole.  ``StreamRun`` names the folders; a job started with
+the same ones resumes where the last run stopped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from scorelens.functions.regions import region_full_name, region_short_name
+from scorelens.functions.bands import BAND_STEP, WIDE_WIDTH
+from scorelens.operators.bands import band_grid
 from scorelens.operators.histogram import histogram_bins
-from scorelens.operators.pick import pick_struct
+from scorelens.plans import regions as region_plans
 from scorelens.plans.catalogue import chart_catalogue
+from scorelens.plans.plays import BEST_SCORES, usable_plays
 from scorelens.plans.recommend import (
     CHART_KEY,
     LIST_LENGTH,
@@ -31,8 +35,8 @@ from scorelens.plans.recommend import (
     partly_passed,
     rank_charts,
 )
-from scorelens.plans.regions import COMMON_ORDER, FIRST_ORDER
-from scorelens.streaming.changelog import EpochChangelog
+
+Summary = Callable[[DataFrame], DataFrame]
 
 
 @dataclass
@@ -42,42 +46,24 @@ class StreamRun:
     ``folder`` must be shared by all executors (under ``spark.checkpoint.dir``
     on a cluster).  ``available_now`` processes what is there and stops;
     otherwise the query keeps running with ``interval`` between batches.
-    Every ``snapshot_every`` batches the output holds the whole current state,
-    so reading the result starts from there.
     """
 
     folder: str
-    max_files_per_trigger: int | None = None
     available_now: bool = True
     interval: str = "30 seconds"
-    snapshot_every: int | None = 20
 
     @property
     def checkpoint(self) -> str:
         return f"{self.folder.rstrip('/')}/checkpoint"
 
-    @property
-    def output(self) -> str:
-        return f"{self.folder.rstrip('/')}/changelog"
-
-
-def _start(stream: DataFrame, run: StreamRun, mode: str, batch_fn) -> StreamingQuery:
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", run.checkpoint).foreachBatch(batch_fn)
-    writer = writer.trigger(availableNow=True) if run.available_now else writer.trigger(processingTime=run.interval)
-    query = writer.start()
-    if run.available_now:
-        query.awaitTermination()
-    return query
-
-
-def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
-    return T.StructType([T.StructField(n, t, True) for n, t in fields])
+    def table(self, name: str = "summaries") -> str:
+        return f"{self.folder.rstrip('/')}/{name}"
 
 
 class StreamJob:
     """A started streaming query and the view of its current result."""
 
-    def __init__(self, query: StreamingQuery, view):
+    def __init__(self, query: StreamingQuery, view: Callable[[], DataFrame]):
         self.query = query
         self._view = view
 
@@ -85,108 +71,96 @@ class StreamJob:
         return self._view()
 
 
+def _write(rows: DataFrame, table: str, batch_id: int) -> None:
+    rows.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+
+
+def _newest(spark: SparkSession, table: str) -> DataFrame:
+    """The rows of the newest batch that has any."""
+    rows = spark.read.parquet(table)
+    return rows.where(F.col("batch") == rows.agg(F.max("batch")).first()[0]).drop("batch")
+
+
+def _start(
+    stream: DataFrame, run: StreamRun, summarise: Summary, carry: Summary | None = None, publish: Callable[[int], None] | None = None
+) -> StreamingQuery:
+    """Write a summary of every micro-batch; with ``carry``, one of all batches so far, made from the last one and the new rows."""
+    spark = stream.sparkSession
+    # Readers, and the first batch, find an empty table.
+    empty = spark.createDataFrame([], summarise(stream).schema)
+    empty.write.mode("ignore").parquet(f"{run.table()}/batch=-1")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = summarise(batch)
+        if carry:
+            rows = carry(rows.unionByName(spark.read.schema(rows.schema).parquet(f"{run.table()}/batch={batch_id - 1}")))
+        _write(rows, run.table(), batch_id)
+        if publish:
+            publish(batch_id)
+
+    writer = stream.writeStream.option("checkpointLocation", run.checkpoint).foreachBatch(on_batch)
+    writer = writer.trigger(availableNow=True) if run.available_now else writer.trigger(processingTime=run.interval)
+    query = writer.start()
+    if run.available_now:
+        query.awaitTermination()
+    return query
+
+
 def play_totals_stream(spark: SparkSession, regions: DataFrame, run: StreamRun) -> StreamJob:
     """Running total plays per player (nulls skipped, all-null gives 0)."""
-    log = EpochChangelog(
-        spark, run.output, _schema(("user_id", T.LongType()), ("play_count", T.LongType())), ["user_id"], snapshot_every=run.snapshot_every
-    )
-    totals = regions.groupBy("user_id").agg(F.coalesce(F.sum("play_count"), F.lit(0)).cast("bigint").alias("play_count"))
-    query = _start(totals, run, "update", log.write)
-    return StreamJob(query, lambda: log.latest(["user_id"]))
-
-
-def _picks_log(spark: SparkSession, run: StreamRun) -> EpochChangelog:
-    return EpochChangelog(
-        spark,
-        run.output,
-        _schema(("user_id", T.LongType()), ("first_id", T.IntegerType()), ("common_id", T.IntegerType())),
-        ["user_id"],
-        snapshot_every=run.snapshot_every,
-    )
-
-
-def _start_picks(spark: SparkSession, regions: DataFrame, run: StreamRun) -> tuple[StreamingQuery, EpochChangelog]:
-    cols = ["region_id", "play_count", "created"]
-    picks = regions.groupBy("user_id").agg(
-        pick_struct(regions, FIRST_ORDER, cols)["region_id"].alias("first_id"),
-        pick_struct(regions, COMMON_ORDER, cols)["region_id"].alias("common_id"),
-    )
-    log = _picks_log(spark, run)
-    return _start(picks, run, "update", log.write), log
+    query = _start(regions, run, lambda rows: rows.groupBy("user_id").agg(F.sum("play_count").alias("play_count")))
+    return StreamJob(query, lambda: region_plans.play_totals_per_player(spark.read.parquet(run.table())))
+
+
+def _picked_rows(regions: DataFrame) -> DataFrame:
+    """The most-played and the first row of each player: all that later picks can still depend on."""
+    picks = region_plans.region_picks(regions).select("user_id", F.explode(F.array("common", "first")).alias("row"))
+    return picks.select("user_id", "row.*")
 
 
 def players_by_region_stream(spark: SparkSession, regions: DataFrame, run: StreamRun, kind: str = "common") -> StreamJob:
     """Players per full region name of their current most-played (``common``) or first row.
 
-    Late rows with an earlier ``created`` still win: the per-user state is a
-    minimum over all rows seen, with no event-time cut-off.
+    Late rows with an earlier ``created`` still win; there is no event-time cut-off.
     """
-    query, log = _start_picks(spark, regions, run)
-    column = "common_id" if kind == "common" else "first_id"
-
-    def view() -> DataFrame:
-        current = log.latest(["user_id"])
-        named = current.select(region_full_name(F.col(column)).alias("region_id"))
-        return named.groupBy("region_id").agg(F.count(F.lit(1)).alias("len"))
-
-    return StreamJob(query, view)
+    query = _start(regions, run, _picked_rows)
+    count = region_plans.players_by_common_region if kind == "common" else region_plans.players_by_first_region
+    return StreamJob(query, lambda: count(spark.read.parquet(run.table())))
 
 
 def region_mismatch_stream(spark: SparkSession, regions: DataFrame, run: StreamRun) -> StreamJob:
     """Players whose first region's short name differs from their most-played one, kept current.
 
-    The view reads each user's latest picks, so a user whose later rows make
-    the two agree drops out of the result.
+    A user whose later rows make the two agree drops out of the result.
     """
-    query, log = _start_picks(spark, regions, run)
-
-    def view() -> DataFrame:
-        current = log.latest(["user_id"])
-        named = current.select(
-            "user_id",
-            region_short_name(F.col("first_id")).alias("region"),
-            region_short_name(F.col("common_id")).alias("region_common"),
-        )
-        return named.where(F.col("region") != F.col("region_common"))
-
-    return StreamJob(query, view)
+    query = _start(regions, run, _picked_rows)
+    return StreamJob(query, lambda: region_plans.region_mismatch(spark.read.parquet(run.table())))
 
 
 def rating_histogram_stream(
     spark: SparkSession, players: DataFrame, run: StreamRun, start: int = 0, end: int = 16501, width: int = 100
 ) -> StreamJob:
     """Players per 100-wide rating bin, kept current; every bin shown."""
-    n_bins = max(len(range(start, end, width)) - 1, 0)
-    log = EpochChangelog(
-        spark, run.output, _schema(("bin_start", T.IntegerType()), ("count", T.LongType())), ["bin_start"], snapshot_every=run.snapshot_every
-    )
-    index = F.floor((F.col("player_rating") - F.lit(start)) / F.lit(width)).cast("int")
-    counts = (
-        players.select(index.alias("bin"))
-        .where(F.col("bin").isNotNull() & (F.col("bin") >= 0) & (F.col("bin") < n_bins))
-        .groupBy((F.lit(start) + F.col("bin") * F.lit(width)).cast("int").alias("bin_start"))
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
-    query = _start(counts, run, "update", log.write)
+    bin_start = (F.floor((F.col("player_rating") - start) / width) * width + start).cast("int").alias("bin_start")
+
+    def count(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(bin_start).agg(F.count(F.lit(1)).alias("count"))
+
+    query = _start(players, run, count, lambda counts: counts.groupBy("bin_start").agg(F.sum("count").alias("count")))
 
     def view() -> DataFrame:
-        current = log.latest(["bin_start"])
         bins = histogram_bins(spark, start, end, width)
-        return bins.join(current, "bin_start", "left").select(
-            "bin_start", "bin_end", "label", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")
+        return bins.join(_newest(spark, run.table()), "bin_start", "left").select(
+            "bin_start", "bin_end", "label", F.coalesce("count", F.lit(0)).alias("count")
         )
 
     return StreamJob(query, view)
 
 
-# The state counts scores per rating floor and chart; bands are formed when the counts are read.
-FLOOR_COUNTS = _schema(
-    ("floor", T.IntegerType()),
-    ("music_id", T.IntegerType()),
-    ("level", T.IntegerType()),
-    ("score_rows", T.LongType()),
-    ("passed", T.ArrayType(T.LongType())),
-)
+def _add_floor_counts(counts: DataFrame) -> DataFrame:
+    """Counts of :func:`chart_floor_counts` from several batches, added up."""
+    passed = F.array(*[F.sum(F.col("passed")[i]) for i in range(WIDE_WIDTH // BAND_STEP)])
+    return counts.groupBy("floor", *CHART_KEY).agg(F.sum("score_rows").alias("score_rows"), passed.alias("passed"))
 
 
 def chart_pass_stats_stream(
@@ -196,22 +170,8 @@ def chart_pass_stats_stream(
 
     Charts that come to be passed by every row leave the result.
     """
-    log = EpochChangelog(spark, run.output, FLOOR_COUNTS, ["floor", *CHART_KEY], snapshot_every=run.snapshot_every)
-    query = _start(chart_floor_counts(b50, players, pass_achievement=pass_achievement), run, "update", log.write)
-    return StreamJob(query, lambda: partly_passed(floors_to_bands(log.latest(["floor", *CHART_KEY]))))
-
-
-RANKING_SCHEMA = _schema(
-    ("band", T.IntegerType()),
-    ("rank", T.IntegerType()),
-    ("music_id", T.IntegerType()),
-    ("level", T.IntegerType()),
-    ("music_title", T.StringType()),
-    ("difficulty", T.DecimalType(3, 1)),
-    ("passed_players", T.LongType()),
-    ("pass_rate", T.StringType()),
-    ("fingerprint", T.LongType()),
-)
+    query = _start(b50, run, lambda rows: chart_floor_counts(rows, players, pass_achievement=pass_achievement), _add_floor_counts)
+    return StreamJob(query, lambda: partly_passed(floors_to_bands(_newest(spark, run.table()))))
 
 
 def popular_ranking_stream(
@@ -223,46 +183,57 @@ def popular_ranking_stream(
     k: int = LIST_LENGTH,
     pass_achievement: int = PASS_ACHIEVEMENT,
 ) -> StreamJob:
-    """Each band's popular top-``k`` list, republished whenever the band's list changes.
+    """Each band's popular top-``k`` list, published anew with every micro-batch.
 
-    The per-(band, chart) counts are a complete-mode aggregate: their number
-    is bounded by bands times catalogue charts, not by the scores.  Each
-    micro-batch re-ranks them and writes only the bands whose list differs
-    from the published one; a band whose list empties gets a marker row
-    without a rank.
+    Lists and the counts behind them are bounded by bands times catalogue
+    charts, not by the scores.  Bands whose list empties keep a row without a rank.
     """
-    log = EpochChangelog(spark, run.output, RANKING_SCHEMA, ["band"], whole_groups=True, snapshot_every=run.snapshot_every)
-    listings = chart_catalogue(musics).persist()
-
-    def publish(batch: DataFrame, epoch_id: int) -> None:
-        counts = batch.persist()
-        try:
-            ranked = rank_charts(partly_passed(floors_to_bands(counts)), listings, POPULAR, k).select(
-                "band",
-                F.col("rank").cast("int").alias("rank"),
-                *LISTING_KEY,
-                "passed_players",
-                F.col("pass_rate_text").alias("pass_rate"),
-            )
-            entry = F.struct("rank", *LISTING_KEY, "passed_players", "pass_rate")
-            prints = ranked.groupBy("band").agg(F.xxhash64(F.array_sort(F.collect_list(entry))).alias("fingerprint"))
-            published = log.latest_epoch_rows(["band"], before=epoch_id).groupBy("band").agg(F.first("fingerprint").alias("old"))
-            changed = prints.join(published, "band", "full_outer").where(
-                ~F.col("fingerprint").eqNullSafe(F.col("old"))
-            )
-            lists = ranked.join(changed.select("band", "fingerprint"), "band")
-            emptied = changed.where(F.col("fingerprint").isNull()).select("band")
-            markers = emptied.select(
-                "band", *[F.lit(None).cast(f.dataType).alias(f.name) for f in RANKING_SCHEMA.fields if f.name != "band"]
-            )
-            log.write(lists.unionByName(markers.select(*lists.columns)), epoch_id)
-        finally:
-            counts.unpersist()
-
-    query = _start(chart_floor_counts(b50, players, pass_achievement=pass_achievement), run, "complete", publish)
+
+    def publish(batch_id: int) -> None:
+        counts = spark.read.parquet(f"{run.table()}/batch={batch_id}")
+        ranked = rank_charts(partly_passed(floors_to_bands(counts)), chart_catalogue(musics), POPULAR, k)
+        lists = ranked.select("band", "rank", *LISTING_KEY, "passed_players", F.col("pass_rate_text").alias("pass_rate"))
+        _write(band_grid(spark).select("band").join(lists, "band", "left"), run.table("lists"), batch_id)
+
+    count = lambda rows: chart_floor_counts(rows, players, pass_achievement=pass_achievement)
+    query = _start(b50, run, count, _add_floor_counts, publish)
+    return StreamJob(query, lambda: _newest(spark, run.table("lists")).where(F.col("rank").isNotNull()))
+
+
+def player_ratings_stream(spark: SparkSession, log: DataFrame, run: StreamRun, n: int = BEST_SCORES) -> StreamJob:
+    """Every player's rating, charts in it, plays and latest play, kept current as single plays stream in.
+
+    A play counts once, however often and however far apart it arrives, and
+    late plays count in full, so Spark's state remembers a digest of every play
+    without a cut-off; keep that state in RocksDB for large logs.  The run's
+    ``summaries`` table keeps the best scores behind the ratings, one row per
+    player, chart and batch that played it.
+    """
+    columns = ["user_id", *CHART_KEY, "achievement", "dx_rating", "play_time"]
+    plays = usable_plays(log, "dx_rating", "play_time").select(*columns)
+    digest = F.sha2(F.concat_ws(",", *[F.col(c).cast("string") for c in columns]), 256)
+    new = plays.withColumn("play", F.unhex(digest)).dropDuplicates(["play"]).drop("play")
+
+    def best(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("user_id", *CHART_KEY).agg(
+            F.max(F.struct("dx_rating", "achievement")).alias("best"), F.count(F.lit(1)).alias("plays"), F.max("play_time").alias("last_play")
+        ).select("user_id", *CHART_KEY, "best.*", "plays", "last_play")
+
+    query = _start(new, run, best)
 
     def view() -> DataFrame:
-        current = log.latest_epoch_rows(["band"]).where(F.col("rank").isNotNull())
-        return current.select(*[c for c in RANKING_SCHEMA.fieldNames() if c != "fingerprint"])
+        charts = spark.read.parquet(run.table()).groupBy("user_id", *CHART_KEY).agg(
+            F.max("dx_rating").alias("dx_rating"), F.sum("plays").alias("plays"), F.max("last_play").alias("last_play")
+        )
+        counted = F.slice(F.sort_array(F.collect_list("dx_rating"), asc=False), 1, n)
+        return charts.groupBy("user_id").agg(
+            counted.alias("counted"), F.sum("plays").alias("plays"), F.max("last_play").alias("last_play")
+        ).select(
+            "user_id",
+            F.aggregate("counted", F.lit(0).cast("bigint"), lambda total, x: total + x).alias("rating"),
+            F.size("counted").cast("bigint").alias("charts"),
+            "plays",
+            "last_play",
+        )
 
     return StreamJob(query, view)

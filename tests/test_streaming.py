@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from scorelens import streaming
+from scorelens import queries, streaming
 from scorelens.plans import recommend, regions
+from scorelens.plans.plays import player_rating_history
 from scorelens.plans.ratings import rating_histogram_full
 from scorelens.schemas import TABLES
 from scorelens.sources.tables import load_table, stream_table
-from scorelens.streaming.changelog import EpochChangelog
-from tests.helpers import diff, rows_of_spark
+from tests.helpers import diff, duck_for, norm, rows_of_spark
 
 PARTS = 4
+SQL_DIR = Path(queries.__file__).parent / "plans" / "sql"
 
 
 def _split(spark, df, folder):
@@ -53,15 +55,12 @@ def _run_twice(spark, scratch, table, source_df, start_job):
     """Run a job over half the files, forget its last commit, then run over all files."""
     parts = _split(spark, source_df, f"{scratch}/parts")
     inbox = f"{scratch}/inbox"
-    # Snapshots every two batches, so the final view starts from a snapshot.
-    run = streaming.StreamRun(f"{scratch}/run", max_files_per_trigger=1, snapshot_every=2)
+    run = streaming.StreamRun(f"{scratch}/run")
     _feed(parts, inbox, 2)
     start_job(stream_table(spark, inbox, TABLES[table], max_files_per_trigger=1), run)
     _drop_last_commit(run)
     _feed(parts, inbox, PARTS)
-    job = start_job(stream_table(spark, inbox, TABLES[table], max_files_per_trigger=1), run)
-    assert os.path.isdir(f"{run.output}/_snapshots"), "no snapshot was written"
-    return job
+    return start_job(stream_table(spark, inbox, TABLES[table], max_files_per_trigger=1), run)
 
 
 @pytest.fixture()
@@ -143,16 +142,31 @@ def test_popular_ranking_stream(spark, scratch, odd):
     assert got == want, diff(got, want)
 
 
-def test_replayed_snapshot_keeps_the_state_readable(spark, scratch):
-    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
-    log = EpochChangelog(spark, f"{scratch}/log", schema, ["k"], snapshot_every=2)
-    for epoch in range(3):
-        log.write(spark.range(5).selectExpr("id + {0} AS k".format(epoch), f"{epoch}L AS v"), epoch)
-    state = sorted(tuple(r) for r in log.latest(["k"]).collect())
-    assert state == [(0, 0), (1, 1), *[(k, 2) for k in range(2, 7)]]
+def test_player_ratings_stream(spark, scratch, odd):
+    source = load_table(spark, odd, "score_log")
+    # Half of the plays arrive a second time, in other files.
+    again = source.union(source.where(F.col("user_id") % 2 == 0))
+    job = _run_twice(spark, scratch, "score_log", again.repartition(8), lambda s, r: streaming.player_ratings_stream(spark, s, r))
+    got = job.result()
+    want = duck_for(odd).execute((SQL_DIR / "stream_player_ratings.sql").read_text()).fetchall()
+    assert rows_of_spark(got) == Counter(tuple(norm(x) for x in r) for r in want)
+    # The last month of the rating history ends with the same rating.
+    last = player_rating_history(source).groupBy("user_id").agg(F.max_by(F.struct("rating", "charts"), "month").alias("last"))
+    assert rows_of_spark(last.select("user_id", "last.*")) == rows_of_spark(got.select("user_id", "rating", "charts"))
+
+
+@pytest.mark.parametrize(
+    "name", ["play_totals_per_player", "players_by_common_region", "players_by_first_region", "region_mismatch",
+             "rating_histogram_full", "chart_pass_stats_by_band", "popular_ranking_by_band"],
+)
+def test_stream_queries_equal_batch_queries(spark, odd, name):
+    stream = {"play_totals_per_player": "play_totals", "rating_histogram_full": "rating_histogram"}.get(name, name)
+    got, want = (rows_of_spark(getattr(queries, q)(spark, odd)) for q in (f"stream_{stream}", name))
+    assert got == want, diff(got, want)
+
 
-    # An attempt at the snapshot's batch that has emptied its folder and got no further.
-    spark.range(0).selectExpr("id AS k", "id AS v").write.mode("overwrite").parquet(f"{scratch}/log/epoch=2")
-    assert sorted(tuple(r) for r in log.latest(["k"]).collect()) == state
-    log.write(spark.range(5).selectExpr("id + 2 AS k", "2L AS v"), 2)
-    assert sorted(tuple(r) for r in log.latest(["k"]).collect()) == state
+def test_a_stream_without_rows_has_an_empty_result(spark, scratch):
+    spark.createDataFrame([], TABLES["regions"]).write.parquet(f"{scratch}/inbox")
+    run = streaming.StreamRun(f"{scratch}/run")
+    job = streaming.region_mismatch_stream(spark, stream_table(spark, f"{scratch}/inbox", TABLES["regions"]), run)
+    assert job.result().count() == 0
