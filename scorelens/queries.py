@@ -12,7 +12,22 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from scorelens.operators.bands import assign_bands
-from scorelens.plans import catalogue, difficulty, exports, gains, model, plays, quality, ratings, recommend, regions, sessions
+from scorelens.plans import (
+    catalogue,
+    chances,
+    difficulty,
+    exports,
+    gains,
+    model,
+    plays,
+    quality,
+    ratings,
+    recommend,
+    regions,
+    rivals,
+    sessions,
+    suggestions,
+)
 from scorelens import streaming
 from scorelens.schemas import TABLES
 from scorelens.session import checkpoint_root
@@ -258,6 +273,34 @@ def charts_that_raise_ratings(spark: SparkSession, tables_dir: str) -> DataFrame
     return gains.charts_that_raise_ratings(Tables(spark, tables_dir).score_log)
 
 
+def merge_plays_into_best_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What changes for each player when the play log is merged into the written best-score table."""
+    t = Tables(spark, tables_dir)
+    return plays.merge_best_scores(t.b50, t.score_log, _output_folder(spark, "merged-scores"))
+
+
+def player_year_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per player and year: plays, days, new passes, favourite chart and hardest pass."""
+    t = Tables(spark, tables_dir)
+    return plays.player_year_review(t.score_log, t.musics)
+
+
+def chart_pass_chance_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per chart, the chance to pass it as a curve that never falls with rating."""
+    t = Tables(spark, tables_dir)
+    return chances.chart_pass_chance_by_rating(t.score_log, t.players)
+
+
+def personal_chart_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every player, charts they haven't passed but are likely to, learned from what all players pass."""
+    return suggestions.personal_chart_suggestions(Tables(spark, tables_dir).b50)
+
+
+def similar_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of players who pass many of the same charts: rivals, or accounts of one player."""
+    return rivals.similar_players(Tables(spark, tables_dir).b50)
+
+
 def recommend_for_each_player(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each player's popular list: the list of the band their rating floors to."""
     t = Tables(spark, tables_dir)
