@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorelens.functions.bands import BAND_STEP, FIRST_BAND, LAST_BAND, band_ceiling, band_target
 from scorelens.operators.joins import join_small
+from scorelens.operators.lookup import first_match
 from scorelens.plans.regions import HLL_LG_K
 
 # Level numbers in use: EASY to UTAGE.
@@ -108,3 +110,36 @@ def approx_chart_player_counts(b50: DataFrame, lg_config_k: int = HLL_LG_K) -> D
         F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).cast("double").alias("players_estimate")
     )
 
+
+
+def lookup_checked_by_scores(rating_table: DataFrame, b50: DataFrame, musics: DataFrame) -> DataFrame:
+    """Per band target and chart constant: the achievement the lookup demands beside what scores show.
+
+    ``lowest_achievement`` is the smallest with which anyone reached the target,
+    and ``contradictions`` counts scores that met the demand and missed the
+    target.  Scores are first counted per chart, score rating and step of the
+    lookup's achievements, so what meets the targets doesn't grow with them.
+    """
+    # Few values: the achievement tiers of a lookup that fits on a page.
+    steps = F.array(*[F.lit(r[0]) for r in rating_table.select("achievement").distinct().orderBy("achievement").collect()])
+    usable = F.col("level").between(*VALID_LEVELS) & F.col("achievement").between(*VALID_ACHIEVEMENT) & F.col("dx_rating").isNotNull()
+    step = F.array_max(F.filter(steps.cast("array<int>"), lambda s: s <= F.col("achievement")))
+    charts = b50.where(usable).groupBy("music_id", "level", "dx_rating", step.alias("step")).agg(
+        F.count(F.lit(1)).alias("scores"), F.min("achievement").alias("lowest")
+    )
+    constants = musics.where(F.col("difficulty").isNotNull()).select(F.col("id").alias("music_id"), "level", "difficulty").distinct()
+    scores = join_small(charts, constants, ["music_id", "level"]).groupBy("difficulty", "dx_rating", "step").agg(
+        F.sum("scores").alias("scores"), F.min("lowest").alias("lowest")
+    )
+    bands = F.sequence(F.lit(FIRST_BAND), F.lit(LAST_BAND), F.lit(BAND_STEP))
+    targets = F.array_distinct(F.transform(bands, lambda lo: band_target(band_ceiling(lo))))
+    keys = scores.select("difficulty").distinct().withColumn("target_rating", F.explode(targets))
+    demanded = first_match(
+        keys, rating_table, equal=[("target_rating", "target_rating")], at_most=("difficulty", "difficulty"),
+        order_col="row_no", value_col="achievement", out_col="lookup_achievement",
+    )
+    reached = F.col("dx_rating") >= F.col("target_rating")
+    return join_small(scores, demanded, "difficulty").groupBy("target_rating", "difficulty", "lookup_achievement").agg(
+        F.min(F.when(reached, F.col("lowest"))).alias("lowest_achievement"),
+        F.sum(F.when(~reached & (F.col("step") >= F.col("lookup_achievement")), F.col("scores")).otherwise(0)).alias("contradictions"),
+    )

@@ -17,6 +17,7 @@ from scorelens.plans import (
     chances,
     difficulty,
     exports,
+    families,
     gains,
     model,
     plays,
@@ -240,6 +241,12 @@ def charts_passed_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommend.charts_passed_together(Tables(spark, tables_dir).b50)
 
 
+def lookup_checked_by_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per band target and chart constant, the achievement the lookup demands and the one players needed."""
+    t = Tables(spark, tables_dir)
+    return quality.lookup_checked_by_scores(t.rating_table, t.b50, t.musics)
+
+
 # Single plays
 
 
@@ -291,6 +298,12 @@ def chart_pass_chance_by_rating(spark: SparkSession, tables_dir: str) -> DataFra
     return chances.chart_pass_chance_by_rating(t.score_log, t.players)
 
 
+def chart_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charts grouped by who passes and who fails them, the most typical of each family first."""
+    t = Tables(spark, tables_dir)
+    return families.chart_families(t.score_log, t.players)
+
+
 def personal_chart_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every player, charts they haven't passed but are likely to, learned from what all players pass."""
     return suggestions.personal_chart_suggestions(Tables(spark, tables_dir).b50)
