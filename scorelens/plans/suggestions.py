@@ -50,8 +50,9 @@ def suggest(passed: list[np.ndarray], factors: np.ndarray, k: int) -> list[np.nd
     scores = taste @ factors.T
     for i, charts in enumerate(passed):
         scores[i, charts] = -np.inf
-    order = np.argsort(-scores, axis=1, kind="stable")
-    return [order[i, : min(k, len(factors) - len(charts))] for i, charts in enumerate(passed)]
+    best = np.argpartition(-scores, min(k, len(factors)) - 1, axis=1)[:, :k]
+    order = np.take_along_axis(best, np.argsort(-np.take_along_axis(scores, best, 1), axis=1), 1)
+    return [order[i, : len(factors) - len(charts)] for i, charts in enumerate(passed)]
 
 
 def personal_chart_suggestions(b50: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
