@@ -429,6 +429,7 @@ def chart_floor_counts(
     first: int | None = FIRST_BAND,
     last: int | None = LAST_BAND,
     pass_achievement: int = PASS_ACHIEVEMENT,
+    per_player: bool = False,
 ) -> DataFrame:
     """Per rating floor and chart: score rows, and the rows reaching the target of each band around the floor.
 
@@ -437,11 +438,13 @@ def chart_floor_counts(
     A null achievement or score rating fails; repeated rows count each time.
     Returns ``by, floor, music_id, level, score_rows, passed``, where
     ``passed[i]`` belongs to the band that starts ``i`` steps below the floor.
+    ``per_player`` counts scores per player and chart first, for plans in which
+    Spark cannot split a busy account.
     """
     by = list(by or [])
     reached = F.when(F.col("achievement") >= pass_achievement, F.col("dx_rating")).alias("reached")
     scores = b50.where(F.col("music_id").isNotNull() & F.col("level").isNotNull()).select("user_id", *CHART_KEY, reached)
-    if by:
+    if by or per_player:
         # Players with further columns come from a join of their own, and then Spark cannot split a busy
         # account in the score join. Counted first, such an account is bounded by charts times score ratings.
         scores = scores.groupBy("user_id", *CHART_KEY, "reached").agg(F.count(F.lit(1)).alias("n"))

@@ -157,6 +157,11 @@ def rating_histogram_stream(
     return StreamJob(query, view)
 
 
+def _floor_counts(players: DataFrame, pass_achievement: int) -> Summary:
+    """Counts of a micro-batch, where joins can't be split at a busy account: it is counted before it meets the players."""
+    return lambda rows: chart_floor_counts(rows, players, pass_achievement=pass_achievement, per_player=True)
+
+
 def _add_floor_counts(counts: DataFrame) -> DataFrame:
     """Counts of :func:`chart_floor_counts` from several batches, added up."""
     passed = F.array(*[F.sum(F.col("passed")[i]) for i in range(WIDE_WIDTH // BAND_STEP)])
@@ -170,7 +175,7 @@ def chart_pass_stats_stream(
 
     Charts that come to be passed by every row leave the result.
     """
-    query = _start(b50, run, lambda rows: chart_floor_counts(rows, players, pass_achievement=pass_achievement), _add_floor_counts)
+    query = _start(b50, run, _floor_counts(players, pass_achievement), _add_floor_counts)
     return StreamJob(query, lambda: partly_passed(floors_to_bands(_newest(spark, run.table()))))
 
 
@@ -195,8 +200,7 @@ def popular_ranking_stream(
         lists = ranked.select("band", "rank", *LISTING_KEY, "passed_players", F.col("pass_rate_text").alias("pass_rate"))
         _write(band_grid(spark).select("band").join(lists, "band", "left"), run.table("lists"), batch_id)
 
-    count = lambda rows: chart_floor_counts(rows, players, pass_achievement=pass_achievement)
-    query = _start(b50, run, count, _add_floor_counts, publish)
+    query = _start(b50, run, _floor_counts(players, pass_achievement), _add_floor_counts, publish)
     return StreamJob(query, lambda: _newest(spark, run.table("lists")).where(F.col("rank").isNotNull()))
 
 
