@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelens.llm.common import shared_folder, with_ids, written
 
+#: Digests that one task merges with the index, some 200 MB.
+BUCKET_ROWS = 2_000_000
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -66,12 +69,21 @@ class DigestIndex:
         )
 
 
-def deduplicate(docs: DataFrame, buckets: int = 16) -> DataFrame:
-    """Deduplicate one corpus by itself: a batch added to a new index. See `DigestIndex.add`."""
-    location = shared_folder(docs.sparkSession)
-    return DigestIndex(docs.sparkSession, f"digests_{location[-32:]}", location, buckets).add(docs)
+def deduplicate(docs: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Deduplicate one corpus by itself: a batch added to a new index. See `DigestIndex.add`.
+
+    Without a number of buckets, there are as many as keep each at `BUCKET_ROWS` digests or fewer.
+    """
+    spark, location = docs.sparkSession, shared_folder(docs.sparkSession)
+    index = DigestIndex(spark, f"digests_{location[-32:]}", location, buckets or max(16, ceil(docs.count() / BUCKET_ROWS)))
+    result = index.add(docs)
+    spark.sql(f"DROP TABLE {index.table}")  # only its name: the result reads files written before
+    return result
 
 
-def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns."""
-    return with_ids(docs, deduplicate(docs).where("kept"))
+def drop_copies(docs: DataFrame, buckets: int | None = None) -> DataFrame:
+    """The documents that stay, with all their columns: the longest of equal texts, then the smallest doc_id.
+
+    Null texts count as empty. A row without doc_id stays only if no row with one has its text.
+    """
+    return with_ids(docs, deduplicate(docs, buckets).where("kept"))

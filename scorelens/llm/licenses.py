@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,30 @@ NOTICES = {
     "subject to the terms of the mozilla public license": ("mpl", "mozilla"),
     "licensed under a creative commons attribution": ("cc-by", "attribution"),
 }
+#: Names that stand for a licence wherever they occur whole, as words in lower case.
+NAMES = {
+    "mit licensed": "mit",
+    "apache licensed": "apache",
+    "lesser general public license": "lgpl",
+    "library general public license": "lgpl",
+    "affero general public license": "agpl",
+    "mozilla public license": "mpl",
+    "eclipse public license": "epl",
+    "bsd 2 clause": "bsd",
+    "bsd 3 clause": "bsd",
+    "2 clause bsd": "bsd",
+    "3 clause bsd": "bsd",
+    "cc0 1 0": "cc0",
+    "cc0 license": "cc0",
+    "the unlicense": "unlicense",
+    "unlicense org": "unlicense",
+}
+#: First words of the identifiers that may follow "SPDX-License-Identifier:".
+IDENTIFIER = b" spdx license identifier "
+IDENTIFIERS = {
+    "mit": "mit", "apache": "apache", "gpl": "gpl", "lgpl": "lgpl", "agpl": "agpl", "mpl": "mpl", "epl": "epl",
+    "bsd": "bsd", "0bsd": "bsd", "isc": "isc", "cc0": "cc0", "unlicense": "unlicense",
+}
 #: Short names of Creative Commons licences, before their terms.
 SHORT_FORMS = (b" cc by ", b" creative commons by ")
 #: Terms that may follow a Creative Commons licence's name, in the order in which labels give them.
@@ -38,6 +63,8 @@ TERMS = {
 #: What shows that "cc by" without terms is a licence: its version after it, or words of licensing around it.
 VERSION = regex.compile(b" (?:1 0|2 0|2 5|3 0|4 0)(?= )")
 LICENSING = regex.compile(b"(?:licen[cs]e){e<=1}| under (?:a |the )?(?:cc|creative commons) by ")
+#: What lies between two licences of an SPDX expression: the rest of the first one and a word that joins them.
+JOINED = regex.compile(rb"[a-z0-9]+(?: (?!or |and |with )[a-z0-9.]+){0,5} (?:or|and) ")
 #: Word bytes in lower case, everything else as a space.
 WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
 PLACES = "array<struct<label:string,word:bigint,errors:int,similarity:double,exact:boolean>>"
@@ -92,6 +119,22 @@ def short_forms(text: bytes) -> Iterator[tuple[str, int]]:
                 yield label, at
 
 
+def identifiers(text: bytes) -> Iterator[tuple[str, int]]:
+    """Labels and places of SPDX tags, with each licence of an expression such as MIT OR Apache-2.0."""
+    for at in occurrences(IDENTIFIER, text):
+        start = at + len(IDENTIFIER)
+        while True:
+            name = text[start : text.find(b" ", start)].decode()
+            if name in IDENTIFIERS:
+                yield IDENTIFIERS[name], at
+            elif text.startswith(b"cc by ", start):
+                yield creative_commons_terms(text, start + 5)[0], at
+            # The rest of an identifier is its version and variant, up to the next licence of the expression.
+            if not (more := JOINED.match(text, start)):
+                break
+            start = more.end()
+
+
 def find_notices(text: str, errors: int = 4) -> tuple[int, list[tuple]]:
     """Number of words, and the places of phrases (exact) and of notices with at most `errors` edits."""
     words = text.encode().translate(WORDS).split()
@@ -107,7 +150,8 @@ def find_notices(text: str, errors: int = 4) -> tuple[int, list[tuple]]:
         (label, word_at(at), 0, 1.0, True)
         for phrase, label in PHRASES.items() for at in occurrences(b" %s " % phrase.encode(), joined)
     ]
-    found += [(label, word_at(at), 0, 1.0, False) for label, at in short_forms(joined)]
+    found += [(label, word_at(at), 0, 1.0, False) for label, at in chain(short_forms(joined), identifiers(joined))]
+    found += [(label, word_at(at), 0, 1.0, False) for name, label in NAMES.items() for at in occurrences(b" %s " % name.encode(), joined)]
     for label, length, parts, pattern, name in patterns(errors):
         starts = sorted({at - offset for offset, part in parts for at in occurrences(part, joined)})
         done = 0
@@ -127,8 +171,8 @@ def find_licenses(docs: DataFrame, errors: int = 4) -> DataFrame:
     Returns doc_id, n_words and places: label, first word (from 0), edits, similarity (1 for an exact
     phrase) and whether it is an exact phrase. Words are compared in lower case; null and empty texts
     have no places. Edits may fall on the common wording of a notice; the word that names the licence
-    must be there, with one edit at most. Creative Commons licences are also found by their short names,
-    and their labels hold their terms, as in cc-by-nc-sa. A notice with few edits keeps one of its parts intact; exact
+    must be there, with one edit at most. Licences are also found by their full names and SPDX tags, and
+    Creative Commons ones by their short names; their labels hold their terms, as in cc-by-nc-sa. A notice with few edits keeps one of its parts intact; exact
     search for the parts gives the spots where the bounded-error pattern is tried.
     """
 

@@ -24,6 +24,12 @@ def test_exact_duplicates_keep_the_longest_original(docs, texts):
     assert left.columns == docs.columns and left.count() == len(groups)
 
 
+def test_buckets_change_nothing(spark, docs):
+    tables = spark.catalog.listTables()
+    few, many = (set(map(tuple, exact_dedup.deduplicate(docs, n).collect())) for n in (1, 40))
+    assert few == many and spark.catalog.listTables() == tables
+
+
 def test_a_later_batch_loses_to_the_index(spark, docs):
     place = shared_folder(spark)
     index = exact_dedup.DigestIndex(spark, f"seen_{place[-32:]}", place)

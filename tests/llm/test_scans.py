@@ -104,6 +104,30 @@ def test_creative_commons_terms(text, label):
     assert {p[0] for p in licenses.find_notices(text)[1]} == ({label} if label else set())
 
 
+@pytest.mark.parametrize(("text", "labels"), [
+    ("BSD 3-Clause License", {"bsd"}), ("a 3-clause BSDs text", set()), ("# SPDX-License-Identifier: MIT", {"mit"}),
+    ("SPDX-License-Identifier: MITRE", set()), ("SPDX-License-Identifier: (LGPL-2.1-only OR BSD-2-Clause)", {"lgpl", "bsd"}),
+    ("SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0", {"gpl"}), ("SPDX-License-Identifier:", set()),
+    ("SPDX-License-Identifier: CC-BY-NC-4.0 and more", {"cc-by-nc"}), ("MIT licensed", {"mit"}), ("MIT licensee", set()),
+    ("GNU Lesser General Public License", {"gpl", "lgpl"}), ("lesser generals", set()), ("GNU Affero General Public License", {"gpl", "agpl"}),
+    ("Eclipse Public License 2.0", {"epl"}), ("an eclipse in public", set()), ("CC0 1.0 Universal", {"cc0"}), ("CC01.0", set()),
+    ("see the Unlicense", {"unlicense"}), ("unlicensed", set()),
+])
+def test_licenses_named_without_a_notice(text, labels):
+    assert {p[0] for p in licenses.find_notices(text)[1]} == labels
+
+
+def test_phrases_match_a_scan_of_words():
+    rng = np.random.default_rng(4)
+    parts = ["MIT", "license", "License,", "apache", "general", "public", "é", "-", "mit-LICENSE", "x"]
+    for _ in range(300):
+        text = " ".join(rng.choice(parts, rng.integers(0, 14)))
+        found = words(text)
+        want = sorted((i, label) for phrase, label in licenses.PHRASES.items() for i in range(len(found))
+                      if found[i : i + len(phrase.split())] == phrase.split())
+        assert sorted((p[1], p[0]) for p in licenses.find_notices(text)[1] if p[4]) == want, text
+
+
 def test_license_report_covers_every_document(docs, no_docs, texts):
     got = {r.doc_id: (r.n_words, r.n_base, r.first_word, r.score) for r in licenses.license_report(docs).collect()}
     assert got == {i: (len(words(t)), 0, None, 0.0) for i, t in texts.items()}
