@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from itertools import repeat
 
 import numpy as np
@@ -18,6 +19,8 @@ from scorelens.llm.components import connected_components
 BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 #: A fingerprint has this many parts, each with a tree of its own.
 PARTS, PART_BITS = 4, 16
+#: Groups with more pairs than this are searched by a second tree, in steps of as many candidates.
+PAIRS = 1 << 22
 
 
 def fingerprint(text: str, shingle: int = 4, seed: int = 42) -> int:
@@ -50,14 +53,15 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, print bigint")
 
 
-def vantage_tree(radius: int, leaf_size: int = 16) -> tuple[np.ndarray, np.ndarray]:
+@cache
+def vantage_tree(radius: int, both: bool = False, leaf_size: int = 16) -> tuple[np.ndarray, np.ndarray]:
     """The leaves where each value of a fingerprint's part has its neighbours, its own leaf first.
 
     The tree covers all 65,536 values of a part, so it depends on no data. A node splits its values at
     the median distance to a vantage point. By the triangle inequality, neighbours within `radius` of a
     value lie inside if its distance is below the median by more than `radius`, outside if above it;
     only values near the boundary look on both sides. A reached leaf counts if it holds a neighbour. A
-    leaf below a value's own is left out, as that leaf's values look into this one.
+    leaf below a value's own is left out, as that leaf's values look into this one, unless `both` is set.
 
     Returns all leaf numbers, ordered by value, and where those of each value begin.
     """
@@ -79,7 +83,8 @@ def vantage_tree(radius: int, leaf_size: int = 16) -> tuple[np.ndarray, np.ndarr
     split(every, every)
     value = np.concatenate(visits)
     leaf = np.repeat(np.arange(len(visits)), [len(v) for v in visits])
-    value, leaf = value[leaf >= own[value]], leaf[leaf >= own[value]]
+    if not both:
+        value, leaf = value[leaf >= own[value]], leaf[leaf >= own[value]]
     order = np.lexsort((leaf, value))
     return leaf[order], np.searchsorted(value[order], np.arange((1 << PART_BITS) + 1))
 
@@ -119,7 +124,59 @@ def leaf_links(home: np.ndarray, visitors: np.ndarray, distance: int) -> tuple[n
     return np.concatenate([home, visitors]), np.concatenate([a, b])
 
 
-def near_links(prints: DataFrame, distance: int, block: int = 2048) -> DataFrame:
+def joined(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect what the given ones connect, one for each fingerprint at most."""
+    nodes, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = at[: len(a)], at[len(a) :]
+    lowest, before = np.arange(len(nodes)), None
+    while before is None or (lowest != before).any():
+        before = lowest.copy()
+        np.minimum.at(lowest, a, lowest[b])
+        np.minimum.at(lowest, b, lowest[a])
+        lowest = lowest[lowest]
+    return nodes, nodes[lowest]
+
+
+def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size, one after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
+def large_leaf_links(home: np.ndarray, visitors: np.ndarray, part: int, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Like `leaf_links` for a large leaf of one part's tree, by a second tree for each other part.
+
+    The fingerprints of a pair also come within a third of `distance` of each other in one of the three
+    other parts. There each one at home visits the leaves near its value and meets the visitors that
+    belong there, so that pairs are compared that agree almost fully in two parts. Where that leaves more than
+    one pair in 64, as in a large group of near copies, all are compared in blocks.
+    """
+    trees = vantage_tree(distance // (PARTS - 1)), vantage_tree(distance // (PARTS - 1), both=True)
+    belongs, (leaves, begin) = trees[0][0][trees[0][1][:-1]], trees[1]
+    searches, candidates = [], 0
+    for other in set(range(PARTS)) - {part}:
+        value, theirs = (prints >> (PART_BITS * other) & ((1 << PART_BITS) - 1) for prints in (home, visitors))
+        order = np.argsort(belongs[theirs], kind="stable")
+        first = np.searchsorted(belongs[theirs][order], np.arange(belongs.max() + 2))
+        sizes = begin[value + 1] - begin[value]
+        leaf = leaves[_spans(begin[value], sizes)]
+        met = first[leaf + 1] - first[leaf]
+        searches.append((np.repeat(home, sizes)[met > 0], first[leaf][met > 0], met[met > 0], visitors[order]))
+        candidates += met.sum()
+    if 64 * candidates > len(home) * len(visitors):
+        side = int(PAIRS**0.5)
+        for i in range(0, len(home), side):
+            for j in range(0, len(visitors), side):
+                yield leaf_links(home[i : i + side], visitors[j : j + side], distance)
+        return
+    for mine, starts, met, sorted_visitors in searches:
+        steps = np.searchsorted(np.cumsum(met), np.arange(PAIRS, met.sum(), PAIRS))
+        for some in np.split(np.arange(len(met)), steps):
+            a, b = np.repeat(mine[some], met[some]), sorted_visitors[_spans(starts[some], met[some])]
+            close = (np.bitwise_count((a ^ b).view(np.uint64)) <= distance) & (a != b)
+            yield joined(a[close], b[close])
+
+
+def near_links(prints: DataFrame, distance: int, block: int = 32768) -> DataFrame:
     """Links (a, b) between distinct fingerprints that connect all pairs within `distance` bits.
 
     Two such fingerprints differ by at most distance / 4 bits in one of their four parts, so a tree for
@@ -142,7 +199,8 @@ def near_links(prints: DataFrame, distance: int, block: int = 2048) -> DataFrame
         .fillna(1, ["homes", "others"])
         .withColumn("x", F.explode(F.when(F.col("home"), spot("homes")).otherwise(every("homes"))))
         .withColumn("y", F.explode(F.when(F.col("home"), every("others")).otherwise(spot("others"))))
-        .select(F.xxhash64("leaf", "x", "y").alias("group"), "home", "print")
+        # The last digits of a group tell its tree.
+        .select((F.xxhash64("leaf", "x", "y").bitwiseAND(-PARTS) + F.col("leaf") % PARTS).alias("group"), "home", "print")
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +214,13 @@ def near_links(prints: DataFrame, distance: int, block: int = 2048) -> DataFrame
         yield from links([] if rest is None else [rest])
 
     def links(groups: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        found = [leaf_links(g["p"][g["h"]], g["p"][~g["h"]], distance) for g in groups if g["h"].any() and len(g) > 2]
+        found = []
+        for g in groups:
+            home, visitors = g["p"][g["h"]], g["p"][~g["h"]]
+            if len(home) * len(visitors) > PAIRS:
+                found += large_leaf_links(home, visitors, int(g["g"][0] % PARTS), distance)
+            elif len(home) and len(g) > 2:
+                found.append(leaf_links(home, visitors, distance))
         if found:
             a, b = (np.concatenate(x) for x in zip(*found, strict=True))
             yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], ["a", "b"])

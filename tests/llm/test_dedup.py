@@ -68,6 +68,37 @@ def test_near_links_reach_every_pair_in_blocks(spark):
     assert {p: got.get(p, p) for p in prints} == root
 
 
+@pytest.mark.parametrize("copies", [0, 1500])
+def test_a_second_tree_connects_the_same_pairs(monkeypatch, copies):
+    """Large leaves, with and without a large group of near copies, against all pairs."""
+    monkeypatch.setattr(simhash, "PAIRS", 1 << 16)
+    rng = np.random.default_rng(5)
+    home, visitors = (rng.integers(-(2**63), 2**63 - 1, n) & ~0xFFFF for n in (2000, 3000))
+    flips = np.zeros(1000, np.int64)
+    for _ in range(5):
+        flips ^= np.int64(1) << rng.integers(0, 63, 1000)
+    visitors[:1000] = home[:1000] ^ flips
+    visitors[1000 : 1000 + copies] = home[0] ^ (np.int64(1) << rng.integers(0, 63, copies))
+    near = np.bitwise_count((home[:, None] ^ visitors).view(np.uint64)) <= 4
+    want, got = {p: p for p in [*home.tolist(), *visitors.tolist()]}, {}
+
+    def root(of: dict, p: int) -> int:
+        while of.setdefault(p, p) != p:
+            p = of[p]
+        return p
+
+    for i, j in np.argwhere(near):
+        want[root(want, int(home[i]))] = root(want, int(visitors[j]))
+    for a, b in simhash.large_leaf_links(home, visitors, 0, 4):
+        for x, y in zip(a.tolist(), b.tolist(), strict=True):
+            got[root(got, x)] = root(got, y)
+    groups = [{}, {}]
+    for p in list(want):
+        for of, members in zip((want, got), groups, strict=True):
+            members.setdefault(root(of, p), set()).add(p)
+    assert sorted(map(sorted, groups[0].values())) == sorted(map(sorted, groups[1].values()))
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(50)] + [(100, 101), (7, 7)], "a bigint, b bigint")
     got = {r.node: r.root for r in connected_components(edges).collect()}
