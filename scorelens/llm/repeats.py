@@ -70,7 +70,9 @@ def open_pieces(docs: DataFrame, length: int) -> DataFrame:
             for doc_id, text, repeated, busy in zip(rows["doc_id"], rows["text"], rows["digits"], rows["busy"], strict=True):
                 text = text.as_py().encode()
                 low = window_digits(text, length)
-                begins = np.flatnonzero(np.r_[True, low[1:] != low[:-1]])
+                changes = np.r_[True, low[1:] != low[:-1]]
+                changes[:: 1 << 16] = True  # one character repeated for megabytes makes many pieces, not a huge one
+                begins = np.flatnonzero(changes)
                 ends = np.r_[begins[1:], len(low)] + length - 1
                 live = np.isin(low[begins], repeated.values.to_numpy())
                 begins, ends = begins[live], ends[live]
@@ -88,35 +90,96 @@ def open_pieces(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(run, "digit bigint, doc_id bigint, start bigint, piece binary, dealt boolean")
 
 
-def repeated_spans(pieces: DataFrame, length: int) -> DataFrame:
+def sorted_repeats(pieces: list[bytes], group: np.ndarray, doc: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Piece and place of each window of `length` bytes that a smaller document of its group has too.
+
+    Pieces come ordered by group and document. Their windows are sorted by one digit of eight bytes after
+    another, the most significant first, and no further than `length` bytes. After each pass only windows
+    that still agree with one of another document go on, so those left at the end are exactly the repeats.
+    """
+    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    data, begins, windows = np.frombuffer(b"".join(pieces), np.uint8), np.cumsum(sizes) - sizes, sizes - length + 1
+    eights = np.lib.stride_tricks.as_strided(data[:8].view("<u8"), (len(data) - 7,), (1,))
+    piece = np.repeat(np.arange(len(pieces)), windows)
+    at = np.arange(len(piece)) + (begins - np.cumsum(windows) + windows)[piece]
+    group, doc, first = group[piece], doc[piece], doc[:0]
+    for depth in [*range(0, length - 8, 8), length - 8]:
+        digit = eights[at + depth]
+        order = np.lexsort((digit, group))  # stable, so documents stay in order
+        digit, group = digit[order], group[order]
+        starts = np.flatnonzero(np.r_[True, (digit[1:] != digit[:-1]) | (group[1:] != group[:-1])][: len(order)])
+        ends, doc = np.r_[starts[1:], len(order)][: len(starts)], doc[order]
+        shared = doc[starts] < doc[ends - 1]
+        live, runs = np.repeat(shared, ends - starts), (ends - starts)[shared]
+        piece, at, doc = piece[order][live], at[order][live], doc[live]
+        group, first = np.repeat(np.arange(len(runs)), runs), np.repeat(doc[np.cumsum(runs) - runs], runs)
+    late = first < doc
+    return piece[late], at[late] - begins[piece[late]]
+
+
+def repeated_spans(pieces: DataFrame, length: int, room: int = 1 << 20) -> DataFrame:
     """Spans (doc_id, start, end) of windows that also occur in a document with a smaller doc_id.
 
-    Pieces come sorted by first digit and document. Within a digit, windows are told apart by all their
-    bytes, so equal ones are exactly the repeats. Where a digit's documents are dealt to groups, each group
-    passes on only the windows of the first document in it that has them, and these are compared again.
+    Pieces come sorted by first digit and document. A whole piece that an earlier document has is done;
+    the windows of the others are sorted by their further digits, about `room` bytes of pieces at a time.
+    A first digit that goes on beyond that carries its distinct pieces along. Where a digit's documents are
+    dealt to groups, each group passes on only the windows of the first document in it that has them, and
+    these are compared again.
     """
 
+    def compare(rows: list[tuple[int, int, int, bytes, bool]]) -> Iterator[tuple[int, int, int, bytes | None]]:
+        """Repeated spans of the pieces, and the other windows of dealt ones; carried pieces start at -1."""
+        digit, doc = (np.fromiter((r[k] for r in rows), np.int64, len(rows)) for k in (0, 1))
+        starts = np.flatnonzero(np.r_[True, digit[1:] != digit[:-1]])
+        ends = np.r_[starts[1:], len(rows)]
+        several = np.flatnonzero(np.repeat(doc[starts] < doc[ends - 1], ends - starts))
+        late: dict[int, list[int]] = {}
+        if len(several):
+            piece, at = sorted_repeats([rows[k][3] for k in several], digit[several], doc[several], length)
+            order = np.lexsort((at, piece))
+            for k, place in zip(several[piece[order]].tolist(), at[order].tolist(), strict=True):
+                late.setdefault(k, []).append(place)
+        for k, places in late.items():
+            _, doc_id, start, _, _ = rows[k]
+            if start >= 0:
+                begin = end = places[0]
+                for place in places:
+                    if place > end:
+                        yield doc_id, start + begin, start + end, None
+                        begin = place
+                    end = place + length
+                yield doc_id, start + begin, start + end, None
+        for k, (_, doc_id, start, piece, dealt) in enumerate(rows):
+            if dealt and start >= 0:
+                for at in sorted(set(range(len(piece) - length + 1)).difference(late.get(k, ()))):
+                    yield doc_id, start + at, start + at + length, piece[at : at + length]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digit, seen = None, {}  # the first document of each window, and of each whole piece, of this digit
-        for rows in batches:
-            found, firsts = [], []
-            for now, doc_id, start, piece, dealt in zip(*(c.to_pylist() for c in rows.columns), strict=True):
+        def batch(found: list[tuple[int, int, int, bytes | None]]) -> pa.RecordBatch:
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+            return pa.RecordBatch.from_arrays([*map(pa.array, [*zip(*found, strict=True)] or [()] * 4, kinds)], ["doc_id", "start", "end", "window"])
+
+        digit, seen = None, {}  # the first document of each piece of this digit
+        rows, size, most = [], 0, room
+        for part in batches:
+            found = []
+            for row in zip(*(c.to_pylist() for c in part.columns), strict=True):
+                now, doc_id, start, piece, _ = row
                 if now != digit:
                     digit, seen = now, {}
                 if seen.setdefault(piece, doc_id) < doc_id:
-                    found.append((doc_id, start, start + len(piece)))
+                    found.append((doc_id, start, start + len(piece), None))
                     continue
-                for at in range(len(piece) - length + 1):
-                    if seen.setdefault(piece[at : at + length], doc_id) < doc_id:
-                        if found and found[-1][0] == doc_id and found[-1][1] <= start + at <= found[-1][2]:
-                            found[-1] = (doc_id, found[-1][1], start + at + length)
-                        else:
-                            found.append((doc_id, start + at, start + at + length))
-                    elif dealt:
-                        firsts.append((doc_id, start + at, start + at + length, piece[at : at + length]))
-            columns = [*zip(*[(*f, None) for f in found], *firsts, strict=True)] or [()] * 4
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns, kinds)], ["doc_id", "start", "end", "window"])
+                rows.append(row)
+                size += len(piece)
+                if size >= most:
+                    found.extend(compare(rows))
+                    rows = [(digit, first, -1, known, False) for known, first in seen.items()]
+                    size = sum(map(len, seen))
+                    most = max(room, 2 * size)
+            yield batch(found)
+        if rows:
+            yield batch([*compare(rows)])
 
     ordered = pieces.repartition("digit").sortWithinPartitions("digit", "doc_id")
     spans = written(ordered.mapInArrow(run, "doc_id bigint, start bigint, end bigint, window binary"))
@@ -135,10 +198,11 @@ def cut_repeats(docs: DataFrame, length: int = 50, group: int = 20_000) -> DataF
     `length` stay whole, and so do rows without doc_id, which also count as no one's earlier document. Rows
     that share a doc_id must share the text; they are cut alike.
 
-    Windows of `length` bytes are dealt out once by a hash, here called their first digit, which about 18
-    neighbouring windows share, so that a row moves for all of them. Windows whose digit only one document
-    has are done; the rest is grouped by digit and told apart by a lookup of their whole bytes. A digit
-    of more than `group` documents is dealt to several groups, so that no task gets all of a common passage.
+    Windows of `length` bytes are sorted by most significant digits. The first digit is a hash that about
+    18 neighbouring windows share, so that a row moves for all of them; it deals windows out to tasks.
+    Windows whose digit only one document has are done; each task sorts the rest by their bytes, eight at a
+    time, up to `length`, and equal groups are the repeats. A digit of more than `group` documents is dealt
+    to several groups, so that no task gets all of a common passage.
     """
     digit = first_digits(docs.where("doc_id IS NOT NULL"), length)
     groups = F.ceil(F.count("*") / group)

@@ -121,6 +121,27 @@ def test_repeated_passages_match_a_scan_of_all_windows(docs, texts, group):
     assert got == want
 
 
+@pytest.mark.parametrize("room", [1, 3000, 1 << 20])
+def test_sorted_pieces_give_the_repeats_whatever_room_they_get(spark, room):
+    # Made-up pieces over two letters, so that many windows agree in their first digits only.
+    rng = np.random.default_rng(8)
+    rows = [(int(rng.integers(3)), int(rng.integers(6)), 1000 * k, bytes(rng.choice([97, 98], rng.integers(12, 40), p=[0.9, 0.1]).tolist()), False)
+            for k in range(250)]
+    pieces = spark.createDataFrame(rows, "digit bigint, doc_id bigint, start bigint, piece binary, dealt boolean")
+    places = {(digit, doc, start + at, piece[at : at + 12]) for digit, doc, start, piece, _ in rows for at in range(len(piece) - 11)}
+    first = {}
+    for digit, doc, _, window in places:
+        first[digit, window] = min(doc, first.get((digit, window), doc))
+    want = {(doc, at + k) for digit, doc, at, window in places if first[digit, window] < doc for k in range(12)}
+    spans = repeats.repeated_spans(pieces, 12, room).collect()
+    assert {(r.doc_id, k) for r in spans for k in range(r.start, r.end)} == want and want
+
+
+def test_long_runs_of_one_character(spark):
+    docs = spark.createDataFrame([(1, "y" + "x" * 200_000), (2, "x" * 300_000 + "z")], "doc_id bigint, text string")
+    assert {r.doc_id: bytes(r.kept) for r in repeats.cut_repeats(docs).collect()} == {1: b"y" + b"x" * 200_000, 2: b"z"}
+
+
 def test_rows_without_or_with_repeated_ids(odd_docs):
     def left(df):
         return sorted((r.doc_id or 0, r.text or "") for r in df.collect())
