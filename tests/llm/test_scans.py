@@ -153,6 +153,49 @@ def test_repeated_number_is_found_through_its_links(spark, no_docs):
     assert personal_data.personal_data_report(no_docs).count() == 0
 
 
+def test_held_out_secrets_and_repeats_without_context(spark):
+    # Made-up documents: invented keys, which later recur without their name, and codes that nothing names.
+    rng = np.random.default_rng(6)
+    rows, secrets, others = [], {}, {}
+    for i in range(900):
+        code, other = ("".join(rng.choice(list("abcdef0123456789"), 32)) + "a1" for _ in range(2))
+        form = ['so token = "{}" it', "the api_key: {} and", "Passwort={} dann", "un mot de passe : {} ici"][i % 4]
+        if i % 3 == 0:
+            text = f"word {form.format(code)} word 12 and 2024 more, then {code}; see 17 words"
+            secrets[i] = {m.start() for m in re.finditer(code, text)}
+        else:
+            text = f"word 12 and 2024 more at +1 (437) 555-{i:04} words" + (f" in build {other} of it" if i >= 600 else "")
+            others[i] = text.find(other)
+        rows.append((i, text))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    model = personal_data.train(docs.where("doc_id < 600"))
+    found = {i: {s for s, kind, _, _ in personal_data.personal_spans(text, model) if kind == 4} for i, text in rows[600:]}
+    wanted = [place in found[i] for i, places in secrets.items() if i >= 600 for place in places]
+    assert len(wanted) == 200 and np.mean(wanted) >= 0.9
+    assert np.mean([not found[i] for i in others if i >= 600]) >= 0.98
+
+
+def test_base_spans_match_the_patterns_on_random_texts():
+    # Made-up fragments that nearly form addresses and numbers, against one plain scan per kind.
+    rng = np.random.default_rng(7)
+    parts = ["a.b", "@", "mail", ".org", " ", "10.", "0.", "255", "256", "4111", "1111 1111", "1111", "+1", "(555)", "-", "é", "_"]
+    plain = [
+        (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t, d: True),
+        (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda t, d: all(int(p) <= 255 for p in t.split("."))),
+        (r"[0-9]([\x20-]?[0-9])+", lambda t, d: 12 <= len(d) <= 19 and sum(
+            sum(divmod(int(c) * (1 + k % 2), 10)) for k, c in enumerate(reversed(d))) % 10 == 0),
+        (r"\+[0-9][\x20().0-9-]+[0-9]", lambda t, d: 9 <= len(d) <= 15),
+    ]
+    total = 0
+    for _ in range(12_000):
+        text = "".join(rng.choice(parts, rng.integers(0, 16)))
+        want = sorted((m.start(), k, m.end()) for k, (pattern, valid) in enumerate(plain) for m in re.finditer(pattern, text)
+                      if valid(m[0], re.sub("[^0-9]", "", m[0])))
+        assert personal_data.base_spans(text) == want, text
+        total += len(want)
+    assert total > 1000
+
+
 def test_message_passing_matches_enumeration():
     rng = np.random.default_rng(1)
     local, table = rng.normal(size=(4, 3)), rng.normal(size=(3, 3))
