@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import numpy as np
@@ -44,6 +45,27 @@ def test_the_fullest_bin_closes_first():
     assert [bins.place(n) for n in (6, 8, 7, 4, 3)] == [(0, 0), (1, 0), (2, 0), (0, 6), (2, 7)]
 
 
+def test_packing_leaves_little_room_unused(spark, tokenizer_dir):
+    # Made-up documents of very uneven length; two percent above the total is as few sequences as can be asked for.
+    rng = np.random.default_rng(4)
+    rows = [(i, "a " * int(n)) for i, n in enumerate(np.minimum(rng.lognormal(5, 1.2, 6000), 3000))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
+    packed = packing.pack_documents(docs, os.path.join(tokenizer_dir, "word_bpe_49k.json"))
+    got = packed.agg(F.countDistinct("sequence_id").alias("sequences"), F.sum("length").alias("tokens")).first()
+    assert got.tokens / 2048 <= got.sequences <= 1.02 * got.tokens / 2048 + 1
+
+
+def test_chat_digests_match_plain_strings(spark):
+    # Made-up turns with characters that the template escapes.
+    turns = [("user", "hi & <b>"), ("assistant", "é </turn> 1"), ("user", ""), ("assistant", "\\n &amp; 😀")]
+    rows = [(5, k, role, text) for k, (role, text) in enumerate(turns)]
+    formatted = chat.format_chats(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string"))
+    got, loss = chat.chat_digest(formatted).first(), "".join(text for role, text in turns if role == "assistant")
+    assert got.n_turns == 4 and got.loss_chars == len(loss) and got.formatted_chars == len(formatted.first().formatted)
+    assert got.turns_sha256 == hashlib.sha256("".join(f"{role}\n{text}\n" for role, text in turns).encode()).hexdigest()
+    assert got.loss_sha256 == hashlib.sha256(loss.encode()).hexdigest()
+
+
 def test_chats_read_back(spark):
     # Made-up turns that hold the template's own marks.
     rows = [
