@@ -63,18 +63,18 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10) ->
 
 
 def merged_spans(spans: Column) -> Column:
-    """Overlapping and touching spans (start, end) joined, in order."""
-    first = F.array().cast("array<struct<start:int,end:int>>")
-
-    def join(done: Column, span: Column) -> Column:
-        last = F.element_at(done, -1)
-        grown = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
-        return F.when(
-            (F.size(done) > 0) & (F.get(done, F.size(done) - 1)["end"] >= span["start"]),
-            F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(grown)),
-        ).otherwise(F.concat(done, F.array(span)))
-
-    return F.aggregate(F.array_sort(spans), first, join)
+    """Overlapping and touching spans (start, end) joined, in order.
+
+    Runs are read off the sorted covered words, so the work grows with their number and not with its square.
+    """
+    covered = F.array_sort(F.array_distinct(F.flatten(F.transform(spans, lambda s: F.sequence(s["start"], s["end"] - 1)))))
+
+    def runs(words: Column) -> Column:
+        starts = F.filter(words, lambda w, i: F.coalesce(F.get(words, i - 1) != w - 1, F.lit(True)))
+        ends = F.filter(words, lambda w, i: F.coalesce(F.get(words, i + 1) != w + 1, F.lit(True)))
+        return F.zip_with(starts, ends, lambda start, last: F.struct(start.alias("start"), (last + 1).alias("end")))
+
+    return F.get(F.transform(F.array(covered), runs), F.lit(0))  # as an element, the sorted array is made only once
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:

@@ -50,6 +50,13 @@ def test_contamination_matches_a_scan(docs, texts, benchmark, monkeypatch, most)
     assert all(len(words(cut[i])) == n - hit for i, (n, hit, _) in want.items())
 
 
+def test_many_separate_hits_in_one_text(spark):
+    # A made-up text of 20,000 short items with a word between them.
+    docs = spark.createDataFrame([(1, "the item and " * 20_000)], "doc_id bigint, text string")
+    found = decontaminate.find_contamination(docs, spark.createDataFrame([(1, "the item")], "item_id bigint, text string")).first()
+    assert [(s.start, s.end) for s in found.spans] == [(3 * k, 3 * k + 2) for k in range(20_000)]
+
+
 def test_nothing_to_match(docs, no_docs, benchmark, texts):
     assert decontaminate.find_contamination(no_docs, benchmark).count() == 0
     assert decontaminate.drop_contaminated(docs, benchmark.limit(0)).count() == len(texts)
