@@ -93,3 +93,10 @@ def test_suggestions_follow_similar_players(spark):
     assert {r.user_id for r in got} == set(kinds)
     assert sum(r.music_id in kinds[r.user_id] for r in got) == len(got) == 120
     assert personal_chart_suggestions(spark.createDataFrame([], B50)).count() == 0
+
+
+def test_every_similar_pair_is_found(spark):
+    # Made-up scores: pairs of players who share 2 of 10 charts, just enough to count, and nothing with other pairs.
+    rows = [(u, 10 * (u // 2) + m, 3, 980000, 1) for u in range(1000) for m in (range(6) if u % 2 else range(4, 10))]
+    got = similar_players(spark.createDataFrame(rows, B50)).collect()
+    assert {tuple(r) for r in got} == {(u, u + 1, 2, 0.2) for u in range(0, 1000, 2)}
