@@ -861,7 +861,8 @@ def next_charts_for_each_player(
     entries = lists.groupBy("band").agg(
         F.array_sort(F.collect_list(F.struct("list_rank", *LISTING_KEY))).alias("entries")
     )
-    rows = owners.join(F.broadcast(entries), "band").join(passed, "user_id", "left")
+    # The lists come last, so that no player carries theirs through a shuffle.
+    rows = owners.join(passed, "user_id", "left").join(F.broadcast(entries), "band")
     missing = F.filter(
         "entries",
         lambda e: ~F.coalesce(

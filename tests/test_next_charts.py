@@ -24,3 +24,10 @@ def test_next_charts_keep_n(spark):
     rows = recommend.next_charts_for_each_player(t["players"], t["b50"], t["musics"], n=1).collect()
     assert rows and all(r.rank == 1 for r in rows)
     assert len({r.user_id for r in rows}) == len(rows)
+
+
+def test_lists_are_joined_after_the_last_shuffle(spark):
+    t = fixtures.tables(spark)
+    rows = recommend.next_charts_for_each_player(t["players"], t["b50"], t["musics"])
+    joins = [line for line in rows._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+    assert "strategy=broadcast" in joins[0] and "LeftOuter" in joins[1]
