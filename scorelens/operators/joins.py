@@ -1,8 +1,12 @@
-"""Joins against lookup-sized tables (catalogue, rating lookup, readings)."""
+"""Joins against lookup-sized tables (catalogue, rating lookup, readings), and of rows with their owners."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A key with more than this share of all rows is joined without moving its rows.
+BUSY_SHARE = 0.01
 
 
 def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
@@ -16,3 +20,18 @@ def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner") -> Da
     split when a key is skewed.  No extra job is run to measure the side.
     """
     return large.join(small, on, how)
+
+
+def join_owners(rows: DataFrame, owners: DataFrame, key: str) -> DataFrame:
+    """Inner join of many ``rows`` with their owners, in which a busy owner's rows never meet in one task.
+
+    One pass over the rows finds every key that holds more than ``BUSY_SHARE``
+    of them, with some others, 100 at most.  Their owners are broadcast and their rows stay
+    where they are read; all other rows are joined as usual.
+    """
+    busy = [k for k in rows.stat.freqItems([key], BUSY_SHARE).first()[0] or [] if k is not None]
+    if not busy:
+        return rows.join(owners, key)
+    is_busy = F.col(key).isin(busy)
+    apart = rows.where(is_busy).join(F.broadcast(owners.where(is_busy)), key)
+    return rows.where(~is_busy).join(owners.where(~is_busy), key).union(apart)

@@ -42,7 +42,7 @@ from scorelens.functions.text import (
 )
 from scorelens.operators.bands import assign_bands, band_grid
 from scorelens.operators.initials import title_initials
-from scorelens.operators.joins import join_small
+from scorelens.operators.joins import join_owners, join_small
 from scorelens.operators.lookup import first_match
 from scorelens.operators.nest import nest_by_group
 from scorelens.operators.topk import top_k_per_group
@@ -79,7 +79,7 @@ LISTING_KEY = ["music_id", "level", "music_title", "difficulty"]
 
 def scores_with_rating(b50: DataFrame, players: DataFrame) -> DataFrame:
     """Every score row with its player's current rating; rows without a player drop."""
-    return b50.join(players.select("user_id", "player_rating"), "user_id")
+    return join_owners(b50, players.select("user_id", "player_rating"), "user_id")
 
 
 def chart_pass_stats(
