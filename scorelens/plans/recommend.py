@@ -448,8 +448,10 @@ def chart_floor_counts(
         # Players with further columns come from a join of their own, and then Spark cannot split a busy
         # account in the score join. Counted first, such an account is bounded by charts times score ratings.
         scores = scores.groupBy("user_id", *CHART_KEY, "reached").agg(F.count(F.lit(1)).alias("n"))
+        join = DataFrame.join
     else:
         scores = scores.withColumn("n", F.lit(1).cast("bigint"))
+        join = join_owners
     rating, rated = F.col("player_rating"), F.col("player_rating").isNotNull()
     if first is not None:
         rated = rated & (rating >= F.lit(first))
@@ -460,7 +462,7 @@ def chart_floor_counts(
         F.sum(F.when(F.col("reached") >= band_target(band_ceiling(F.col("floor") - down)), F.col("n")).otherwise(0))
         for down in range(0, WIDE_WIDTH, BAND_STEP)
     ]
-    return scores.join(owners, "user_id").groupBy(*by, "floor", *CHART_KEY).agg(
+    return join(scores, owners, "user_id").groupBy(*by, "floor", *CHART_KEY).agg(
         F.sum("n").alias("score_rows"), F.array(*passed).alias("passed")
     )
 

@@ -35,3 +35,16 @@ def test_a_busy_account_is_spread_over_tasks(tables, no_small_tables):
     want = tables["b50"].join(tables["players"], "user_id")
     assert got.columns == want.columns and got.count() == want.count() == 5999
     assert got.exceptAll(want).isEmpty()
+
+
+# Reports that count scores per band and chart.
+REPORTS = {
+    "chart_constant_outliers": lambda t: recommend.chart_constant_outliers(t["players"], t["b50"], t["musics"]),
+}
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_reports_join_busy_accounts_apart(tables, name):
+    plan = REPORTS[name](tables)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join Inner, (user_id" in line]
+    assert len(joins) == 2 and sum("strategy=broadcast" in line for line in joins) == 1
