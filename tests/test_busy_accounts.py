@@ -40,6 +40,7 @@ def test_a_busy_account_is_spread_over_tasks(tables, no_small_tables):
 # Reports that count scores per band and chart.
 REPORTS = {
     "chart_constant_outliers": lambda t: recommend.chart_constant_outliers(t["players"], t["b50"], t["musics"]),
+    "chart_pass_stats_by_band": lambda t: recommend.chart_pass_stats(t["b50"], t["players"]),
 }
 
 
