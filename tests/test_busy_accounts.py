@@ -43,6 +43,7 @@ REPORTS = {
     "chart_pass_stats_by_band": lambda t: recommend.chart_pass_stats(t["b50"], t["players"]),
     "chart_pass_streaks": lambda t: recommend.chart_pass_streaks(t["players"], t["b50"]),
     "level_label_pass_rates": lambda t: recommend.level_label_pass_rates(t["players"], t["b50"]),
+    "pass_rate_by_constant": lambda t: recommend.pass_rate_by_constant(t["players"], t["b50"], t["musics"]),
 }
 
 
