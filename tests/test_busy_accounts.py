@@ -45,6 +45,7 @@ REPORTS = {
     "level_label_pass_rates": lambda t: recommend.level_label_pass_rates(t["players"], t["b50"]),
     "pass_rate_by_constant": lambda t: recommend.pass_rate_by_constant(t["players"], t["b50"], t["musics"]),
     "easiest_ranking_by_band": lambda t: recommend.ranking_by_band(t["players"], t["b50"], t["musics"], recommend.EASIEST),
+    "popular_ranking_by_band": lambda t: recommend.ranking_by_band(t["players"], t["b50"], t["musics"], recommend.POPULAR),
 }
 
 
