@@ -46,6 +46,7 @@ REPORTS = {
     "pass_rate_by_constant": lambda t: recommend.pass_rate_by_constant(t["players"], t["b50"], t["musics"]),
     "easiest_ranking_by_band": lambda t: recommend.ranking_by_band(t["players"], t["b50"], t["musics"], recommend.EASIEST),
     "popular_ranking_by_band": lambda t: recommend.ranking_by_band(t["players"], t["b50"], t["musics"], recommend.POPULAR),
+    "recommend_easiest_for_each_player": lambda t: recommend.recommend_for_each_player(t["players"], t["b50"], t["musics"], kind=recommend.EASIEST),
 }
 
 
