@@ -48,6 +48,7 @@ REPORTS = {
     "popular_ranking_by_band": lambda t: recommend.ranking_by_band(t["players"], t["b50"], t["musics"], recommend.POPULAR),
     "recommend_easiest_for_each_player": lambda t: recommend.recommend_for_each_player(t["players"], t["b50"], t["musics"], kind=recommend.EASIEST),
     "recommend_for_each_player": lambda t: recommend.recommend_for_each_player(t["players"], t["b50"], t["musics"]),
+    "recommend_level_mix": lambda t: recommend.recommend_level_mix(t["players"], t["b50"], t["musics"]),
 }
 
 
