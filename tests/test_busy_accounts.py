@@ -49,6 +49,7 @@ REPORTS = {
     "recommend_easiest_for_each_player": lambda t: recommend.recommend_for_each_player(t["players"], t["b50"], t["musics"], kind=recommend.EASIEST),
     "recommend_for_each_player": lambda t: recommend.recommend_for_each_player(t["players"], t["b50"], t["musics"]),
     "recommend_level_mix": lambda t: recommend.recommend_level_mix(t["players"], t["b50"], t["musics"]),
+    "chart_reach_band": lambda t: recommend.chart_reach_band(t["players"], t["b50"]),
 }
 
 
