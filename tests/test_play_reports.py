@@ -38,3 +38,10 @@ def test_year_review_by_hand(spark):
     musics = spark.createDataFrame([(5, "a", 3, d("12.5")), (5, "b", 3, d("12.6")), (4, "c", 3, None)], MUSICS)
     got = {tuple(r) for r in player_year_review(spark.createDataFrame(plays, SCORE_LOG), musics).collect()}
     assert got == {(1, 2023, 1, 1, 1, 1, 5, 3, 1, d("12.6")), (1, 2024, 3, 2, 2, 1, 4, 3, 2, d("12.6"))}
+
+
+def test_a_year_review_sets_its_partitions(spark):
+    # Merged partitions would grow with the log, and with them what a task sorts.
+    plan = player_year_review(spark.createDataFrame([], SCORE_LOG), spark.createDataFrame([], MUSICS))
+    counted = plan._jdf.queryExecution().optimizedPlan().toString()
+    assert f"], {spark.conf.get('spark.sql.shuffle.partitions')}" in next(x for x in counted.splitlines() if "RepartitionByExpression" in x)
