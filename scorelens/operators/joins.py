@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with more than this share of all rows is joined without moving its rows.
-BUSY_SHARE = 0.01
+# A key with more than this share of all rows is joined in this many parts.
+BUSY_SHARE, BUSY_PARTS = 0.01, 100
 
 
 def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
@@ -25,13 +25,14 @@ def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner") -> Da
 def join_owners(rows: DataFrame, owners: DataFrame, key: str) -> DataFrame:
     """Inner join of many ``rows`` with their owners, in which a busy owner's rows never meet in one task.
 
-    One pass over the rows finds every key that holds more than ``BUSY_SHARE``
-    of them, with some others, 100 at most.  Their owners are broadcast and their rows stay
-    where they are read; all other rows are joined as usual.
+    One pass over the key column finds every key that holds more than
+    ``BUSY_SHARE`` of the rows, with some others, 100 at most.  Their rows are
+    dealt to ``BUSY_PARTS`` parts by their values, and each part meets a copy of the owner.
     """
     busy = [k for k in rows.stat.freqItems([key], BUSY_SHARE).first()[0] or [] if k is not None]
     if not busy:
         return rows.join(owners, key)
     is_busy = F.col(key).isin(busy)
-    apart = rows.where(is_busy).join(F.broadcast(owners.where(is_busy)), key)
-    return rows.where(~is_busy).join(owners.where(~is_busy), key).union(apart)
+    part = F.when(is_busy, F.pmod(F.xxhash64(*rows.columns), F.lit(BUSY_PARTS)).cast("int")).otherwise(0)
+    parts = F.when(is_busy, F.sequence(F.lit(0), F.lit(BUSY_PARTS - 1))).otherwise(F.array(F.lit(0)))
+    return rows.withColumn("_part", part).join(owners.withColumn("_part", F.explode(parts)), [key, "_part"]).drop("_part")

@@ -25,8 +25,10 @@ def tables(spark):
 @pytest.fixture()
 def no_small_tables(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def test_a_busy_account_is_spread_over_tasks(tables, no_small_tables):
@@ -56,5 +58,5 @@ REPORTS = {
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_join_busy_accounts_apart(tables, name):
     plan = REPORTS[name](tables)._jdf.queryExecution().optimizedPlan().toString()
-    joins = [line for line in plan.splitlines() if "Join Inner, (user_id" in line]
-    assert len(joins) == 2 and sum("strategy=broadcast" in line for line in joins) == 1
+    joins = [line for line in plan.splitlines() if "Join Inner" in line and "user_id" in line]
+    assert len(joins) == 1 and "_part" in joins[0]
