@@ -6,7 +6,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,42 +16,88 @@ from scorelens.session import cut_lineage
 
 # Size of the model: factors per chart, weight of a pass, penalty on large factors, rounds of fitting.
 FACTORS, WEIGHT, PENALTY, ROUNDS = 8, 10.0, 0.1, 10
-# Players scored in one matrix product.
-GROUP = 512
+# The pairs of factors whose products the fit sums.
+PAIRS = np.triu_indices(FACTORS)
+# Players fitted and players scored at once.
+FITTED, SCORED = 4096, 64
 
 
-def chart_factors(passes: DataFrame, factors: int = FACTORS) -> np.ndarray:
-    """One row of factors per chart, by implicit matrix factorisation.
+def products(factors: np.ndarray) -> np.ndarray:
+    """A column for each row of ``factors``: its factors, then the products of every two of them."""
+    return np.vstack([factors.T, factors.T[PAIRS[0]] * factors.T[PAIRS[1]]])
 
-    ``passes`` holds ``user_id`` and ``chart``, numbered from 0 without gaps.  Players enter the fit
-    under a hash of their id that fits the model's integers; should two share
-    one, they count as one player, which does the factors no harm.
+
+def solve(passes: np.ndarray, counts: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Factors that fit given ones best, one row for each column of ``passes``.
+
+    ``passes`` sums the :func:`products` of each one's passes, ``counts`` has the
+    number of passes, and ``total`` sums the products of all, passed or not.
     """
-    player = F.pmod(F.xxhash64("user_id"), F.lit(2**31 - 1)).cast("int").alias("player")
-    model = ALS(
-        rank=factors, alpha=WEIGHT, regParam=PENALTY, maxIter=ROUNDS, implicitPrefs=True, seed=1,
-        userCol="player", itemCol="chart", ratingCol="passed",
-    ).fit(passes.select(player, "chart", F.lit(1.0).alias("passed")))
-    return np.array([r.features for r in model.itemFactors.orderBy("id").collect()], float)
+    weights = np.empty((len(counts), FACTORS, FACTORS))
+    weights[:, PAIRS[0], PAIRS[1]] = weights[:, PAIRS[1], PAIRS[0]] = (total[FACTORS:, None] + WEIGHT * passes[FACTORS:]).T
+    weights += PENALTY * counts[:, None, None] * np.eye(FACTORS)
+    return np.linalg.solve(weights, (1 + WEIGHT) * passes[:FACTORS].T[:, :, None])[:, :, 0]
+
+
+def groups(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Some players at a time: their ids, how many charts each passes, and these charts in one array."""
+    for batch in batches:
+        for start in range(0, len(batch), size):
+            group = batch.slice(start, size)
+            yield group["user_id"], group["charts"].value_lengths().to_numpy(), group["charts"].flatten().to_numpy()
 
 
-def suggest(passed: list[np.ndarray], factors: np.ndarray, k: int) -> list[np.ndarray]:
+def tastes(sizes: np.ndarray, charts: np.ndarray, known: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """The factors of players who pass ``charts``; ``known`` has the products of all charts."""
+    starts = np.cumsum(sizes) - sizes
+    return solve(np.array([np.add.reduceat(column.take(charts), starts) for column in known]), sizes, total)
+
+
+def chart_factors(players: DataFrame, n: int) -> np.ndarray:
+    """One row of factors for each of ``n`` charts, by implicit matrix factorisation with alternating least squares.
+
+    ``players`` has the ``charts`` that each player passes, numbered from 0 without gaps. Players are
+    fitted where they are read, and only sums per chart leave a task, so no round shuffles players or passes.
+    """
+    names = ["passes", *[f"s{i}" for i in range(FACTORS + len(PAIRS[0]))]]
+    factors = np.random.default_rng(1).standard_normal((n, FACTORS))
+    factors /= np.linalg.norm(factors, axis=1, keepdims=True)
+    for _ in range(ROUNDS):
+        known = products(factors)
+
+        def run(batches: Iterator[pa.RecordBatch], known: np.ndarray = known) -> Iterator[pa.RecordBatch]:
+            # The last column sums all players.
+            total, sums = known.sum(axis=1), np.zeros((len(names), n + 1))
+            for _, sizes, charts in groups(batches, FITTED):
+                mine = products(tastes(sizes, charts, known, total))
+                sums[0] += np.bincount(charts, minlength=n + 1)
+                for i, column in enumerate(mine, 1):
+                    sums[i] += np.bincount(charts, np.repeat(column, sizes), n + 1)
+                sums[1:, n] += mine.sum(axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(n + 1)), *map(pa.array, sums)], names=["chart", *names])
+
+        parts = players.mapInArrow(run, ", ".join(["chart bigint", *[f"{c} double" for c in names]]))
+        table = parts.groupBy("chart").agg(*[F.sum(c).alias(c) for c in names]).toArrow().sort_by("chart")
+        counts, *sums = [table[c].to_numpy() for c in names]
+        sums = np.array(sums)
+        factors = solve(sums[:, :n], counts[:n], sums[:, n])
+    return factors
+
+
+def suggest(sizes: np.ndarray, charts: np.ndarray, known: np.ndarray, total: np.ndarray, k: int) -> list[np.ndarray]:
     """For each player's passed charts, the ``k`` other charts with the highest scores, best first.
 
     A player's own factors solve the model's least-squares problem for them.
     """
-    taste = np.zeros((len(passed), factors.shape[1]))
-    shared = factors.T @ factors
-    for i, charts in enumerate(passed):
-        own = factors[charts]
-        weights = shared + WEIGHT * own.T @ own + PENALTY * len(charts) * np.eye(len(shared))
-        taste[i] = np.linalg.solve(weights, (1 + WEIGHT) * own.sum(axis=0))
-    scores = taste @ factors.T
-    for i, charts in enumerate(passed):
-        scores[i, charts] = -np.inf
-    best = np.argpartition(-scores, min(k, len(factors)) - 1, axis=1)[:, :k]
-    order = np.take_along_axis(best, np.argsort(-np.take_along_axis(scores, best, 1), axis=1), 1)
-    return [order[i, : len(factors) - len(charts)] for i, charts in enumerate(passed)]
+    # Negative scores, so that the best come first.
+    scores = -tastes(sizes, charts, known, total).astype(np.float32) @ known[:FACTORS].astype(np.float32)
+    scores[np.repeat(np.arange(len(sizes)), sizes), charts] = np.inf
+    last = min(k, scores.shape[1]) - 1
+    best = []
+    for row, edge, size in zip(scores, np.partition(scores, last, axis=1)[:, last], sizes, strict=True):
+        found = np.flatnonzero(row <= edge)
+        best.append(found[np.argsort(row[found], kind="stable")][: min(k, len(row) - size)])
+    return best
 
 
 def personal_chart_suggestions(b50: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -63,22 +108,22 @@ def personal_chart_suggestions(b50: DataFrame, k: int = LIST_LENGTH) -> DataFram
     """
     passes = passed_charts(b50)
     charts = cut_lineage(passes.select(*CHART_KEY).distinct().withColumn("chart", F.row_number().over(Window.orderBy(*CHART_KEY)) - 1))
-    passes = cut_lineage(join_small(passes, charts, CHART_KEY).select("user_id", "chart"))
-    if passes.isEmpty():
-        return passes.join(charts, "chart").select("user_id", F.lit(1).alias("rank"), *CHART_KEY)
-    factors = chart_factors(passes)
-    players = passes.groupBy("user_id").agg(F.array_sort(F.collect_list("chart")).alias("charts"))
+    numbered = join_small(passes, charts, CHART_KEY)
+    players = cut_lineage(numbered.groupBy("user_id").agg(F.array_sort(F.collect_list("chart")).alias("charts")))
+    n = charts.count()
+    if not n:
+        return numbered.select("user_id", F.lit(1).alias("rank"), *CHART_KEY)
+    known = products(chart_factors(players, n))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), GROUP):
-                group = batch.slice(start, GROUP)
-                best = suggest([np.array(c) for c in group["charts"].to_pylist()], factors, k)
-                lengths = [len(b) for b in best]
-                yield pa.RecordBatch.from_pydict({
-                    "user_id": np.repeat(group["user_id"].to_numpy(), lengths),
-                    "rank": np.concatenate([np.arange(1, n + 1, dtype=np.int32) for n in lengths]),
-                    "chart": np.concatenate(best).astype(np.int32),
-                })
+        total = known.sum(axis=1)
+        for users, sizes, passed in groups(batches, SCORED):
+            best = suggest(sizes, passed, known, total, k)
+            lengths = [len(b) for b in best]
+            yield pa.RecordBatch.from_pydict({
+                "user_id": np.repeat(users.to_numpy(), lengths),
+                "rank": np.concatenate([np.arange(1, m + 1, dtype=np.int32) for m in lengths]),
+                "chart": np.concatenate(best).astype(np.int32),
+            })
 
     return join_small(players.mapInArrow(run, "user_id bigint, rank int, chart int"), charts, "chart").select("user_id", "rank", *CHART_KEY)

@@ -7,11 +7,12 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from scorelens.plans.rivals import passed_charts, similar_players
-from scorelens.plans.suggestions import personal_chart_suggestions
+from scorelens.plans.suggestions import PENALTY, ROUNDS, WEIGHT, chart_factors, personal_chart_suggestions
 from scorelens.schemas import B50
 from scorelens.sources.tables import load_table
 from tests.helpers import duck_for
@@ -95,6 +96,27 @@ def test_suggestions_follow_similar_players(spark):
     assert personal_chart_suggestions(spark.createDataFrame([], B50)).count() == 0
 
 
+def test_factors_are_those_of_a_fit_in_one_place(spark):
+    # Made-up passes of 50 players, dealt to several tasks.
+    rng = np.random.default_rng(3)
+    passed = rng.random((50, 12)) < 0.4
+    passed[:, 0] = True
+    rows = [(u, np.flatnonzero(row).tolist()) for u, row in enumerate(passed)]
+    got = chart_factors(spark.createDataFrame(rows, "user_id bigint, charts array<int>").repartition(5), 12)
+
+    def fit(passed, known):
+        return np.array([
+            np.linalg.solve(known.T @ known + WEIGHT * known[p].T @ known[p] + PENALTY * p.sum() * np.eye(8), (1 + WEIGHT) * known[p].sum(axis=0))
+            for p in passed
+        ])
+
+    want = np.random.default_rng(1).standard_normal((12, 8))
+    want /= np.linalg.norm(want, axis=1, keepdims=True)
+    for _ in range(ROUNDS):
+        want = fit(passed.T, fit(passed, want))
+    assert np.allclose(got, want, rtol=1e-5, atol=1e-7)
+
+
 def test_every_similar_pair_is_found(spark):
     # Made-up scores: pairs of players who share 2 of 10 charts, just enough to count, and nothing with other pairs.
     rows = [(u, 10 * (u // 2) + m, 3, 980000, 1) for u in range(1000) for m in (range(6) if u % 2 else range(4, 10))]
