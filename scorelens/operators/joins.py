@@ -28,7 +28,10 @@ def join_owners(rows: DataFrame, owners: DataFrame, key: str) -> DataFrame:
     One pass over the key column finds every key that holds more than
     ``BUSY_SHARE`` of the rows, with some others, 100 at most.  Their rows are
     dealt to ``BUSY_PARTS`` parts by their values, and each part meets a copy of the owner.
+    Tasks keep their few owners in a hash table and stream the rows past it,
+    so memory doesn't grow with the rows, as it would if they were sorted.
     """
+    owners = owners.hint("shuffle_hash")
     busy = [k for k in rows.stat.freqItems([key], BUSY_SHARE).first()[0] or [] if k is not None]
     if not busy:
         return rows.join(owners, key)

@@ -60,3 +60,15 @@ def test_reports_join_busy_accounts_apart(tables, name):
     plan = REPORTS[name](tables)._jdf.queryExecution().optimizedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join Inner" in line and "user_id" in line]
     assert len(joins) == 1 and "_part" in joins[0]
+
+
+UNSORTED = [
+    "chart_constant_outliers",
+]
+
+
+@pytest.mark.parametrize("name", UNSORTED)
+def test_reports_join_scores_without_sorting_them(tables, no_small_tables, name):
+    plan = REPORTS[name](tables)._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "user_id" in line]
+    assert len(joins) == 1 and "ShuffledHashJoin" in joins[0] and "BuildRight" in joins[0]
