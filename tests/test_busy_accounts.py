@@ -64,6 +64,7 @@ def test_reports_join_busy_accounts_apart(tables, name):
 
 UNSORTED = [
     "chart_constant_outliers",
+    "chart_pass_stats_by_band",
 ]
 
 
