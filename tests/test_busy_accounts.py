@@ -67,6 +67,7 @@ UNSORTED = [
     "chart_pass_stats_by_band",
     "chart_pass_streaks",
     "level_label_pass_rates",
+    "pass_rate_by_constant",
 ]
 
 
