@@ -69,6 +69,7 @@ UNSORTED = [
     "level_label_pass_rates",
     "pass_rate_by_constant",
     "easiest_ranking_by_band",
+    "popular_ranking_by_band",
 ]
 
 
