@@ -70,6 +70,7 @@ UNSORTED = [
     "pass_rate_by_constant",
     "easiest_ranking_by_band",
     "popular_ranking_by_band",
+    "recommend_easiest_for_each_player",
 ]
 
 
