@@ -72,6 +72,7 @@ UNSORTED = [
     "popular_ranking_by_band",
     "recommend_easiest_for_each_player",
     "recommend_for_each_player",
+    "recommend_level_mix",
 ]
 
 
