@@ -73,6 +73,7 @@ UNSORTED = [
     "recommend_easiest_for_each_player",
     "recommend_for_each_player",
     "recommend_level_mix",
+    "chart_reach_band",
 ]
 
 
