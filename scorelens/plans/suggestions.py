@@ -6,20 +6,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorelens.operators.joins import join_small
-from scorelens.plans.recommend import CHART_KEY, LIST_LENGTH
-from scorelens.plans.rivals import passed_charts
-from scorelens.session import cut_lineage
+from scorelens.plans.passes import charts_by_player
+from scorelens.plans.recommend import LIST_LENGTH
+from scorelens.plans.rivals import is_passed
 
 # Size of the model: factors per chart, weight of a pass, penalty on large factors, rounds of fitting.
 FACTORS, WEIGHT, PENALTY, ROUNDS = 8, 10.0, 0.1, 10
 # The pairs of factors whose products the fit sums.
 PAIRS = np.triu_indices(FACTORS)
-# Players fitted and players scored at once.
-FITTED, SCORED = 4096, 64
+# Players fitted at once, players in one batch of suggestions, and players whose scores stay in the processor's cache.
+FITTED, SCORED, BLOCK = 4096, 512, 8
+# Charts of which only the best is looked at first.
+GROUP = 16
 
 
 def products(factors: np.ndarray) -> np.ndarray:
@@ -44,13 +45,15 @@ def groups(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Ar
     for batch in batches:
         for start in range(0, len(batch), size):
             group = batch.slice(start, size)
-            yield group["user_id"], group["charts"].value_lengths().to_numpy(), group["charts"].flatten().to_numpy()
+            # NumPy would convert narrower indices at each use.
+            yield group["user_id"], group["charts"].value_lengths().to_numpy(), group["charts"].flatten().to_numpy().astype(np.intp)
 
 
 def tastes(sizes: np.ndarray, charts: np.ndarray, known: np.ndarray, total: np.ndarray) -> np.ndarray:
     """The factors of players who pass ``charts``; ``known`` has the products of all charts."""
     starts = np.cumsum(sizes) - sizes
-    return solve(np.array([np.add.reduceat(column.take(charts), starts) for column in known]), sizes, total)
+    # All charts are in range, and clipping is faster than checking them.
+    return solve(np.array([np.add.reduceat(column.take(charts, mode="clip"), starts) for column in known]), sizes, total)
 
 
 def chart_factors(players: DataFrame, n: int) -> np.ndarray:
@@ -90,13 +93,22 @@ def suggest(sizes: np.ndarray, charts: np.ndarray, known: np.ndarray, total: np.
     A player's own factors solve the model's least-squares problem for them.
     """
     # Negative scores, so that the best come first.
-    scores = -tastes(sizes, charts, known, total).astype(np.float32) @ known[:FACTORS].astype(np.float32)
-    scores[np.repeat(np.arange(len(sizes)), sizes), charts] = np.inf
-    last = min(k, scores.shape[1]) - 1
-    best = []
-    for row, edge, size in zip(scores, np.partition(scores, last, axis=1)[:, last], sizes, strict=True):
-        found = np.flatnonzero(row <= edge)
-        best.append(found[np.argsort(row[found], kind="stable")][: min(k, len(row) - size)])
+    mine, factors = -tastes(sizes, charts, known, total).astype(np.float32), known[:FACTORS].astype(np.float32)
+    n = factors.shape[1]
+    last = min(k, n) - 1
+    # The k-th best of the bests of many groups of charts is no better than the k-th best chart,
+    # so few charts are left to sort.
+    groups = max(last + 1, n // GROUP)
+    best, passed = [], np.split(charts, np.cumsum(sizes)[:-1])
+    for start in range(0, len(mine), BLOCK):
+        block = mine[start : start + BLOCK] @ factors
+        for row, own in zip(block, passed[start : start + BLOCK], strict=True):
+            row[own] = np.inf
+        bests = block[:, : n // groups * groups].reshape(len(block), -1, groups).min(axis=1)
+        edges = np.partition(bests, last, axis=1)[:, last]
+        for row, edge, own in zip(block, edges, passed[start : start + BLOCK], strict=True):
+            found = np.flatnonzero(row <= edge)
+            best.append(found[np.argsort(row[found], kind="stable")][: min(k, n - len(own))])
     return best
 
 
@@ -106,24 +118,23 @@ def personal_chart_suggestions(b50: DataFrame, k: int = LIST_LENGTH) -> DataFram
     Charts that nobody passes are never suggested.  The factors of all charts
     go to every task: some 100 bytes for each chart that the catalogue has.
     """
-    passes = passed_charts(b50)
-    charts = cut_lineage(passes.select(*CHART_KEY).distinct().withColumn("chart", F.row_number().over(Window.orderBy(*CHART_KEY)) - 1))
-    numbered = join_small(passes, charts, CHART_KEY)
-    players = cut_lineage(numbered.groupBy("user_id").agg(F.array_sort(F.collect_list("chart")).alias("charts")))
-    n = charts.count()
-    if not n:
-        return numbered.select("user_id", F.lit(1).alias("rank"), *CHART_KEY)
-    known = products(chart_factors(players, n))
+    players, music_id, level = charts_by_player(b50, is_passed())
+    schema = "user_id bigint, rank int, music_id int, level int"
+    if not len(music_id):
+        return players.sparkSession.createDataFrame([], schema)
+    known = products(chart_factors(players, len(music_id)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = known.sum(axis=1)
         for users, sizes, passed in groups(batches, SCORED):
             best = suggest(sizes, passed, known, total, k)
             lengths = [len(b) for b in best]
+            charts = np.concatenate(best)
             yield pa.RecordBatch.from_pydict({
                 "user_id": np.repeat(users.to_numpy(), lengths),
                 "rank": np.concatenate([np.arange(1, m + 1, dtype=np.int32) for m in lengths]),
-                "chart": np.concatenate(best).astype(np.int32),
+                "music_id": music_id[charts],
+                "level": level[charts],
             })
 
-    return join_small(players.mapInArrow(run, "user_id bigint, rank int, chart int"), charts, "chart").select("user_id", "rank", *CHART_KEY)
+    return players.mapInArrow(run, schema)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorelens.plans.rivals import passed_charts, similar_players
-from scorelens.plans.suggestions import PENALTY, ROUNDS, WEIGHT, chart_factors, personal_chart_suggestions
+from scorelens.plans.suggestions import PENALTY, ROUNDS, WEIGHT, chart_factors, personal_chart_suggestions, products, suggest, tastes
 from scorelens.schemas import B50
 from scorelens.sources.tables import load_table
 from tests.helpers import duck_for
@@ -96,6 +96,27 @@ def test_suggestions_follow_similar_players(spark):
     assert personal_chart_suggestions(spark.createDataFrame([], B50)).count() == 0
 
 
+def test_suggestions_are_not_shuffled(spark):
+    # Made-up scores: each of 20 players passes two of 20 charts.
+    rows = [(u, (u + m) % 20, 3, 990000, 1) for u in range(20) for m in (0, 1)]
+    got = personal_chart_suggestions(spark.createDataFrame(rows, B50), k=5)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert got.count() == 100 and "MapInArrow" in plan and "Join" not in plan
+
+
+@pytest.mark.parametrize(("n", "k"), [(12, 20), (300, 150), (5000, 150), (5000, 3)])
+def test_best_charts_are_those_of_a_full_sort(n, k):
+    rng = np.random.default_rng(4)
+    known = products(rng.standard_normal((n, 8)))
+    passed = [np.sort(rng.choice(n, size, replace=False)) for size in rng.integers(1, 12, 21)]
+    sizes, charts, total = np.array([len(p) for p in passed]), np.concatenate(passed), known.sum(axis=1)
+    scores = tastes(sizes, charts, known, total) @ known[:8]
+    for row, own, got in zip(scores, passed, suggest(sizes, charts, known, total, k), strict=True):
+        row[own] = -np.inf
+        assert len(set(got)) == len(got) == min(k, n - len(own)) and not set(got) & set(own)
+        assert np.allclose(row[got], np.sort(row)[::-1][: len(got)], atol=1e-4)
+
+
 def test_factors_are_those_of_a_fit_in_one_place(spark):
     # Made-up passes of 50 players, dealt to several tasks.
     rng = np.random.default_rng(3)
