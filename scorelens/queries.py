@@ -28,6 +28,7 @@ from scorelens.plans import (
     rivals,
     sessions,
     suggestions,
+    together,
 )
 from scorelens import streaming
 from scorelens.schemas import TABLES
@@ -238,7 +239,7 @@ def recommendation_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def charts_passed_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per chart, the 150 charts that the same players pass, to suggest what to play next."""
-    return recommend.charts_passed_together(Tables(spark, tables_dir).b50)
+    return together.charts_passed_together(Tables(spark, tables_dir).b50)
 
 
 def lookup_checked_by_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
